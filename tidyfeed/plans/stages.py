@@ -24,10 +24,18 @@ CUSTOMER_COLUMNS = ["customer_id", "name", "email", "signup_date", "record_versi
 ORDER_TIE_BREAKERS = ["batch_id", *ORDER_CONTENT]
 
 
-def customer_tie_breakers() -> list:
-    """Tie-breakers for customer records of equal version; scalar values only."""
-    return [
-        F.col("batch_id"),
+def order_tie_breakers(columns: list[str]) -> list[str]:
+    """Tie-breakers for order copies of equal updated_at, among the columns present."""
+    return [c for c in ORDER_TIE_BREAKERS if c in columns]
+
+
+def customer_tie_breakers(columns: list[str] | None = None) -> list:
+    """Tie-breakers for customer records of equal version; scalar values only.
+
+    The landing id comes first when the rows carry one (a later landing wins).
+    """
+    landing = [F.col("batch_id")] if columns is None or "batch_id" in columns else []
+    return landing + [
         F.col("name"),
         F.col("email"),
         F.col("signup_date"),
@@ -50,7 +58,7 @@ def dedupe_orders(raw_orders: DataFrame, keep_columns: list[str] | None = None)
     All NULL order ids form one group. Repeated rows and redelivered landings change nothing.
     ``updated_at`` and ``batch_id`` are dropped unless listed in ``keep_columns``.
     """
-    newest = latest_by_key(raw_orders, ["order_id"], ["updated_at"], ORDER_TIE_BREAKERS)
+    newest = latest_by_key(raw_orders, ["order_id"], ["updated_at"], order_tie_breakers(raw_orders.columns))
     return newest.select(*(keep_columns or DEDUPED_COLUMNS))
 
 
@@ -86,11 +94,12 @@ def latest_customers(raw_customers: DataFrame) -> DataFrame:
     Every job of a run that needs the newest customer record uses this one function, so they
     all see the same record when versions tie.
     """
+    landing = ["batch_id"] if "batch_id" in raw_customers.columns else []
     newest = latest_by_key(
-        raw_customers.select(*CUSTOMER_COLUMNS, "batch_id"),
+        raw_customers.select(*CUSTOMER_COLUMNS, *landing),
         ["customer_id"],
         ["record_version"],
-        customer_tie_breakers(),
+        customer_tie_breakers(raw_customers.columns),
     )
     return newest.select(*CUSTOMER_COLUMNS)
 
