@@ -1,0 +1,83 @@
+"""A Parquet table holding one current row per key, updated in place by bucket.
+
+Rows are spread over ``buckets`` hash buckets of the key (one folder each). An update reads
+only the buckets its keys fall in, computes their new contents and replaces just those folders
+with Spark's dynamic partition overwrite, so the cost of applying a change grows with the
+buckets it touches rather than with the whole table. Updates are written as whole buckets
+computed from the old contents, so applying the same change twice gives the same table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+BUCKET = "_bucket"
+
+
+class KeyedStore:
+    def __init__(self, spark: SparkSession, path: str, key: str, schema: StructType, buckets: int = 16):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.schema = schema
+        self.buckets = buckets
+
+    def bucket_of(self, key: F.Column) -> F.Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
+    def _stored(self) -> DataFrame:
+        try:
+            return self.spark.read.parquet(self.path)
+        except Exception as error:
+            if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+                return self.spark.createDataFrame([], StructType(self.schema.fields)).withColumn(BUCKET, F.lit(0))
+            raise
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._stored().select(*self.schema.fieldNames())
+
+    def update(self, keys: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the buckets holding ``keys`` with ``compute(current rows of those buckets)``.
+
+        ``compute`` must return the complete new contents of those buckets (every column of the
+        schema); rows it returns for other buckets are routed to their own bucket as well.
+        """
+        touched = [r[0] for r in keys.select(self.bucket_of(F.col(self.key)).alias("b")).distinct().collect()]
+        if not touched:
+            return
+        current = self._stored().where(F.col(BUCKET).isin(touched)).select(*self.schema.fieldNames())
+        new = compute(current).select(*self.schema.fieldNames())
+        (
+            new.withColumn(BUCKET, self.bucket_of(F.col(self.key)))
+            .repartition(BUCKET)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.path)
+        )
+
+
+class Ledger:
+    """Durable record of applied landings: one small Parquet file per applied batch_id."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def applied(self) -> set[int]:
+        try:
+            return {r.batch_id for r in self.spark.read.parquet(self.path).select("batch_id").collect()}
+        except Exception as error:
+            if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+                return set()
+            raise
+
+    def record(self, batch_ids: list[int]) -> None:
+        if batch_ids:
+            rows = [(int(b),) for b in batch_ids]
+            self.spark.createDataFrame(rows, "batch_id bigint").coalesce(1).write.mode("append").parquet(self.path)
