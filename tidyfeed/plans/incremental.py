@@ -223,3 +223,16 @@ def append_landings_once_job(spark: SparkSession, root: str) -> DataFrame:
 
 INCREMENTAL_SUMMARY_REFRESH_SQL = stages.CUSTOMER_ORDER_SUMMARY_SQL
 APPEND_LANDINGS_ONCE_SQL = "SELECT * FROM raw_orders"
+
+INCREMENTAL_ORDERS_UPSERT_SQL = """SELECT order_id, customer_id, sku, quantity, price, status, order_date, updated_at, batch_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, batch_id DESC NULLS LAST,
+    customer_id DESC NULLS LAST, sku DESC NULLS LAST, quantity DESC NULLS LAST, price DESC NULLS LAST,
+    status DESC NULLS LAST, order_date DESC NULLS LAST) AS rn FROM raw_orders) WHERE rn = 1"""
+
+INCREMENTAL_CUSTOMERS_UPSERT_SQL = """SELECT customer_id, name, email, signup_date, record_version, address, tags, batch_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY
+    record_version DESC NULLS LAST, batch_id DESC NULLS LAST, name DESC NULLS LAST,
+    email DESC NULLS LAST, signup_date DESC NULLS LAST, address.city DESC NULLS LAST,
+    address.state DESC NULLS LAST, address.zip DESC NULLS LAST,
+    (address IS NOT NULL) DESC NULLS LAST, to_json(tags) DESC NULLS LAST) AS rn
+  FROM raw_customers) WHERE rn = 1"""
