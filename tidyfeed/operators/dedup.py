@@ -2,9 +2,10 @@
 
 ``latest_by_key`` keeps one whole row per key: the row with the greatest ordering value, where
 NULL loses to any value, with ties broken by further columns compared the same way. It is a
-grouped ``max`` over a struct of (ordering values, row), so Spark combines rows map-side before
-the shuffle: a key that holds a large share of the rows (or the NULL key) is reduced to one row
-per input partition before it reaches a single task, and the survivor is always a whole row.
+``row_number() == 1`` filter over a window per key, which Spark plans with a partial top-1
+(``WindowGroupLimit``) before the shuffle: every input partition sends at most one row per key,
+so a key that holds a large share of the rows (or the NULL key) reaches its task already
+reduced, and the survivor is always a whole row.
 """
 
 from __future__ import annotations
@@ -17,8 +18,7 @@ from pyspark.sql.window import Window
 
 ColumnOrName = Column | str
 
-_ROW = "_row"
-_PICK = "_pick"
+_RANK = "_rank"
 
 
 def _as_col(c: ColumnOrName) -> Column:
@@ -41,15 +41,9 @@ def latest_by_key(
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
     if tie_breakers is None:
-        tie_breakers = [
-            c for c in rest if not df.schema[c].dataType.typeName() in ("map", "variant")
-        ]
-    ordering = [_as_col(c).alias(f"_o{i}") for i, c in enumerate([*order_by, *tie_breakers])]
-    pick = F.max(F.struct(*ordering, F.struct(*[F.col(c) for c in rest]).alias(_ROW)))
-    picked = df.groupBy(*keys).agg(pick.alias(_PICK))
-    return picked.select(*[F.col(k) for k in keys], *[F.col(f"{_PICK}.{_ROW}.{c}").alias(c) for c in rest]).select(
-        *df.columns
-    )
+        tie_breakers = [c for c in rest if df.schema[c].dataType.typeName() not in ("map", "variant")]
+    spec = Window.partitionBy(*keys).orderBy(*[_as_col(c).desc_nulls_last() for c in [*order_by, *tie_breakers]])
+    return df.withColumn(_RANK, F.row_number().over(spec)).where(F.col(_RANK) == 1).drop(_RANK)
 
 
 def rank_copies(
