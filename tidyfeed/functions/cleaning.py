@@ -21,8 +21,9 @@ DAY_MON_YEAR = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$"
 YEAR_MONTH_DAY = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
 MONTH_DAY_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 
-# English month abbreviations, January first; matched without regard to case.
-MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+# Spark date patterns for the three layouts; month abbreviations are read without regard to case
+# and impossible dates (31-Feb) give NULL.
+LAYOUT_PATTERNS = ("d-MMM-yyyy", "yyyy-M-d", "M/d/yyyy")
 
 LAYOUT_NAMES = ("day-mon-year", "year-month-day", "month/day/year")
 
@@ -59,40 +60,15 @@ def normalize_status(c: ColumnOrName, blank_as_null: bool = False) -> Column:
     return F.coalesce(text, F.lit("unknown"))
 
 
-def _month_number(abbreviation: Column) -> Column:
-    months = F.create_map(
-        *[x for i, name in enumerate(MONTH_ABBREVIATIONS, start=1) for x in (F.lit(name), F.lit(i))]
-    )
-    return F.try_element_at(months, F.lower(abbreviation))
-
-
-def _iso_date(year: Column, month: Column, day: Column) -> Column:
-    text = F.concat_ws(
-        "-", year, F.lpad(month.cast("string"), 2, "0"), F.lpad(day.cast("string"), 2, "0")
-    )
-    return F.try_to_date(text, "yyyy-MM-dd")
-
-
 def _layout_dates(c: ColumnOrName) -> list[Column]:
-    """The date each layout reads from the text, or NULL when the layout does not fit."""
-    text = _col(c)
+    """The date each layout reads from the whole text, or NULL when the layout does not fit.
 
-    def part(pattern: str, i: int) -> Column:
-        return F.regexp_extract(text, pattern, i)
-
-    day_mon_year = F.when(
-        text.rlike(DAY_MON_YEAR),
-        _iso_date(part(DAY_MON_YEAR, 3), _month_number(part(DAY_MON_YEAR, 2)), part(DAY_MON_YEAR, 1)),
-    )
-    year_month_day = F.when(
-        text.rlike(YEAR_MONTH_DAY),
-        _iso_date(part(YEAR_MONTH_DAY, 1), part(YEAR_MONTH_DAY, 2), part(YEAR_MONTH_DAY, 3)),
-    )
-    month_day_year = F.when(
-        text.rlike(MONTH_DAY_YEAR),
-        _iso_date(part(MONTH_DAY_YEAR, 3), part(MONTH_DAY_YEAR, 1), part(MONTH_DAY_YEAR, 2)),
-    )
-    return [day_mon_year, year_month_day, month_day_year]
+    The regular expressions pin the shape (whole text, digit counts); the date patterns then
+    read the value strictly.
+    """
+    text = _col(c)
+    shapes = (DAY_MON_YEAR, YEAR_MONTH_DAY, MONTH_DAY_YEAR)
+    return [F.when(text.rlike(shape), F.try_to_date(text, pattern)) for shape, pattern in zip(shapes, LAYOUT_PATTERNS)]
 
 
 def parse_order_date(c: ColumnOrName) -> Column:
