@@ -112,3 +112,18 @@ LATE_ARRIVALS_REPORT_SQL = """SELECT o.order_id, o.batch_id, o.updated_at, m.lan
   floor(date_diff('microsecond', o.updated_at, m.landed_at) / 3600000000)::BIGINT AS lag_hours
 FROM raw_orders o JOIN feed_batches m ON m.batch_id = o.batch_id
 WHERE o.updated_at IS NOT NULL AND date_diff('microsecond', o.updated_at, m.landed_at) > 604800000000"""
+
+CUSTOMER_VERSION_HISTORY_SQL = """WITH pairs AS (
+  SELECT * FROM raw_customers WHERE customer_id IS NOT NULL AND record_version IS NOT NULL),
+rec AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id, record_version ORDER BY
+    batch_id DESC NULLS LAST, name DESC NULLS LAST, email DESC NULLS LAST, signup_date DESC NULLS LAST,
+    address.city DESC NULLS LAST, address.state DESC NULLS LAST, address.zip DESC NULLS LAST,
+    (address IS NOT NULL) DESC NULLS LAST, to_json(tags) DESC NULLS LAST) AS rn
+  FROM pairs) WHERE rn = 1),
+vf AS (SELECT p.customer_id, p.record_version, min(m.landed_at) AS valid_from
+       FROM pairs p LEFT JOIN feed_batches m ON m.batch_id = p.batch_id GROUP BY 1, 2)
+SELECT r.customer_id, r.record_version, r.name, r.email, r.signup_date, r.address, r.tags, v.valid_from,
+  lead(v.valid_from) OVER (PARTITION BY r.customer_id ORDER BY r.record_version) AS valid_to,
+  lead(r.record_version) OVER (PARTITION BY r.customer_id ORDER BY r.record_version) IS NULL AS is_current
+FROM rec r JOIN vf v ON v.customer_id = r.customer_id AND v.record_version = r.record_version"""
