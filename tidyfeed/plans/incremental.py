@@ -103,11 +103,19 @@ class LandingRefresh:
         key = F.coalesce(F.col("customer_id"), F.lit(0))
         mine = current.join(touched.withColumnRenamed("customer_id", "k"), key == F.col("k"), "left_semi")
         clean = stages.clean_orders(mine.drop("updated_at", "batch_id"))
-        fresh = clean.select(key.alias("customer_id"), "order_id", "line_total").groupBy("customer_id").agg(
+        totals = clean.select(key.alias("customer_id"), "order_id", "line_total").groupBy("customer_id").agg(
             F.count(F.lit(1)).alias("clean_rows"),
             F.count("order_id").alias("order_count"),
             F.sum(F.col("line_total").cast("decimal(38,6)")).cast("decimal(38,6)").alias("revenue"),
         )
+        # Every touched customer gets a row; one left without clean orders keeps a zero row
+        # (hidden when reading), so a rewritten bucket is never empty and never keeps old rows.
+        fresh = touched.join(totals, "customer_id", "left").select(
+            "customer_id",
+            F.coalesce("clean_rows", F.lit(0)).cast("bigint").alias("clean_rows"),
+            F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"),
+            F.coalesce("revenue", F.lit(0).cast("decimal(38,6)")).alias("revenue"),
+        )
 
         def compute(existing: DataFrame) -> DataFrame:
             kept = existing.join(touched, "customer_id", "left_anti")

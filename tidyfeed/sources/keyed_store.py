@@ -45,7 +45,9 @@ class KeyedStore:
         """Replace the buckets holding ``keys`` with ``compute(current rows of those buckets)``.
 
         ``compute`` must return the complete new contents of those buckets (every column of the
-        schema); rows it returns for other buckets are routed to their own bucket as well.
+        schema); rows it returns for other buckets are routed to their own bucket as well. A
+        bucket for which ``compute`` returns no rows keeps its old folder, so callers that
+        remove keys keep a marker row for them instead of dropping them.
         """
         touched = [r[0] for r in keys.select(self.bucket_of(F.col(self.key)).alias("b")).distinct().collect()]
         if not touched:
