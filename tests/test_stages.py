@@ -115,3 +115,26 @@ def test_tags_exact_text_and_repeats(spark):
     assert positions == [(" x", 6), ("X", 5), ("x", 1), ("x", 2)]
     pairs = {(r.tag_a, r.tag_b): r.customers for r in reports.tag_pair_revenue(latest, summary).collect()}
     assert pairs == {(" x", "X"): 1, (" x", "x"): 1, ("X", "x"): 1}
+
+
+def test_copy_ranks_for_hot_keys_match_brute_force(spark):
+    from tidyfeed.operators.dedup import rank_copies
+
+    # Made-up copies: a NULL-id group and one id with many rows, ties and NULL times included.
+    rows = [(None, T(2024, 1, 1 + i % 9) if i % 7 else None, i) for i in range(40)]
+    rows += [(5, T(2024, 2, 1 + i % 5), 100 + i) for i in range(30)]
+    rows += [(6, T(2024, 3, 1), 200), (6, None, 201)]
+    df = spark.createDataFrame(rows, "order_id bigint, updated_at timestamp_ntz, batch_id bigint").repartition(4)
+    for threshold in (3, 1_000_000):
+        got = rank_copies(df, ["order_id"], ["updated_at"], hot_key_rows=threshold).collect()
+        assert len(got) == len(rows)
+        groups = {}
+        for r in got:
+            groups.setdefault(r.order_id, []).append(r)
+        for key, members in groups.items():
+            members.sort(key=lambda r: r.copy_rank)
+            assert [r.copy_rank for r in members] == list(range(1, len(members) + 1))
+            times = [r.updated_at for r in members]
+            present = [t for t in times if t is not None]
+            assert present == sorted(present, reverse=True)
+            assert times[len(present):] == [None] * (len(times) - len(present))
