@@ -1,9 +1,14 @@
 """Landing-by-landing refresh: apply each landed object, in landing order, to current tables.
 
 Landings are applied in order of landed_at, ties by batch_id. Every applied landing is recorded
-in a ledger after its changes are stored, and a restart skips recorded landings. All table
-updates are idempotent (they recompute whole buckets from the stored rows and the landing), so a
-landing whose update was stored but not yet recorded is simply applied again after a stop.
+in a ledger after its changes are stored, and a restart skips recorded landings. Current orders
+and customers are updated by recomputing the touched buckets from the stored rows and the
+landing, which is idempotent. The per-customer summary is updated by exact deltas: before the
+orders change, the landing's net change per customer (its new clean contributions minus those
+of the copies it replaces, in decimal) is stored under the landing's sequence number, and each
+summary row remembers the last sequence applied to it, so a landing applied again after a stop
+changes nothing twice. The work per landing grows with the landing and the buckets it touches,
+not with the whole table.
 
 The orchestration loop runs on the driver over manifest rows only (one row per landing); every
 data step is a Spark job over the landing's rows and the buckets they touch.
@@ -13,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DecimalType, LongType, StructField, StructType
+from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
 from tidyfeed import schemas
 from tidyfeed.operators.dedup import latest_by_key
@@ -30,8 +35,10 @@ SUMMARY_STATE = StructType(
         StructField("clean_rows", LongType()),
         StructField("order_count", LongType()),
         StructField("revenue", DecimalType(38, 6)),
+        StructField("applied_seq", LongType()),
     ]
 )
+DELTA_COLUMNS = ["customer_id", "clean_rows", "order_count", "revenue"]
 
 
 def landing_sequence(manifest: DataFrame, feeds: tuple[str, ...]) -> list[tuple[int, str]]:
@@ -57,8 +64,18 @@ class LandingRefresh:
     """Current orders, current customers and the per-customer summary, kept up to date landing
     by landing under ``state_root``."""
 
-    def __init__(self, spark: SparkSession, raw_orders: DataFrame, raw_customers: DataFrame, manifest: DataFrame, state_root: str, buckets: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        raw_orders: DataFrame,
+        raw_customers: DataFrame,
+        manifest: DataFrame,
+        state_root: str,
+        buckets: int = 16,
+        keep_summary: bool = True,
+    ):
         self.spark = spark
+        self.keep_summary = keep_summary
         self.raw_orders = raw_orders
         self.raw_customers = raw_customers
         self.manifest = manifest
@@ -77,62 +94,85 @@ class LandingRefresh:
     def upsert_customers(self, rows: DataFrame) -> None:
         self.customers.update(rows.select("customer_id"), lambda current: newest_customers(current.unionByName(rows)))
 
-    def _touched_path(self, batch_id: int) -> str:
-        return f"{self.root}/touched_customers/batch_id={batch_id}"
-
-    def _remember_touched(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Customer keys whose summary a landing of orders can change: those of its rows and
-        those of the copies they replace. Stored before the orders change, reused after a stop."""
-        path = self._touched_path(batch_id)
+    def _read_if_present(self, path: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(path)
         except Exception as error:
-            if "PATH_NOT_FOUND" not in str(error):
-                raise
-        current = self.orders.read()
+            if "PATH_NOT_FOUND" in str(error):
+                return None
+            raise
+
+    @staticmethod
+    def contributions(copies: DataFrame, sign: int = 1) -> DataFrame:
+        """What each order copy adds to its customer's summary row if it is the newest copy."""
+        clean = stages.clean_orders(copies.select(*stages.DEDUPED_COLUMNS))
+        return clean.select(
+            F.coalesce(F.col("customer_id"), F.lit(0)).alias("customer_id"),
+            F.lit(sign).cast("bigint").alias("clean_rows"),
+            (F.col("order_id").isNotNull().cast("bigint") * F.lit(sign)).alias("order_count"),
+            (F.col("line_total").cast("decimal(38,6)") * F.lit(sign)).cast("decimal(38,6)").alias("revenue"),
+        )
+
+    def orders_delta(self, seq: int, batch_id: int, rows: DataFrame, buckets: list[int]) -> DataFrame:
+        """The landing's net change per customer key, stored before the orders change.
+
+        Found again (not recomputed) when the landing is applied again after a stop.
+        """
+        path = f"{self.root}/summary_deltas/seq={seq}/batch={batch_id}"
+        stored = self._read_if_present(path)
+        if stored is not None:
+            return stored
         incoming = rows.select(F.col("order_id").alias("incoming_id")).distinct()
+        current = self.orders.read_buckets(buckets)
         replaced = current.join(incoming, current["order_id"].eqNullSafe(incoming["incoming_id"]), "left_semi")
-        keys = rows.select("customer_id").unionByName(replaced.select("customer_id"))
-        touched = keys.select(F.coalesce("customer_id", F.lit(0)).alias("customer_id")).distinct()
-        touched.write.mode("overwrite").parquet(path)
+        newest = newest_orders(replaced.unionByName(rows))
+        changes = self.contributions(newest).unionByName(self.contributions(replaced, -1))
+        delta = changes.groupBy("customer_id").agg(
+            F.sum("clean_rows").alias("clean_rows"),
+            F.sum("order_count").alias("order_count"),
+            F.sum("revenue").cast("decimal(38,6)").alias("revenue"),
+        )
+        delta.write.parquet(path)
         return self.spark.read.parquet(path)
 
-    def refresh_summary(self, touched: DataFrame) -> None:
-        """Recompute summary rows of the touched customer keys from the current orders."""
-        current = self.orders.read()
-        key = F.coalesce(F.col("customer_id"), F.lit(0))
-        mine = current.join(touched.withColumnRenamed("customer_id", "k"), key == F.col("k"), "left_semi")
-        clean = stages.clean_orders(mine.drop("updated_at", "batch_id"))
-        totals = clean.select(key.alias("customer_id"), "order_id", "line_total").groupBy("customer_id").agg(
-            F.count(F.lit(1)).alias("clean_rows"),
-            F.count("order_id").alias("order_count"),
-            F.sum(F.col("line_total").cast("decimal(38,6)")).cast("decimal(38,6)").alias("revenue"),
-        )
-        # Every touched customer gets a row; one left without clean orders keeps a zero row
-        # (hidden when reading), so a rewritten bucket is never empty and never keeps old rows.
-        fresh = touched.join(totals, "customer_id", "left").select(
-            "customer_id",
-            F.coalesce("clean_rows", F.lit(0)).cast("bigint").alias("clean_rows"),
-            F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"),
-            F.coalesce("revenue", F.lit(0).cast("decimal(38,6)")).alias("revenue"),
-        )
+    def apply_summary_delta(self, seq: int, delta: DataFrame) -> None:
+        """Add a landing's delta to the summary rows it has not been added to yet."""
+        d = delta.select(*[F.col(c).alias(f"d_{c}") for c in DELTA_COLUMNS])
 
         def compute(existing: DataFrame) -> DataFrame:
-            kept = existing.join(touched, "customer_id", "left_anti")
-            return kept.unionByName(fresh)
-
-        self.summary.update(touched, compute)
-
-    def apply_landing(self, batch_id: int, feed: str, record: bool = True) -> None:
-        """Apply one landing; record it in the ledger unless ``record`` is False."""
+            joined = existing.join(d, existing["customer_id"] == d["d_customer_id"], "full_outer")
+            apply = F.col("d_customer_id").isNotNull() & (F.col("applied_seq").isNull() | (F.col("applied_seq") < F.lit(seq)))
+
+            def add(c: str) -> F.Column:
+                base = F.coalesce(F.col(c), F.lit(0).cast(SUMMARY_STATE[c].dataType))
+                return F.when(apply, base + F.col(f"d_{c}")).otherwise(F.col(c)).cast(SUMMARY_STATE[c].dataType).alias(c)
+
+            return joined.select(
+                F.coalesce("customer_id", "d_customer_id").alias("customer_id"),
+                add("clean_rows"),
+                add("order_count"),
+                add("revenue"),
+                F.when(apply, F.lit(seq)).otherwise(F.col("applied_seq")).cast("bigint").alias("applied_seq"),
+            )
+
+        self.summary.update(delta.select("customer_id"), compute)
+
+    def apply_orders(self, seq: int, batch_id: int, rows: DataFrame) -> None:
+        """Apply one orders landing: store its summary delta, update orders, then the summary."""
+        buckets = self.orders.buckets_for(rows.select("order_id"))
+        if not buckets:
+            return
+        delta = self.orders_delta(seq, batch_id, rows, buckets) if self.keep_summary else None
+        self.orders.update(rows.select("order_id"), lambda current: newest_orders(current.unionByName(rows)), buckets)
+        if delta is not None:
+            self.apply_summary_delta(seq, delta)
+
+    def apply_landing(self, seq: int, batch_id: int, feed: str, record: bool = True) -> None:
+        """Apply one landing as application number ``seq``; record it unless ``record`` is False."""
         if feed == "orders":
-            rows = self.raw_orders.where(F.col("batch_id") == F.lit(batch_id))
-            touched = self._remember_touched(batch_id, rows)
-            self.upsert_orders(rows)
-            self.refresh_summary(touched)
+            self.apply_orders(seq, batch_id, self.raw_orders.where(F.col("batch_id") == F.lit(batch_id)))
         elif feed == "customers":
-            rows = self.raw_customers.where(F.col("batch_id") == F.lit(batch_id))
-            self.upsert_customers(rows)
+            self.upsert_customers(self.raw_customers.where(F.col("batch_id") == F.lit(batch_id)))
         if record:
             self.ledger.record([batch_id])
 
@@ -142,8 +182,8 @@ class LandingRefresh:
         pending = [(b, f) for b, f in landing_sequence(self.manifest, feeds) if b not in done]
         if max_landings is not None:
             pending = pending[:max_landings]
-        for batch_id, feed in pending:
-            self.apply_landing(batch_id, feed)
+        for i, (batch_id, feed) in enumerate(pending, start=len(done) + 1):
+            self.apply_landing(i, batch_id, feed)
         return len(pending)
 
     # -- results -------------------------------------------------------------------------
@@ -197,21 +237,28 @@ def append_landings_once(raw_orders: DataFrame, manifest: DataFrame, target: str
 # --- jobs over the stored raw tables -------------------------------------------------------
 
 
-def _refresh(spark: SparkSession, root: str, name: str) -> LandingRefresh:
+def _refresh(spark: SparkSession, root: str, name: str, keep_summary: bool = True) -> LandingRefresh:
     return LandingRefresh(
-        spark, tables.raw_orders(spark, root), tables.raw_customers(spark, root), tables.feed_batches(spark, root), work_dir(spark, name)
+        spark,
+        tables.raw_orders(spark, root),
+        tables.raw_customers(spark, root),
+        tables.feed_batches(spark, root),
+        work_dir(spark, name),
+        keep_summary=keep_summary,
     )
 
 
 def incremental_orders_upsert_job(spark: SparkSession, root: str) -> DataFrame:
-    job = _refresh(spark, root, "orders_upsert")
+    """Current orders after every orders landing, run twice: the second run finds every
+    landing recorded and changes nothing."""
+    job = _refresh(spark, root, "orders_upsert", keep_summary=False)
     for _ in range(2):
         job.run(feeds=("orders",))
     return job.orders.read().drop("_bucket")
 
 
 def incremental_customers_upsert_job(spark: SparkSession, root: str) -> DataFrame:
-    job = _refresh(spark, root, "customers_upsert")
+    job = _refresh(spark, root, "customers_upsert", keep_summary=False)
     job.run(feeds=("customers",))
     return job.customers.read()
 

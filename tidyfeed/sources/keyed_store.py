@@ -41,7 +41,15 @@ class KeyedStore:
         """The current rows."""
         return self._stored().select(*self.schema.fieldNames())
 
-    def update(self, keys: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> None:
+    def buckets_for(self, keys: DataFrame) -> list[int]:
+        """The bucket numbers holding ``keys`` (at most ``buckets`` small integers)."""
+        return sorted(r[0] for r in keys.select(self.bucket_of(F.col(self.key)).alias("b")).distinct().collect())
+
+    def read_buckets(self, buckets: list[int]) -> DataFrame:
+        """Current rows of the given buckets only (the other folders are not read)."""
+        return self._stored().where(F.col(BUCKET).isin(buckets)).select(*self.schema.fieldNames())
+
+    def update(self, keys: DataFrame, compute: Callable[[DataFrame], DataFrame], buckets: list[int] | None = None) -> None:
         """Replace the buckets holding ``keys`` with ``compute(current rows of those buckets)``.
 
         ``compute`` must return the complete new contents of those buckets (every column of the
@@ -49,11 +57,10 @@ class KeyedStore:
         bucket for which ``compute`` returns no rows keeps its old folder, so callers that
         remove keys keep a marker row for them instead of dropping them.
         """
-        touched = [r[0] for r in keys.select(self.bucket_of(F.col(self.key)).alias("b")).distinct().collect()]
+        touched = self.buckets_for(keys) if buckets is None else buckets
         if not touched:
             return
-        current = self._stored().where(F.col(BUCKET).isin(touched)).select(*self.schema.fieldNames())
-        new = compute(current).select(*self.schema.fieldNames())
+        new = compute(self.read_buckets(touched)).select(*self.schema.fieldNames())
         (
             new.withColumn(BUCKET, self.bucket_of(F.col(self.key)))
             .repartition(BUCKET)

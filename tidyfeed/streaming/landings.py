@@ -134,9 +134,8 @@ def _combined_refresh(spark: SparkSession, state_root: str) -> LandingRefresh:
 def _apply_combined(refresh: LandingRefresh, batch: DataFrame, epoch: int) -> None:
     orders = _orders_part(batch)
     customers = _customers_part(batch)
-    touched = refresh._remember_touched(epoch, orders)
-    refresh.upsert_orders(orders)
-    refresh.refresh_summary(touched)
+    # A micro-batch is one landing; its epoch id orders the summary deltas.
+    refresh.apply_orders(epoch, -1, orders)
     refresh.upsert_customers(customers)
 
 
