@@ -43,6 +43,8 @@ class KeyedStore:
 
     def buckets_for(self, keys: DataFrame) -> list[int]:
         """The bucket numbers holding ``keys`` (at most ``buckets`` small integers)."""
+        if self.buckets == 1:
+            return [0]
         return sorted(r[0] for r in keys.select(self.bucket_of(F.col(self.key)).alias("b")).distinct().collect())
 
     def read_buckets(self, buckets: list[int]) -> DataFrame:

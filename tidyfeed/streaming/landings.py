@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, DecimalType, LongType, StringType, StructField, StructType
 
 from tidyfeed import schemas
 from tidyfeed.functions.cleaning import parse_money, parse_order_date
@@ -24,8 +24,6 @@ from tidyfeed.sources.keyed_store import KeyedStore
 
 def combined_schema() -> StructType:
     """Rows of both feeds in one landing stream: the feed name, then the columns of either."""
-    from pyspark.sql.types import StringType
-
     fields = [StructField("feed", StringType())]
     seen = {"feed"}
     for f in schemas.RAW_ORDERS.fields + schemas.RAW_CUSTOMERS.fields:
@@ -58,6 +56,11 @@ def run_stream(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame,
         raise query.exception()
 
 
+def _feeds_of(batch: DataFrame) -> set[str]:
+    """The feed of a micro-batch: one landing is one object of one feed."""
+    return {r.feed for r in batch.select("feed").limit(1).collect()}
+
+
 def _orders_part(batch: DataFrame) -> DataFrame:
     return batch.where(F.col("feed") == "orders").select(*schemas.RAW_ORDERS.fieldNames()) if "feed" in batch.columns else batch.select(*schemas.RAW_ORDERS.fieldNames())
 
@@ -132,11 +135,12 @@ def _combined_refresh(spark: SparkSession, state_root: str) -> LandingRefresh:
 
 
 def _apply_combined(refresh: LandingRefresh, batch: DataFrame, epoch: int) -> None:
-    orders = _orders_part(batch)
-    customers = _customers_part(batch)
-    # A micro-batch is one landing; its epoch id orders the summary deltas.
-    refresh.apply_orders(epoch, -1, orders)
-    refresh.upsert_customers(customers)
+    # A micro-batch is one landing of one feed; its epoch id orders the summary deltas.
+    feeds = _feeds_of(batch)
+    if "orders" in feeds:
+        refresh.apply_orders(epoch, -1, _orders_part(batch))
+    if "customers" in feeds:
+        refresh.upsert_customers(_customers_part(batch))
 
 
 def stream_customer_revenue(spark: SparkSession, folder: str, state_root: str) -> DataFrame:
@@ -146,19 +150,108 @@ def stream_customer_revenue(spark: SparkSession, folder: str, state_root: str) -
     return refresh.current_summary()
 
 
+TAG_STATE = StructType(
+    [
+        StructField("tag", StringType()),
+        StructField("revenue", DecimalType(38, 2)),
+        StructField("pairs", LongType()),
+        StructField("applied_seq", LongType()),
+    ]
+)
+
+
+def _tag_contributions(summary_rows: DataFrame, customer_rows: DataFrame, sign: int) -> DataFrame:
+    """(tag, revenue in cents, pairs) that the given customers add to the tag table: every
+    usable tag of the newest record, paired with a summary row of at least one order."""
+    revenue = summary_rows.where((F.col("clean_rows") > 0) & (F.col("order_count") >= 1)).select(
+        "customer_id", F.round(F.col("revenue"), 2).cast("decimal(38,2)").alias("total")
+    )
+    tagged = stages.latest_customers(customer_rows).where(F.col("customer_id").isNotNull()).select("customer_id", "tags")
+    pairs = tagged.join(revenue, "customer_id", "inner").select(F.explode("tags").alias("tag"), "total")
+    return pairs.where(F.col("tag").isNotNull() & (F.col("tag") != "")).select(
+        "tag", (F.col("total") * F.lit(sign)).cast("decimal(38,2)").alias("revenue"), F.lit(sign).cast("bigint").alias("pairs")
+    )
+
+
+def _tag_delta(refresh: LandingRefresh, epoch: int, summary_delta: DataFrame | None, customers: DataFrame) -> DataFrame:
+    """Change of every tag's revenue caused by one landing, stored before any state changes."""
+    path = f"{refresh.root}/tag_deltas/seq={epoch}"
+    stored = refresh._read_if_present(path)
+    if stored is not None:
+        return stored
+    keys = customers.where(F.col("customer_id").isNotNull()).select("customer_id")
+    if summary_delta is not None:
+        keys = keys.unionByName(summary_delta.select("customer_id"))
+    keys = keys.distinct()
+    # Both stores are keyed by customer_id with the same bucket count, so the buckets agree.
+    buckets = refresh.summary.buckets_for(keys)
+    summary_before = refresh.summary.read_buckets(buckets).join(keys, "customer_id", "left_semi")
+    customers_before = refresh.customers.read_buckets(buckets).join(keys, "customer_id", "left_semi")
+    if summary_delta is None:
+        summary_after = summary_before
+    else:
+        d = summary_delta.select(*[F.col(c).alias(f"d_{c}") for c in ("customer_id", "clean_rows", "order_count", "revenue")])
+        joined = summary_before.join(d, summary_before["customer_id"] == d["d_customer_id"], "full_outer")
+        fresh = F.col("d_customer_id").isNotNull() & (F.col("applied_seq").isNull() | (F.col("applied_seq") < F.lit(epoch)))
+
+        def plus(c: str) -> F.Column:
+            return F.coalesce(F.col(c), F.lit(0)) + F.when(fresh, F.coalesce(F.col(f"d_{c}"), F.lit(0))).otherwise(F.lit(0))
+
+        summary_after = joined.select(
+            F.coalesce("customer_id", "d_customer_id").alias("customer_id"),
+            plus("clean_rows").alias("clean_rows"),
+            plus("order_count").alias("order_count"),
+            plus("revenue").cast("decimal(38,6)").alias("revenue"),
+        )
+    customers_after = customers_before.unionByName(customers)
+    changes = _tag_contributions(summary_after, customers_after, 1).unionByName(
+        _tag_contributions(summary_before, customers_before, -1)
+    )
+    delta = changes.groupBy("tag").agg(
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.sum("pairs").cast("bigint").alias("pairs")
+    )
+    delta.write.parquet(path)
+    return refresh.spark.read.parquet(path)
+
+
 def stream_tag_revenue(spark: SparkSession, folder: str, state_root: str) -> DataFrame:
-    """Revenue per tag kept current while both feeds arrive; the tag table is rewritten after
-    every landing from the per-customer state."""
+    """Revenue per tag kept current while both feeds arrive in one landing stream.
+
+    Each landing's change per tag is computed from the customers it touches only (their summary
+    rows and newest records before and after the landing), stored, and added to a keyed tag
+    table once; a tag whose pairs drop to zero leaves the result.
+    """
     refresh = _combined_refresh(spark, state_root)
-    sink = f"{state_root}/tag_revenue"
+    tags = KeyedStore(spark, f"{state_root}/tag_revenue", "tag", TAG_STATE, buckets=1)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        _apply_combined(refresh, batch, epoch)
-        latest = stages.latest_customers(refresh.customers.read())
-        stages.tag_revenue(refresh.current_summary(), latest).write.mode("overwrite").parquet(sink)
+        feeds = _feeds_of(batch)
+        orders = _orders_part(batch)
+        customers = _customers_part(batch)
+        buckets = refresh.orders.buckets_for(orders.select("order_id")) if "orders" in feeds else []
+        summary_delta = refresh.orders_delta(epoch, -1, orders, buckets) if buckets else None
+        delta = _tag_delta(refresh, epoch, summary_delta, customers)
+        if buckets:
+            refresh.orders.update(orders.select("order_id"), lambda current: newest_orders(current.unionByName(orders)), buckets)
+            refresh.apply_summary_delta(epoch, summary_delta)
+        if "customers" in feeds:
+            refresh.upsert_customers(customers)
+        d = delta.select(F.col("tag").alias("d_tag"), F.col("revenue").alias("d_revenue"), F.col("pairs").alias("d_pairs"))
+
+        def compute(existing: DataFrame) -> DataFrame:
+            joined = existing.join(d, existing["tag"].eqNullSafe(d["d_tag"]), "full_outer")
+            fresh = F.col("d_tag").isNotNull() & (F.col("applied_seq").isNull() | (F.col("applied_seq") < F.lit(epoch)))
+            return joined.select(
+                F.coalesce("tag", "d_tag").alias("tag"),
+                (F.coalesce("revenue", F.lit(0)) + F.when(fresh, F.col("d_revenue")).otherwise(F.lit(0))).cast("decimal(38,2)").alias("revenue"),
+                (F.coalesce("pairs", F.lit(0)) + F.when(fresh, F.col("d_pairs")).otherwise(F.lit(0))).cast("bigint").alias("pairs"),
+                F.when(fresh, F.lit(epoch)).otherwise(F.col("applied_seq")).cast("bigint").alias("applied_seq"),
+            )
+
+        tags.update(delta.select("tag"), compute)
 
     run_stream(landing_stream(spark, folder, combined_schema()), f"{state_root}/_checkpoint", handle)
-    return spark.read.parquet(sink)
+    return tags.read().where(F.col("pairs") > 0).select("tag", F.col("revenue").cast("double").alias("revenue"))
 
 
 def landing_checks(rows: DataFrame) -> DataFrame:
@@ -223,8 +316,6 @@ def stream_hourly_copies(spark: SparkSession, folder: str, state_root: str, dela
 def stream_unknown_customer_alerts(spark: SparkSession, folder: str, state_root: str, manifest: DataFrame) -> DataFrame:
     """Customer ids used by an orders landing that no earlier (or same-time, earlier-id)
     customers landing delivered; alerts are written once per landing."""
-    from pyspark.sql.types import LongType
-
     seen = KeyedStore(spark, f"{state_root}/seen_customers", "customer_id", StructType([StructField("customer_id", LongType())]))
     sink = f"{state_root}/alerts"
     landed = manifest.select("batch_id", "landed_at")
