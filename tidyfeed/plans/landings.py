@@ -48,6 +48,36 @@ def customer_version_history(raw_customers: DataFrame, manifest: DataFrame) -> D
     )
 
 
+def landing_lag_profile(raw_orders: DataFrame, manifest: DataFrame, late_seconds: int = 7 * 24 * 3600) -> DataFrame:
+    """How late each orders landing delivered its rows: per landing, rows, rows with a time,
+    rows later than ``late_seconds``, and the smallest and largest lag in whole hours.
+
+    Rows are counted per batch_id map-side first, so the join with the manifest sees one row
+    per landing.
+    """
+    landed = manifest.where(F.col("feed") == "orders").select("batch_id", "object_key", "landed_at")
+    per_row = raw_orders.join(landed.select("batch_id", "landed_at"), "batch_id", "inner").select(
+        "batch_id", F.timestamp_diff("MICROSECOND", F.col("updated_at"), F.col("landed_at")).alias("lag_us")
+    )
+    stats = per_row.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count("lag_us").alias("timed_rows"),
+        F.count_if(F.col("lag_us") > F.lit(late_seconds * 1_000_000)).alias("late_rows"),
+        F.floor(F.min("lag_us") / F.lit(3_600_000_000)).cast("bigint").alias("min_lag_hours"),
+        F.floor(F.max("lag_us") / F.lit(3_600_000_000)).cast("bigint").alias("max_lag_hours"),
+    )
+    return landed.join(stats, "batch_id", "left").select(
+        "batch_id",
+        "object_key",
+        "landed_at",
+        F.coalesce("row_count", F.lit(0)).alias("row_count"),
+        F.coalesce("timed_rows", F.lit(0)).alias("timed_rows"),
+        F.coalesce("late_rows", F.lit(0)).alias("late_rows"),
+        "min_lag_hours",
+        "max_lag_hours",
+    )
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` as Parquet at ``path`` (replacing it) and return the stored table."""
     df.write.mode("overwrite").parquet(path)
@@ -79,6 +109,10 @@ def late_arrivals_report_job(spark: SparkSession, root: str) -> DataFrame:
     return M.late_arrivals(tables.raw_orders(spark, root), tables.feed_batches(spark, root))
 
 
+def landing_lag_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    return landing_lag_profile(tables.raw_orders(spark, root), tables.feed_batches(spark, root))
+
+
 def customer_version_history_job(spark: SparkSession, root: str) -> DataFrame:
     history = customer_version_history(tables.raw_customers(spark, root), tables.feed_batches(spark, root))
     return write_table(history, f"{work_dir(spark, 'customer_version_history')}/history")
@@ -127,3 +161,13 @@ SELECT r.customer_id, r.record_version, r.name, r.email, r.signup_date, r.addres
   lead(v.valid_from) OVER (PARTITION BY r.customer_id ORDER BY r.record_version) AS valid_to,
   lead(r.record_version) OVER (PARTITION BY r.customer_id ORDER BY r.record_version) IS NULL AS is_current
 FROM rec r JOIN vf v ON v.customer_id = r.customer_id AND v.record_version = r.record_version"""
+
+LANDING_LAG_PROFILE_SQL = """SELECT m.batch_id, m.object_key, m.landed_at,
+  count(o.batch_id) AS row_count,
+  count(o.updated_at) AS timed_rows,
+  count(*) FILTER (WHERE date_diff('microsecond', o.updated_at, m.landed_at) > 604800000000) AS late_rows,
+  floor(min(date_diff('microsecond', o.updated_at, m.landed_at)) / 3600000000)::BIGINT AS min_lag_hours,
+  floor(max(date_diff('microsecond', o.updated_at, m.landed_at)) / 3600000000)::BIGINT AS max_lag_hours
+FROM feed_batches m LEFT JOIN raw_orders o ON o.batch_id = m.batch_id
+WHERE m.feed = 'orders'
+GROUP BY m.batch_id, m.object_key, m.landed_at"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyfeed.functions.cleaning import normalize_status, parse_money, parse_order_date
+from tidyfeed.functions.cleaning import MONEY_STRIP, normalize_status, parse_money, parse_order_date
 from tidyfeed.operators.dedup import latest_by_key
 from tidyfeed.sources import tables
 
@@ -63,13 +63,17 @@ def dedupe_orders(raw_orders: DataFrame, keep_columns: list[str] | None = None)
 
 
 def clean_orders(
-    deduped: DataFrame, strict: bool = False, blank_status_as_null: bool = False
+    deduped: DataFrame,
+    strict: bool = False,
+    blank_status_as_null: bool = False,
+    money_strip: str = MONEY_STRIP,
 ) -> DataFrame:
     """Typed, normalised, usable orders with their line totals.
 
     Orders without a quantity or a readable price are dropped; zero and negative values stay.
     Unparseable dates become NULL and the order stays. With ``strict`` the job fails on a
     present price that cannot be read (see :func:`tidyfeed.plans.checks.assert_prices_readable`).
+    ``money_strip`` is the pattern of characters removed from price text before it is read.
     """
     if strict:
         from tidyfeed.plans.checks import assert_prices_readable
@@ -80,7 +84,7 @@ def clean_orders(
         "customer_id",
         "sku",
         F.col("quantity").cast("int").alias("quantity"),
-        parse_money("price").alias("price"),
+        parse_money("price", money_strip).alias("price"),
         normalize_status("status", blank_status_as_null).alias("status"),
         parse_order_date("order_date").alias("order_date"),
     )
