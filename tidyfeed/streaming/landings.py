@@ -295,13 +295,14 @@ def stream_hourly_copies(spark: SparkSession, folder: str, state_root: str, dela
 
     def handle(batch: DataFrame, epoch: int) -> None:
         try:
-            earlier = spark.read.parquet(parts).where(F.col("epoch") < epoch).agg(F.max("max_event")).first()[0]
+            seen = spark.read.parquet(parts).where(F.col("epoch") < epoch).agg(F.max("max_event")).scalar()
+            watermark = seen - F.expr(f"INTERVAL {delay_hours} HOURS")
         except Exception as error:
             if "PATH_NOT_FOUND" not in str(error):
                 raise
-            earlier = None
+            watermark = F.lit(None).cast("timestamp_ntz")
         rows = batch.where(F.col("updated_at").isNotNull())
-        late = F.lit(False) if earlier is None else F.col("updated_at") < F.lit(earlier) - F.expr(f"INTERVAL {delay_hours} HOURS")
+        late = F.coalesce(F.col("updated_at") < watermark, F.lit(False))
         hourly = rows.groupBy(F.date_trunc("hour", "updated_at").cast("timestamp_ntz").alias("hour_start")).agg(
             F.count_if(~late).alias("kept"), F.count_if(late).alias("dropped"), F.max("updated_at").alias("max_event")
         )
