@@ -41,14 +41,14 @@ SUMMARY_STATE = StructType(
 DELTA_COLUMNS = ["customer_id", "clean_rows", "order_count", "revenue"]
 
 
+def landings_of(manifest: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
+    """Manifest rows (batch_id, feed, landed_at) of the landings of ``feeds``."""
+    return manifest.where(F.col("feed").isin(list(feeds))).select("batch_id", "feed", "landed_at")
+
+
 def landing_sequence(manifest: DataFrame, feeds: tuple[str, ...]) -> list[tuple[int, str]]:
-    """(batch_id, feed) of the landings of ``feeds`` in landing order (metadata only)."""
-    rows = (
-        manifest.where(F.col("feed").isin(list(feeds)))
-        .select("batch_id", "feed", "landed_at")
-        .orderBy("landed_at", "batch_id")
-        .collect()
-    )
+    """(batch_id, feed) of the landings of ``feeds`` in landing order (manifest rows only)."""
+    rows = landings_of(manifest, feeds).orderBy("landed_at", "batch_id").collect()
     return [(r.batch_id, r.feed) for r in rows]
 
 
@@ -178,11 +178,12 @@ class LandingRefresh:
 
     def run(self, feeds: tuple[str, ...] = ("orders", "customers"), max_landings: int | None = None) -> int:
         """Apply pending landings of ``feeds`` in order; at most ``max_landings``. Returns how many."""
-        done = self.ledger.applied()
-        pending = [(b, f) for b, f in landing_sequence(self.manifest, feeds) if b not in done]
+        waiting = self.ledger.pending(landings_of(self.manifest, feeds)).orderBy("landed_at", "batch_id")
         if max_landings is not None:
-            pending = pending[:max_landings]
-        for i, (batch_id, feed) in enumerate(pending, start=len(done) + 1):
+            waiting = waiting.limit(max_landings)
+        pending = [(r.batch_id, r.feed) for r in waiting.collect()]
+        start = self.ledger.table().count() + 1 if pending else 0
+        for i, (batch_id, feed) in enumerate(pending, start=start):
             self.apply_landing(i, batch_id, feed)
         return len(pending)
 
@@ -216,10 +217,10 @@ def append_landings_once(raw_orders: DataFrame, manifest: DataFrame, target: str
     """
     spark = raw_orders.sparkSession
     ledger = Ledger(spark, ledger_path)
-    done = ledger.applied()
-    order = {b: i for i, (b, _) in enumerate(landing_sequence(manifest, ("orders",)))}
-    present = [r.batch_id for r in raw_orders.select("batch_id").distinct().collect()]
-    pending = sorted((b for b in present if b not in done), key=lambda b: (order.get(b, len(order)), b))
+    present = raw_orders.select("batch_id").distinct()
+    landed = present.join(manifest.select("batch_id", "landed_at"), "batch_id", "left")
+    waiting = ledger.pending(landed).orderBy(F.col("landed_at").asc_nulls_last(), "batch_id")
+    pending = [r.batch_id for r in waiting.collect()]
     if pending:
         rows = raw_orders.where(F.col("batch_id").isin(pending))
         (

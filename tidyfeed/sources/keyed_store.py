@@ -80,14 +80,22 @@ class Ledger:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def applied(self) -> set[int]:
+    def table(self) -> DataFrame:
+        """The recorded batch_ids as a DataFrame (empty before the first record)."""
         try:
-            return {r.batch_id for r in self.spark.read.parquet(self.path).select("batch_id").collect()}
+            return self.spark.read.parquet(self.path).select("batch_id")
         except Exception as error:
             if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-                return set()
+                return self.spark.createDataFrame([], "batch_id bigint")
             raise
 
+    def applied(self) -> set[int]:
+        return {r.batch_id for r in self.table().collect()}
+
+    def pending(self, landings: DataFrame) -> DataFrame:
+        """The rows of ``landings`` whose batch_id is not recorded yet."""
+        return landings.join(self.table(), "batch_id", "left_anti")
+
     def record(self, batch_ids: list[int]) -> None:
         if batch_ids:
             rows = [(int(b),) for b in batch_ids]
