@@ -62,7 +62,11 @@ def newest_customers(rows: DataFrame) -> DataFrame:
 
 class LandingRefresh:
     """Current orders, current customers and the per-customer summary, kept up to date landing
-    by landing under ``state_root``."""
+    by landing under ``state_root``.
+
+    ``buckets`` sets how many hash buckets each current table is split into; choose it so a
+    bucket is about one file, since a landing rewrites every bucket it touches.
+    """
 
     def __init__(
         self,
