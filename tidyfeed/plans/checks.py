@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tidyfeed.functions.cleaning import date_layout, is_blank, parse_money, price_readable
-from tidyfeed.operators.dedup import rank_copies
+from tidyfeed.operators.dedup import latest_by_key, rank_copies
 from tidyfeed.plans import stages
-from tidyfeed.plans.stages import money_round, with_stages
+from tidyfeed.plans.stages import with_stages
 from tidyfeed.sources import tables
 
 
@@ -153,7 +153,7 @@ def order_copy_ties(raw_orders: DataFrame) -> DataFrame:
         .groupBy("order_id", "updated_at")
         .agg(F.count(F.lit(1)).alias("tied_rows"), F.count_distinct(F.to_json(content)).alias("contents"))
     )
-    newest = stages.latest_by_key(per_time, ["order_id"], ["updated_at"], [])
+    newest = latest_by_key(per_time, ["order_id"], ["updated_at"], [])
     return newest.where(F.col("contents") > 1).select("order_id", "updated_at", "tied_rows", "contents")
 
 

@@ -5,7 +5,6 @@ Every field is nullable: the feeds are dirty and the jobs must keep NULLs visibl
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -94,4 +93,3 @@ TAG_REVENUE = StructType([StructField("tag", StringType()), StructField("revenue
 
 TABLE_COUNTS = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
 
-FLAG = BooleanType()

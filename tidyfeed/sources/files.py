@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tidyfeed import schemas
 
@@ -111,7 +111,7 @@ def read_customers_json_array(
     )
     parsed = checked.select(
         "file",
-        F.from_json(F.col("value"), schemas_array(schema), {**JSON_OPTIONS, "mode": "FAILFAST"}).alias("records"),
+        F.from_json(F.col("value"), ArrayType(schema), {**JSON_OPTIONS, "mode": "FAILFAST"}).alias("records"),
     )
     guarded = parsed.select(
         F.when(F.col("records").isNotNull(), F.col("records")).otherwise(
@@ -121,12 +121,6 @@ def read_customers_json_array(
     return guarded.select(F.explode("records").alias("r")).select("r.*")
 
 
-def schemas_array(schema: StructType):
-    from pyspark.sql.types import ArrayType
-
-    return ArrayType(schema)
-
-
 def infer_schema(spark: SparkSession, uris: str | list[str], file_format: str, sampling_ratio: float = 1.0) -> StructType:
     """Column types Spark infers for landed files that come without a declared schema.
 
