@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tidyfeed.functions.cleaning import date_layout, is_blank, parse_money, price_readable
+from tidyfeed.functions.cleaning import date_layout, is_blank, normalize_status, parse_money, price_readable
 from tidyfeed.operators.dedup import latest_by_key, rank_copies
 from tidyfeed.plans import stages
 from tidyfeed.plans.stages import with_stages
@@ -139,10 +139,29 @@ def date_format_profile(raw_orders: DataFrame) -> DataFrame:
     return raw_orders.groupBy(date_layout("order_date").alias("layout")).agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def order_copy_ranks(raw_orders: DataFrame) -> DataFrame:
+def order_copy_ranks(raw_orders: DataFrame, with_status: bool = False) -> DataFrame:
     """Every raw copy numbered 1, 2, ... per order from newest to oldest (NULL times last)."""
     ranked = rank_copies(raw_orders, ["order_id"], ["updated_at"], stages.ORDER_TIE_BREAKERS)
-    return ranked.select("order_id", "updated_at", "batch_id", "copy_rank")
+    extra = [normalize_status("status").alias("status")] if with_status else []
+    return ranked.select("order_id", "updated_at", "batch_id", "copy_rank", *extra)
+
+
+def order_status_transitions(raw_orders: DataFrame) -> DataFrame:
+    """How normalized statuses change from one copy of an order to the next newer copy.
+
+    Copies are numbered newest first per order (NULL ids are not one order and are left out);
+    each copy is joined to the one just older by (order_id, number), so a very large order is
+    spread over tasks by its copy numbers. One row per (from_status, to_status) with the count.
+    """
+    ranked = order_copy_ranks(raw_orders.where(F.col("order_id").isNotNull()), with_status=True)
+    newer = ranked.select("order_id", F.col("copy_rank").alias("newer_rank"), F.col("status").alias("to_status"))
+    older = ranked.select(
+        F.col("order_id").alias("older_id"), (F.col("copy_rank") - 1).alias("older_rank"), F.col("status").alias("from_status")
+    )
+    pairs = newer.join(
+        older, (newer["order_id"] == older["older_id"]) & (newer["newer_rank"] == older["older_rank"]), "inner"
+    )
+    return pairs.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("copies"))
 
 
 def order_copy_ties(raw_orders: DataFrame) -> DataFrame:
@@ -251,6 +270,10 @@ def order_copy_ranks_job(spark: SparkSession, root: str) -> DataFrame:
     return order_copy_ranks(tables.raw_orders(spark, root))
 
 
+def order_status_transitions_job(spark: SparkSession, root: str) -> DataFrame:
+    return order_status_transitions(tables.raw_orders(spark, root))
+
+
 def order_copy_ties_job(spark: SparkSession, root: str) -> DataFrame:
     return order_copy_ties(tables.raw_orders(spark, root))
 
@@ -335,6 +358,16 @@ DATE_FORMAT_PROFILE_SQL = r"""SELECT CASE
     ELSE 'unparsed' END AS layout, count(*) AS row_count
 FROM raw_orders GROUP BY 1"""
 
+ORDER_STATUS_TRANSITIONS_SQL = """WITH r AS (
+  SELECT order_id, coalesce(lower(trim(status)), 'unknown') AS status,
+    row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, batch_id DESC NULLS LAST,
+      customer_id DESC NULLS LAST, sku DESC NULLS LAST, quantity DESC NULLS LAST, price DESC NULLS LAST,
+      status DESC NULLS LAST, order_date DESC NULLS LAST) AS rk
+  FROM raw_orders WHERE order_id IS NOT NULL)
+SELECT o.status AS from_status, n.status AS to_status, count(*) AS copies
+FROM r n JOIN r o ON o.order_id = n.order_id AND o.rk = n.rk + 1
+GROUP BY 1, 2"""
+
 ORDER_COPY_TIES_SQL = """SELECT order_id, updated_at, tied_rows, contents FROM (
   SELECT order_id, updated_at, count(*) AS tied_rows,
     count(DISTINCT (customer_id, sku, quantity, price, status, order_date)) AS contents,
