@@ -358,6 +358,12 @@ DATE_FORMAT_PROFILE_SQL = r"""SELECT CASE
     ELSE 'unparsed' END AS layout, count(*) AS row_count
 FROM raw_orders GROUP BY 1"""
 
+ORDER_COPY_RANKS_SQL = """SELECT order_id, updated_at, batch_id,
+  row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, batch_id DESC NULLS LAST,
+    customer_id DESC NULLS LAST, sku DESC NULLS LAST, quantity DESC NULLS LAST, price DESC NULLS LAST,
+    status DESC NULLS LAST, order_date DESC NULLS LAST)::INTEGER AS copy_rank
+FROM raw_orders"""
+
 ORDER_STATUS_TRANSITIONS_SQL = """WITH r AS (
   SELECT order_id, coalesce(lower(trim(status)), 'unknown') AS status,
     row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, batch_id DESC NULLS LAST,
