@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidyfeed.functions.timestamps import micros_between
 from tidyfeed.operators.dedup import latest_by_key
 from tidyfeed.plans import stages
 from tidyfeed.session import work_dir
@@ -57,7 +58,7 @@ def landing_lag_profile(raw_orders: DataFrame, manifest: DataFrame, late_seconds
     """
     landed = manifest.where(F.col("feed") == "orders").select("batch_id", "object_key", "landed_at")
     per_row = raw_orders.join(landed.select("batch_id", "landed_at"), "batch_id", "inner").select(
-        "batch_id", F.timestamp_diff("MICROSECOND", F.col("updated_at"), F.col("landed_at")).alias("lag_us")
+        "batch_id", micros_between(F.col("updated_at"), F.col("landed_at")).alias("lag_us")
     )
     stats = per_row.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("row_count"),

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidyfeed.functions.timestamps import micros_between
+
 
 def first_landings(manifest: DataFrame) -> DataFrame:
     """Per (feed, object_key): its first landing's batch_id, landed_at, file_format and deliveries."""
@@ -98,7 +100,7 @@ def late_arrivals(raw_orders: DataFrame, manifest: DataFrame, threshold_seconds:
     """Order rows whose landing came more than ``threshold_seconds`` after their updated_at."""
     landed = manifest.select("batch_id", "landed_at")
     rows = raw_orders.where(F.col("updated_at").isNotNull()).select("order_id", "batch_id", "updated_at")
-    lag_us = F.timestamp_diff("MICROSECOND", F.col("updated_at"), F.col("landed_at"))
+    lag_us = micros_between(F.col("updated_at"), F.col("landed_at"))
     return (
         rows.join(landed, "batch_id", "inner")
         .where(lag_us > F.lit(threshold_seconds * 1_000_000))

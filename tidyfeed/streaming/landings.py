@@ -18,6 +18,7 @@ from pyspark.sql.types import BooleanType, DecimalType, LongType, StringType, St
 
 from tidyfeed import schemas
 from tidyfeed.functions.cleaning import parse_money, parse_order_date
+from tidyfeed.functions.timestamps import hour_start
 from tidyfeed.plans import stages
 from tidyfeed.plans.incremental import LandingRefresh, newest_customers, newest_orders
 from tidyfeed.sources.keyed_store import KeyedStore
@@ -303,7 +304,7 @@ def stream_hourly_copies(spark: SparkSession, folder: str, state_root: str, dela
             watermark = F.lit(None).cast("timestamp_ntz")
         rows = batch.where(F.col("updated_at").isNotNull())
         late = F.coalesce(F.col("updated_at") < watermark, F.lit(False))
-        hourly = rows.groupBy(F.date_trunc("hour", "updated_at").cast("timestamp_ntz").alias("hour_start")).agg(
+        hourly = rows.groupBy(hour_start(F.col("updated_at")).alias("hour_start")).agg(
             F.count_if(~late).alias("kept"), F.count_if(late).alias("dropped"), F.max("updated_at").alias("max_event")
         )
         hourly.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(parts)
