@@ -87,3 +87,20 @@ def test_append_landings_once(spark):
     twice = incremental.append_landings_once(orders, landed, f"{folder}/t", f"{folder}/ledger")
     assert once.count() == twice.count() == orders.count()
     assert sorted(map(tuple, twice.collect()), key=repr) == sorted(map(tuple, orders.collect()), key=repr)
+
+
+def test_command_line_refresh_from_landed_files(spark):
+    from tidyfeed.__main__ import main
+    from tidyfeed.sources import files
+
+    folder = work_dir(spark, "cli")
+    files.write_orders_csv(sample_orders(spark).drop("batch_id"), f"{folder}/orders")
+    files.write_customers_json_lines(sample_customers(spark).drop("batch_id"), f"{folder}/customers")
+    counts = main(
+        ["refresh", "--orders", f"{folder}/orders", "--customers", f"{folder}/customers",
+         "--customers-layout", "json_lines", "--output", f"{folder}/warehouse"]
+    )
+    assert counts == {
+        "raw_orders": 9, "raw_customers": 4, "orders_deduped": 7, "clean_orders": 5,
+        "customer_order_summary": 4, "tag_revenue": 3,
+    }
