@@ -227,9 +227,10 @@ def append_landings_once(raw_orders: DataFrame, manifest: DataFrame, target: str
     pending = [r.batch_id for r in waiting.collect()]
     if pending:
         rows = raw_orders.where(F.col("batch_id").isin(pending))
+        # No repartition by landing: one very large landing stays spread over the scan's tasks,
+        # each writing its share into that landing's folder.
         (
             rows.withColumn("landing", F.col("batch_id"))
-            .repartition("landing")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("landing")
