@@ -89,9 +89,6 @@ class Ledger:
                 return self.spark.createDataFrame([], "batch_id bigint")
             raise
 
-    def applied(self) -> set[int]:
-        return {r.batch_id for r in self.table().collect()}
-
     def pending(self, landings: DataFrame) -> DataFrame:
         """The rows of ``landings`` whose batch_id is not recorded yet."""
         return landings.join(self.table(), "batch_id", "left_anti")

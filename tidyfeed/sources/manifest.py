@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tidyfeed.functions.timestamps import micros_between
 
@@ -73,15 +72,6 @@ def duplicate_deliveries(manifest: DataFrame) -> DataFrame:
     )
 
 
-def landing_order(manifest: DataFrame, feed: str | None = None) -> DataFrame:
-    """Landings (optionally of one feed) with their 1-based position in landing order.
-
-    The manifest holds one row per landing, so this sorts metadata, not data.
-    """
-    rows = manifest if feed is None else manifest.where(F.col("feed") == F.lit(feed))
-    return rows.withColumn("landing_seq", F.row_number().over(Window.orderBy("landed_at", "batch_id")))
-
-
 def landing_row_counts(manifest: DataFrame, raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """Rows each landing delivered to its own feed's table, 0 for none."""
     order_counts = raw_orders.groupBy("batch_id").agg(F.count(F.lit(1)).alias("orders_rows"))
