@@ -104,3 +104,19 @@ def test_command_line_refresh_from_landed_files(spark):
         "raw_orders": 9, "raw_customers": 4, "orders_deduped": 7, "clean_orders": 5,
         "customer_order_summary": 4, "tag_revenue": 3,
     }
+
+
+def test_half_written_delta_is_computed_again(spark):
+    orders, customers, landed = sample_orders(spark), sample_customers(spark), sample_manifest(spark)
+    state = work_dir(spark, "half-written")
+    job = incremental.LandingRefresh(spark, orders, customers, landed, state)
+    # A folder without its completion marker, as a stopped write leaves it.
+    stray = f"{state}/summary_deltas/seq=2/batch=1"
+    spark.createDataFrame([(1,)], "x int").write.parquet(stray)
+    import os
+
+    local = stray[len("file:"):] if stray.startswith("file:") else stray
+    os.remove(os.path.join(local, "_SUCCESS"))
+    job.run()
+    expected = stages.customer_order_summary(stages.clean_orders(stages.dedupe_orders(orders)), stages.latest_customers(customers))
+    assert sorted(map(tuple, job.current_summary().collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)

@@ -99,12 +99,15 @@ class LandingRefresh:
         self.customers.update(rows.select("customer_id"), lambda current: newest_customers(current.unionByName(rows)))
 
     def _read_if_present(self, path: str) -> DataFrame | None:
+        """The table stored at ``path`` if a write of it completed (its ``_SUCCESS`` marker is
+        there); None otherwise, including after a write that stopped half way."""
         try:
-            return self.spark.read.parquet(path)
+            self.spark.read.text(f"{path}/_SUCCESS").count()
         except Exception as error:
             if "PATH_NOT_FOUND" in str(error):
                 return None
             raise
+        return self.spark.read.parquet(path)
 
     @staticmethod
     def contributions(copies: DataFrame, sign: int = 1) -> DataFrame:
@@ -136,7 +139,7 @@ class LandingRefresh:
             F.sum("order_count").alias("order_count"),
             F.sum("revenue").cast("decimal(38,6)").alias("revenue"),
         )
-        delta.write.parquet(path)
+        delta.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
     def apply_summary_delta(self, seq: int, delta: DataFrame) -> None:

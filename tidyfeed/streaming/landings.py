@@ -211,7 +211,7 @@ def _tag_delta(refresh: LandingRefresh, epoch: int, summary_delta: DataFrame | N
     delta = changes.groupBy("tag").agg(
         F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.sum("pairs").cast("bigint").alias("pairs")
     )
-    delta.write.parquet(path)
+    delta.write.mode("overwrite").parquet(path)
     return refresh.spark.read.parquet(path)
 
 
