@@ -291,6 +291,11 @@ def stream_hourly_copies(spark: SparkSession, folder: str, state_root: str, dela
     the delay; copies below it are late and counted as dropped. Each landing's hourly counts and
     its greatest updated_at are stored in the landing's own folder, so a replayed micro-batch
     replaces them, and the result sums the folders per hour.
+
+    Spark's own ``withWatermark`` is not used: for a windowed aggregation it judges lateness by
+    the window's end and drops rows at the watermark too, while here a copy is late exactly when
+    its own time is below the watermark, and dropped copies are counted per hour, which Spark
+    does not report.
     """
     parts = f"{state_root}/hourly_parts"
 
