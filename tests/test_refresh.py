@@ -52,7 +52,7 @@ def test_landing_refresh_matches_whole_table_stages_and_restarts(spark):
     assert job.run(max_landings=2) == 2
     # A restart that finds one landing stored but not recorded applies it again harmlessly.
     rows = orders.where(F.col("batch_id") == 2)
-    job.orders_delta(3, 2, rows, job.orders.buckets_for(rows.select("order_id")))
+    job.orders_delta(3, 2, rows)
     job.upsert_orders(rows)
     again = incremental.LandingRefresh(spark, orders, customers, landed, state)
     assert again.run() == 2

@@ -120,7 +120,7 @@ class LandingRefresh:
             (F.col("line_total").cast("decimal(38,6)") * F.lit(sign)).cast("decimal(38,6)").alias("revenue"),
         )
 
-    def orders_delta(self, seq: int, batch_id: int, rows: DataFrame, buckets: list[int]) -> DataFrame:
+    def orders_delta(self, seq: int, batch_id: int, rows: DataFrame) -> DataFrame:
         """The landing's net change per customer key, stored before the orders change.
 
         Found again (not recomputed) when the landing is applied again after a stop.
@@ -130,7 +130,7 @@ class LandingRefresh:
         if stored is not None:
             return stored
         incoming = rows.select(F.col("order_id").alias("incoming_id")).distinct()
-        current = self.orders.read_buckets(buckets)
+        current = self.orders.read_for(rows.select("order_id"))
         replaced = current.join(incoming, current["order_id"].eqNullSafe(incoming["incoming_id"]), "left_semi")
         newest = newest_orders(replaced.unionByName(rows))
         changes = self.contributions(newest).unionByName(self.contributions(replaced, -1))
@@ -166,11 +166,8 @@ class LandingRefresh:
 
     def apply_orders(self, seq: int, batch_id: int, rows: DataFrame) -> None:
         """Apply one orders landing: store its summary delta, update orders, then the summary."""
-        buckets = self.orders.buckets_for(rows.select("order_id"))
-        if not buckets:
-            return
-        delta = self.orders_delta(seq, batch_id, rows, buckets) if self.keep_summary else None
-        self.orders.update(rows.select("order_id"), lambda current: newest_orders(current.unionByName(rows)), buckets)
+        delta = self.orders_delta(seq, batch_id, rows) if self.keep_summary else None
+        self.upsert_orders(rows)
         if delta is not None:
             self.apply_summary_delta(seq, delta)
 

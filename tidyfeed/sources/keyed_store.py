@@ -51,18 +51,28 @@ class KeyedStore:
         """Current rows of the given buckets only (the other folders are not read)."""
         return self._stored().where(F.col(BUCKET).isin(buckets)).select(*self.schema.fieldNames())
 
+    def read_for(self, keys: DataFrame) -> DataFrame:
+        """Current rows of the buckets that hold ``keys``.
+
+        The bucket numbers of ``keys`` (at most ``buckets`` values) are broadcast into a semi
+        join on the bucket column, which Spark turns into dynamic partition pruning: only the
+        touched bucket folders are scanned, and nothing is collected to the driver.
+        """
+        touched = F.broadcast(keys.select(self.bucket_of(F.col(self.key)).alias("_touched")).distinct())
+        stored = self._stored()
+        return stored.join(touched, stored[BUCKET] == touched["_touched"], "left_semi").select(*self.schema.fieldNames())
+
     def update(self, keys: DataFrame, compute: Callable[[DataFrame], DataFrame], buckets: list[int] | None = None) -> None:
         """Replace the buckets holding ``keys`` with ``compute(current rows of those buckets)``.
 
         ``compute`` must return the complete new contents of those buckets (every column of the
-        schema); rows it returns for other buckets are routed to their own bucket as well. A
-        bucket for which ``compute`` returns no rows keeps its old folder, so callers that
-        remove keys keep a marker row for them instead of dropping them.
+        schema). Only buckets that receive rows are replaced (dynamic partition overwrite), so
+        callers that remove keys keep a marker row for them instead of dropping them. With an
+        explicit ``buckets`` list those buckets are read; otherwise they are found by
+        :meth:`read_for`.
         """
-        touched = self.buckets_for(keys) if buckets is None else buckets
-        if not touched:
-            return
-        new = compute(self.read_buckets(touched)).select(*self.schema.fieldNames())
+        current = self.read_for(keys) if buckets is None else self.read_buckets(buckets)
+        new = compute(current).select(*self.schema.fieldNames())
         (
             new.withColumn(BUCKET, self.bucket_of(F.col(self.key)))
             .repartition(BUCKET)

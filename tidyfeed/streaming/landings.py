@@ -184,10 +184,8 @@ def _tag_delta(refresh: LandingRefresh, epoch: int, summary_delta: DataFrame | N
     if summary_delta is not None:
         keys = keys.unionByName(summary_delta.select("customer_id"))
     keys = keys.distinct()
-    # Both stores are keyed by customer_id with the same bucket count, so the buckets agree.
-    buckets = refresh.summary.buckets_for(keys)
-    summary_before = refresh.summary.read_buckets(buckets).join(keys, "customer_id", "left_semi")
-    customers_before = refresh.customers.read_buckets(buckets).join(keys, "customer_id", "left_semi")
+    summary_before = refresh.summary.read_for(keys).join(keys, "customer_id", "left_semi")
+    customers_before = refresh.customers.read_for(keys).join(keys, "customer_id", "left_semi")
     if summary_delta is None:
         summary_after = summary_before
     else:
@@ -229,11 +227,10 @@ def stream_tag_revenue(spark: SparkSession, folder: str, state_root: str) -> Dat
         feeds = _feeds_of(batch)
         orders = _orders_part(batch)
         customers = _customers_part(batch)
-        buckets = refresh.orders.buckets_for(orders.select("order_id")) if "orders" in feeds else []
-        summary_delta = refresh.orders_delta(epoch, -1, orders, buckets) if buckets else None
+        summary_delta = refresh.orders_delta(epoch, -1, orders) if "orders" in feeds else None
         delta = _tag_delta(refresh, epoch, summary_delta, customers)
-        if buckets:
-            refresh.orders.update(orders.select("order_id"), lambda current: newest_orders(current.unionByName(orders)), buckets)
+        if summary_delta is not None:
+            refresh.upsert_orders(orders)
             refresh.apply_summary_delta(epoch, summary_delta)
         if "customers" in feeds:
             refresh.upsert_customers(customers)
