@@ -54,13 +54,11 @@ class KeyedStore:
     def read_for(self, keys: DataFrame) -> DataFrame:
         """Current rows of the buckets that hold ``keys``.
 
-        The bucket numbers of ``keys`` (at most ``buckets`` values) are broadcast into a semi
-        join on the bucket column, which Spark turns into dynamic partition pruning: only the
-        touched bucket folders are scanned, and nothing is collected to the driver.
+        The bucket numbers (at most ``buckets`` small integers) are collected first and become a
+        partition filter, so only those bucket folders are listed and scanned whatever ``keys``
+        is built from.
         """
-        touched = F.broadcast(keys.select(self.bucket_of(F.col(self.key)).alias("_touched")).distinct())
-        stored = self._stored()
-        return stored.join(touched, stored[BUCKET] == touched["_touched"], "left_semi").select(*self.schema.fieldNames())
+        return self.read_buckets(self.buckets_for(keys))
 
     def update(self, keys: DataFrame, compute: Callable[[DataFrame], DataFrame], buckets: list[int] | None = None) -> None:
         """Replace the buckets holding ``keys`` with ``compute(current rows of those buckets)``.
