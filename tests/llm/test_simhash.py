@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 from xxhash import xxh64_intdigest
 
 from tests.llm.samples import documents, odd_rows, prose
@@ -67,6 +68,28 @@ def test_tree_links_connect_what_all_pairs_connect():
     assert len(same) == len(set(want)) == len({t for _, t in same})
 
 
+def test_runs_are_linked_across_batches():
+    rng = np.random.default_rng(4)
+    keys = np.sort(np.append(rng.integers(0, 300, 900), [70] * 80))
+    points = rng.integers(0, 2**63, 980) & ~0xFF | rng.integers(0, 256, 980)
+    points = np.where(rng.random(980) < 0.7, keys * 7919 + (points & 15), points)
+    rows = pd.DataFrame({"part": 0, "bits": keys, "fingerprint": points})
+    for size in (1, 7, 64, 980):
+        batches = (rows.iloc[i : i + size] for i in range(0, len(rows), size))
+        links = np.concatenate([simhash.links_in_runs(p, ends, 4) for p, ends in simhash._whole_runs(batches)])
+        whole = [simhash.tree_links(run["fingerprint"].to_numpy(), 4) for _, run in rows.groupby("bits")]
+        assert joined(links) == joined(np.concatenate(whole))
+
+
+def joined(links):
+    """Sets of connected points."""
+    groups = {}
+    for a, b in links.tolist():
+        both = groups.get(a, {a}) | groups.get(b, {b})
+        groups.update(dict.fromkeys(both, frozenset(both)))
+    return set(groups.values()) - {g for g in groups.values() if len(g) == 1}
+
+
 def test_components_of_chains_stars_and_repeated_links(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7), (101, 100), (200, 201)]
     roots = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}

@@ -24,6 +24,7 @@ from tidyfeed.llm.reuse import computed_once
 
 BITS = 64
 SEED = 42
+SHORT_RUN = 16
 PIVOTS = np.random.default_rng(1).integers(0, 2**BITS, 16, dtype=np.uint64)
 
 
@@ -93,8 +94,8 @@ def near_links(distinct: DataFrame, max_bits: int, blocks: int) -> DataFrame:
     keys = F.array(*[F.struct(F.lit(i).alias("part"), F.col("fingerprint").bitwiseAND(F.lit(_signed(m))).alias("bits")) for i, m in enumerate(masks)])
 
     def linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for points in _runs(batches):
-            yield pd.DataFrame(tree_links(points, max_bits), columns=["a", "b"])
+        for points, run_ends in _whole_runs(batches):
+            yield pd.DataFrame(links_in_runs(points, run_ends, max_bits), columns=["a", "b"])
 
     return (
         distinct.select("fingerprint", F.explode(keys).alias("key"))
@@ -110,39 +111,76 @@ def _signed(mask: int) -> int:
     return mask - (1 << BITS) if mask >> (BITS - 1) else mask
 
 
-def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
-    """The fingerprints of each key with at least two, from batches sorted by key."""
-    open_rows: list[pd.DataFrame] = []
+def _whole_runs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Fingerprints of batches sorted by key, and for each where its key's run ends.
+
+    A run that may go on in the next batch waits for it; runs of a single fingerprint are left out.
+    """
+    waiting: list[pd.DataFrame] = []
     for batch in batches:
-        keys = batch[["part", "bits"]].to_numpy()
-        points = batch["fingerprint"].to_numpy()
-        bounds = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
-        for lo, hi in zip([0, *bounds.tolist()], [*bounds.tolist(), len(keys)]):
-            if open_rows and (open_rows[0][0] != keys[lo]).any():
-                yield from _complete(open_rows)
-                open_rows = []
-            open_rows.append((keys[lo], points[lo:hi]))
-    yield from _complete(open_rows)
+        first, last = batch.iloc[0], batch.iloc[-1]
+        goes_on = first["part"] == last["part"] and first["bits"] == last["bits"]
+        if waiting and goes_on and (waiting[-1][["part", "bits"]].iloc[-1] == last[["part", "bits"]]).all():
+            waiting.append(batch)
+            continue
+        rows = pd.concat([*waiting, batch])
+        open_run = (rows["part"] == last["part"]) & (rows["bits"] == last["bits"])
+        waiting = [rows[open_run]]
+        yield _runs_of_several(rows[~open_run])
+    if waiting:
+        yield _runs_of_several(pd.concat(waiting))
+
+
+def _runs_of_several(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    part, bits, points = (rows[c].to_numpy() for c in ("part", "bits", "fingerprint"))
+    starts = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (bits[1:] != bits[:-1]))[: len(points)])
+    sizes = np.diff(starts, append=len(points))
+    several = np.repeat(sizes > 1, sizes)
+    ends = np.cumsum(sizes[sizes > 1])
+    return points[several], np.repeat(ends, sizes[sizes > 1])
+
+
+def links_in_runs(points: np.ndarray, run_ends: np.ndarray, max_bits: int) -> np.ndarray:
+    """Pairs that connect the near points of every run.
+
+    Short runs, nearly all, are compared together, each point with the next, the one after it, and
+    so on; a long run is searched on its own and gives a tree.
+    """
+    table = pivot_distances(points)
+    sizes = np.bincount(run_ends, minlength=1)[run_ends]
+    left, links = np.flatnonzero(sizes <= SHORT_RUN), []
+    for step in range(1, SHORT_RUN):
+        left = left[left + step < run_ends[left]]
+        pairs = left[_near(points, table, left, left + step, max_bits)]
+        links.append(np.column_stack([points[pairs], points[pairs + step]]))
+    for end in np.unique(run_ends[sizes > SHORT_RUN]).tolist():
+        links.append(tree_links(points[end - sizes[end - 1] : end], max_bits))
+    return np.concatenate(links)
+
+
+def pivot_distances(points: np.ndarray) -> np.ndarray:
+    """Hamming distances of each point to every reference fingerprint."""
+    return np.bitwise_count(points.view(np.uint64)[:, None] ^ PIVOTS[None, :]).astype(np.int8)
 
 
-def _complete(rows: list) -> Iterator[np.ndarray]:
-    if sum(len(points) for _, points in rows) > 1:
-        yield np.concatenate([points for _, points in rows])
+def _near(points: np.ndarray, table: np.ndarray, a: np.ndarray, b: np.ndarray, max_bits: int) -> np.ndarray:
+    """Whether points ``a`` and ``b`` are near: first by the table, then, for the survivors, bit by bit."""
+    near = np.abs(table[a] - table[b]).max(axis=1, initial=0) <= max_bits
+    a, b = np.broadcast_arrays(a, b)
+    near[near] = np.bitwise_count((points[a[near]] ^ points[b[near]]).view(np.uint64)) <= max_bits
+    return near
 
 
 def tree_links(points: np.ndarray, max_bits: int) -> np.ndarray:
     """Pairs that connect all points at most ``max_bits`` apart, one pair for each point reached."""
-    bits = points.view(np.uint64)
-    table = np.bitwise_count(bits[:, None] ^ PIVOTS[None, :]).astype(np.int8)
-    left, reached, links = np.arange(len(bits)), [], []
+    table = pivot_distances(points)
+    left, reached, links = np.arange(len(points)), [], []
     while left.size:
         if not reached:
             reached, left = [left[0]], left[1:]
         at = reached.pop()
-        close = left[np.abs(table[left] - table[at]).max(axis=1, initial=0) <= max_bits]
-        close = close[np.bitwise_count(bits[close] ^ bits[at]) <= max_bits]
-        if close.size:
-            links.append(np.column_stack([np.full(close.size, points[at]), points[close]]))
-            left = np.setdiff1d(left, close, assume_unique=True)
-            reached.extend(close.tolist())
+        near = _near(points, table, left, np.array([at]), max_bits)
+        close, left = left[near], left[~near]
+        links.append(np.column_stack([np.full(close.size, points[at]), points[close]]))
+        reached.extend(close.tolist())
     return np.concatenate(links) if links else np.empty((0, 2), np.int64)
