@@ -14,10 +14,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LINES = 48
+LINES = 24
 HALF_WIDTH = 1.35  # of a window, in radii: a vector at the radius falls into it with probability 0.82
-COLLISIONS = 0.65  # share of the lines on which a vector must fall into the window
-GROWTH = 1.3
+COLLISIONS = 0.6  # share of the lines on which a vector must fall into the window
+GROWTH = 1.4
 
 
 def nearest_vectors(
@@ -89,36 +89,49 @@ class CollisionIndex:
         self.lines = np.random.default_rng(vectors.shape[1]).standard_normal((vectors.shape[1], LINES))
         projected = vectors @ self.lines
         self.order = np.argsort(projected, axis=0, kind="stable").T.copy()
-        self.sorted = np.sort(projected, axis=0).T.copy()
+        self.least, self.most = projected.min(), projected.max()
+        # All lines in one rising array, each shifted behind the one before.
+        self.shifts = np.arange(LINES) * (self.most - self.least + 1.0)
+        self.sorted = (np.sort(projected, axis=0) + self.shifts).T.ravel()
+        self.starts = np.arange(LINES) * len(ids)
+
+    def places(self, at: np.ndarray, side: str = "left") -> np.ndarray:
+        """Where a value on each line belongs among the line's sorted projections."""
+        inside = np.clip(at, self.least, self.most) + self.shifts
+        return np.searchsorted(self.sorted, inside, side) - self.starts
 
     def nearest(self, query: np.ndarray, query_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and distances of the ``k`` nearest found, nearest first, without ``query_id``."""
         at = query @ self.lines
-        hits = np.zeros(len(self.ids), np.int16)
+        hits = np.zeros(len(self.ids), np.int64)
         distance = np.full(len(self.ids), np.inf)
         unseen = self.ids != query_id
         k = min(k, int(unseen.sum()))
         if not k:
             return self.ids[:0], distance[:0]
-        low = high = np.array([np.searchsorted(line, x) for line, x in zip(self.sorted, at)])
-        radius = self._first_radius(at, low, k)
+        low = high = self.places(at)
+        radius = self._first_radius(query, low, k)
         while True:
             reach = radius * HALF_WIDTH
-            new_low = np.array([np.searchsorted(line, x - reach) for line, x in zip(self.sorted, at)])
-            new_high = np.array([np.searchsorted(line, x + reach, "right") for line, x in zip(self.sorted, at)])
-            entered = [part for o, a, b, c, d in zip(self.order, new_low, low, high, new_high) for part in (o[a:b], o[c:d])]
-            hits += np.bincount(np.concatenate(entered), minlength=len(hits)).astype(np.int16)
+            new_low, new_high = self.places(at - reach), self.places(at + reach, "right")
+            new_low, new_high = np.minimum(new_low, low), np.maximum(new_high, high)
+            windows = zip(self.order, new_low.tolist(), low.tolist(), high.tolist(), new_high.tolist())
+            entered = [part for line, a, b, c, d in windows for part in (line[a:b], line[c:d])]
+            hits += np.bincount(np.concatenate(entered), minlength=len(hits))
             low, high = new_low, new_high
             ready = np.flatnonzero(unseen & (hits >= COLLISIONS * LINES))
-            distance[ready] = np.sqrt(((self.vectors[ready] - query) ** 2).sum(axis=1))
+            distance[ready] = self.distances(ready, query)
             unseen[ready] = False
             if np.partition(distance, k - 1)[k - 1] <= radius or not unseen.any():
                 best = np.lexsort((self.ids, distance))[:k]
                 return self.ids[best], distance[best]
             radius *= GROWTH
 
-    def _first_radius(self, at: np.ndarray, place: np.ndarray, k: int) -> float:
-        """A radius whose windows hold about ``k`` vectors on a typical line."""
-        last = len(self.ids) - 1
-        spans = [line[min(last, p + k)] - line[max(0, p - k)] for line, p in zip(self.sorted, place)]
-        return max(float(np.median(spans)) / (2 * HALF_WIDTH), 1e-9 * float(np.abs(self.sorted).max()), 1e-300)
+    def distances(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        return np.sqrt(((self.vectors[rows] - query) ** 2).sum(axis=1))
+
+    def _first_radius(self, query: np.ndarray, places: np.ndarray, k: int) -> float:
+        """Half the distance within which the vectors next to the query on the first line lie."""
+        start = max(0, int(places[0]) - k)
+        around = self.order[0][start : start + 2 * k + 1]
+        return max(float(np.median(self.distances(around, query))) / 2, 1e-9 * (self.most - self.least), 1e-300)
