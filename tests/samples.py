@@ -1,4 +1,4 @@
-"""Small feeds built by the tests: the nine-order, four-customer sample and odd rows."""
+"""Small feeds made up for the tests: nine order rows and five customer rows."""
 
 import datetime as dt
 
@@ -8,16 +8,17 @@ T = dt.datetime
 
 
 def sample_orders(spark):
+    """Order 101 has a later copy; 104 lacks a quantity, 105 a price, 106 a customer; 39 is unknown."""
     rows = [
-        (1, 1, "WIDGET-01", 2, "$12.50", "pending", "05-Jan-2024", T(2024, 1, 5, 10), 1),
-        (1, 1, "WIDGET-01", 2, "$12.50", "completed", "05-Jan-2024", T(2024, 1, 6, 9), 2),
-        (2, 1, "GADGET-07", 1, "$42.99", "Completed", "2024-02-11", T(2024, 2, 11, 8), 1),
-        (3, 2, "CABLE-USB", 3, "$1,009.99", "SHIPPED", "03/02/2024", T(2024, 3, 2, 12), 1),
-        (4, 2, "WIDGET-02", None, "18.00", " Pending ", "20-Mar-2024", T(2024, 3, 20, 7), 1),
-        (5, 3, "MOUNT-PRO", 1, None, "shipped", "01-Apr-2024", T(2024, 4, 1, 7), 1),
-        (6, None, "SPROCKET-3", 2, "$99.00", "cancelled", "15-May-2024", T(2024, 5, 15, 7), 1),
-        (6, None, "SPROCKET-3", 2, "$99.00", "completed", "15-May-2024", T(2024, 5, 16, 7), 2),
-        (7, 3, "GADGET-12", 4, "$7.25", None, "2024-06-01", T(2024, 6, 1, 7), 1),
+        (101, 31, "LAMP-4410", 3, "$8.40", "pending", "17-Aug-2023", T(2023, 8, 17, 6), 1),
+        (102, 31, "MUG-0093", 5, "6.00", "Returned", "2023-09-30", T(2023, 9, 30, 21), 1),
+        (103, 32, "DESK-0007", 1, "$2,150.75", "COMPLETED", "10/21/2023", T(2023, 10, 21, 15), 1),
+        (104, 33, "CHAIR-118", None, "$75.00", " shipped ", "3-Nov-2023", T(2023, 11, 3, 4), 1),
+        (106, None, "ROPE-1500", 4, "$11.25", "completed", "12/1/2023", T(2023, 12, 1, 13), 1),
+        (101, 31, "LAMP-4410", 3, "$8.40", "shipped", "17-Aug-2023", T(2023, 8, 19, 18), 2),
+        (105, 33, "SOFA-0002", 2, None, "pending", "2023-11-9", T(2023, 11, 9, 10), 2),
+        (107, 34, "VASE-0310", 2, " 30.10 ", None, "24-Dec-2023", T(2023, 12, 24, 23), 2),
+        (108, 39, "TILE-0801", 10, "1.05", "completed", "2023-12-28", T(2023, 12, 28, 2), 2),
     ]
     return spark.createDataFrame(rows, schemas.RAW_ORDERS)
 
@@ -25,9 +26,10 @@ def sample_orders(spark):
 def sample_customers(spark):
     d = dt.date
     rows = [
-        (1, "Ava Reyes", "user1@example.com", d(2023, 4, 10), 1, ("Nashville", "TN", "37206"), ["vip", "newsletter"], 3),
-        (2, "Liam Tran", "user2@example.com", d(2023, 9, 1), 1, ("Austin", "TX", "78704"), ["new"], 3),
-        (2, "Liam Tran", "user2@example.com", d(2023, 9, 1), 2, ("Austin", "TX", None), ["new", "vip"], 4),
-        (3, "Maya Patel", "user3@example.com", d(2024, 1, 15), 1, ("Denver", "CO", None), [], 3),
+        (31, "Noor Halim", "noor@shop.example", d(2022, 7, 4), 1, ("Quill Bay", "OR", "97001"), ["b2b", "loyalty"], 3),
+        (32, "Ida Brandt", "ida@shop.example", d(2022, 11, 19), 1, ("Fernmoor", "VT", None), ["student"], 3),
+        (33, "Sol Okafor", None, d(2023, 2, 8), 1, None, None, 3),
+        (34, "Teo Marsh", "teo@shop.example", d(2023, 5, 27), 1, ("Low Harbor", "ME", "04001"), ["loyalty", "student"], 4),
+        (32, "Ida Brandt", "ida.b@shop.example", d(2022, 11, 19), 2, ("Dunholt", "VT", "05001"), ["b2b"], 4),
     ]
     return spark.createDataFrame(rows, schemas.RAW_CUSTOMERS)

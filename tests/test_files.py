@@ -135,3 +135,37 @@ def test_infer_schema_of_landed_files(spark):
     inferred = files.infer_schema(spark, uri, "csv")
     assert inferred.fieldNames() == schemas.ORDERS_FEED.fieldNames()
     assert dict((f.name, f.dataType.typeName()) for f in inferred.fields)["price"] == "string"
+
+
+# The texts below are made up to be deliberately malformed.
+@pytest.mark.parametrize("line", ['{"customer_id": 1} {"customer_id": 2}', '[{"customer_id": 1}, {"customer_id": 2}]', "7", '{"customer_id": 1'])
+def test_json_lines_hold_one_object_each(spark, line):
+    folder = local(work_dir(spark, "jsonl-one"))
+    with open(f"{folder}/part.json", "w") as out:
+        out.write('{"customer_id": 5}\n\n' + line + "\n")
+    with pytest.raises(Exception, match="not one JSON object"):
+        files.read_customers_json_lines(spark, folder).collect()
+
+
+@pytest.mark.parametrize("text", ['[{"customer_id": 1}]\n[{"customer_id": 2}]', '{"customer_id": 1}', "[", ""])
+def test_json_array_files_hold_one_array_each(spark, text):
+    folder = local(work_dir(spark, "array-one"))
+    with open(f"{folder}/part.json", "w") as out:
+        out.write(text)
+    with pytest.raises(Exception, match="not one JSON array"):
+        files.read_customers_json_array(spark, folder).collect()
+
+
+def test_csv_columns_are_bound_by_name_and_every_line_is_checked(spark):
+    names = schemas.ORDERS_FEED.names[::-1]
+    folder = local(work_dir(spark, "csv-names"))
+    values = {"order_id": "4", "sku": "A-1", "quantity": "2"}
+    with open(f"{folder}/part.csv", "w") as out:
+        out.write(",".join(names) + "\n" + ",".join(values.get(n, "") for n in names) + "\n")
+    row = files.read_orders_csv(spark, folder).first()
+    assert (row.order_id, row.sku, row.quantity) == (4, "A-1", 2)
+    with open(f"{folder}/part.csv", "a") as out:
+        out.write("only,two\n")
+    for read in (lambda df: df.count(), lambda df: df.select("sku").collect()):
+        with pytest.raises(Exception, match="(?i)malformed"):
+            read(files.read_orders_csv(spark, folder))

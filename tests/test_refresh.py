@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidyfeed import schemas
@@ -27,7 +28,7 @@ def test_run_transforms_twice_gives_same_tables(spark):
     first = refresh.run_transforms(sample_orders(spark), sample_customers(spark), out)
     tables_first = {t: sorted(map(tuple, spark.read.parquet(f"{out}/{t}").collect()), key=repr) for t in first}
     second = refresh.run_transforms(sample_orders(spark), sample_customers(spark), out)
-    assert first == second == {"orders_deduped": 7, "clean_orders": 5, "customer_order_summary": 4, "tag_revenue": 3}
+    assert first == second == {"orders_deduped": 8, "clean_orders": 6, "customer_order_summary": 5, "tag_revenue": 3}
     for t in first:
         assert sorted(map(tuple, spark.read.parquet(f"{out}/{t}").collect()), key=repr) == tables_first[t]
 
@@ -36,13 +37,13 @@ def test_write_by_month_replaces_only_written_months(spark):
     path = f"{work_dir(spark, 'bymonth')}/clean"
     clean = stages.clean_orders(stages.dedupe_orders(sample_orders(spark)))
     first = {r.order_month: r.row_count for r in refresh.write_by_month(clean, path).collect()}
-    assert sum(first.values()) == 5
-    january = clean.where(F.col("order_id") == 1).withColumn("line_total", F.lit(1.0))
-    again = refresh.write_by_month(january, path).collect()
-    assert [(r.order_month, r.row_count, r.revenue) for r in again] == [(dt.date(2024, 1, 1), 1, 1.0)]
+    assert sum(first.values()) == 6
+    august = clean.where(F.col("order_id") == 101).withColumn("line_total", F.lit(1.0))
+    again = refresh.write_by_month(august, path).collect()
+    assert [(r.order_month, r.row_count, r.revenue) for r in again] == [(dt.date(2023, 8, 1), 1, 1.0)]
     stored = spark.read.parquet(path)
-    assert stored.count() == 5
-    assert stored.where("order_month = DATE'2024-03-01'").count() == 1
+    assert stored.count() == 6
+    assert stored.where("order_month = DATE'2023-10-01'").count() == 1
 
 
 def test_landing_refresh_matches_whole_table_stages_and_restarts(spark):
@@ -60,7 +61,37 @@ def test_landing_refresh_matches_whole_table_stages_and_restarts(spark):
     expected = stages.customer_order_summary(stages.clean_orders(stages.dedupe_orders(orders)), stages.latest_customers(customers))
     assert sorted(map(tuple, again.current_summary().collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
     counts = again.stage_tables(f"{state}/tables")
-    assert counts == {"orders_deduped": 7, "clean_orders": 5, "customer_order_summary": 4, "tag_revenue": 3}
+    assert counts == {"orders_deduped": 8, "clean_orders": 6, "customer_order_summary": 5, "tag_revenue": 3}
+
+
+def test_a_stop_at_any_step_leaves_whole_landings_only(spark, monkeypatch):
+    orders, customers, landed = sample_orders(spark), sample_customers(spark), sample_manifest(spark)
+    state = work_dir(spark, "stops")
+
+    def job():
+        return incremental.LandingRefresh(spark, orders, customers, landed, state)
+
+    def contents(refresh):
+        return [sorted(map(repr, t.collect())) for t in (refresh.orders.read(), refresh.customers.read(), refresh.current_summary())]
+
+    job().run(max_landings=2)
+    before = contents(job())
+    for step in ("upsert_orders", "apply_summary_delta"):
+        stopped = job()
+        whole = getattr(stopped, step)
+
+        def stop_after(*args, whole=whole):
+            whole(*args)
+            raise KeyboardInterrupt
+
+        monkeypatch.setattr(stopped, step, stop_after)
+        with pytest.raises(KeyboardInterrupt):
+            stopped.run()
+        assert contents(job()) == before
+    job().run()
+    direct = incremental.LandingRefresh(spark, orders, customers, landed, work_dir(spark, "no-stops"))
+    direct.run()
+    assert contents(job()) == contents(direct)
 
 
 def test_summary_follows_a_copy_that_changes_customer_or_becomes_unusable(spark):
@@ -101,8 +132,8 @@ def test_command_line_refresh_from_landed_files(spark):
          "--customers-layout", "json_lines", "--output", f"{folder}/warehouse"]
     )
     assert counts == {
-        "raw_orders": 9, "raw_customers": 4, "orders_deduped": 7, "clean_orders": 5,
-        "customer_order_summary": 4, "tag_revenue": 3,
+        "raw_orders": 9, "raw_customers": 5, "orders_deduped": 8, "clean_orders": 6,
+        "customer_order_summary": 5, "tag_revenue": 3,
     }
 
 

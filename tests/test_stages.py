@@ -14,31 +14,32 @@ def as_dict(df, key):
 
 def test_sample_dedupe_and_clean(spark):
     deduped = stages.dedupe_orders(sample_orders(spark))
-    assert deduped.count() == 7
-    assert as_dict(deduped, "order_id")[1]["status"] == "completed"
+    assert deduped.count() == 8
+    assert as_dict(deduped, "order_id")[101]["status"] == "shipped"
     clean = stages.clean_orders(deduped)
     rows = as_dict(clean, "order_id")
-    assert sorted(rows) == [1, 2, 3, 6, 7]
-    assert rows[3]["price"] == 1009.99 and rows[3]["order_date"] == dt.date(2024, 3, 2)
-    assert rows[7]["status"] == "unknown"
-    assert dict(clean.schema.fields[i].simpleString().split(":") for i in range(3, 5)) == {"quantity": "int", "price": "double"}
-    assert round(clean.agg(F.sum("line_total")).first()[0], 2) == 3324.96
+    assert {k: round(v["line_total"], 2) for k, v in rows.items()} == {
+        101: 25.2, 102: 30.0, 103: 2150.75, 106: 45.0, 107: 60.2, 108: 10.5,
+    }
+    assert rows[103]["order_date"] == dt.date(2023, 10, 21) and rows[103]["status"] == "completed"
+    assert rows[107]["status"] == "unknown"
+    assert (clean.schema["quantity"].dataType.simpleString(), clean.schema["price"].dataType.simpleString()) == ("int", "double")
 
 
 def test_sample_summary_both_modes(spark):
     clean = stages.clean_orders(stages.dedupe_orders(sample_orders(spark)))
     latest = stages.latest_customers(sample_customers(spark))
-    kept = as_dict(stages.customer_order_summary(clean, latest), "customer_id")
-    assert {k: (v["name"], v["order_count"], v["total_revenue"]) for k, v in kept.items()} == {
-        0: (None, 1, 198.0),
-        1: ("Ava Reyes", 2, 67.99),
-        2: ("Liam Tran", 1, 3029.97),
-        3: ("Maya Patel", 1, 29.0),
-    }
+    kept = stages.customer_order_summary(clean, latest)
+    assert sorted(map(tuple, kept.collect())) == [
+        (0, None, 1, 45.0),
+        (31, "Noor Halim", 2, 55.2),
+        (32, "Ida Brandt", 1, 2150.75),
+        (34, "Teo Marsh", 1, 60.2),
+        (39, None, 1, 10.5),
+    ]
     matched = stages.customer_order_summary(clean, latest, keep_unmatched=False)
-    assert sorted(r.customer_id for r in matched.collect()) == [1, 2, 3]
-    two = stages.customer_order_summary(clean, latest, min_orders=2)
-    assert [r.customer_id for r in two.collect()] == [1]
+    assert sorted(r.customer_id for r in matched.collect()) == [31, 32, 34]
+    assert [r.customer_id for r in stages.customer_order_summary(clean, latest, min_orders=2).collect()] == [31]
 
 
 def test_sample_tag_revenue_and_reconcile(spark):
@@ -46,9 +47,30 @@ def test_sample_tag_revenue_and_reconcile(spark):
     latest = stages.latest_customers(sample_customers(spark))
     summary = stages.customer_order_summary(clean, latest)
     tags = {r.tag: r.revenue for r in stages.tag_revenue(summary, latest).collect()}
-    assert tags == {"vip": 3097.96, "new": 3029.97, "newsletter": 67.99}
+    assert tags == {"b2b": 2205.95, "loyalty": 115.4, "student": 60.2}
     rec = checks.reconcile_revenue(clean, latest).first()
-    assert (rec.clean_revenue, rec.attributed, rec.unassigned, rec.balanced) == (3324.96, 3126.96, 198.0, True)
+    assert (rec.clean_revenue, rec.attributed, rec.unassigned, rec.balanced) == (2321.65, 2276.65, 45.0, True)
+    doubled = checks.reconcile_revenue(clean, latest.union(latest.where("customer_id = 31"))).first()
+    assert not doubled.balanced and doubled.difference == -55.2
+
+
+def test_revenue_of_a_very_large_account_balances(spark):
+    clean = spark.range(2_000_000).selectExpr("id AS order_id", "7L AS customer_id", "8123.1D + id % 10 / 100 AS line_total")
+    latest = stages.latest_customers(sample_customers(spark))
+    assert checks.reconcile_revenue(clean, latest).first().balanced
+
+
+def test_oversized_quantity_and_price_with_a_line_break_are_set_aside(spark):
+    # Made-up corrupted rows.
+    rows = [
+        (1, 31, "A", 3_000_000_000, "$5.00", "x", "2024-01-01", T(2024, 1, 1), 1),
+        (2, 31, "A", 1, "2.00\n", "x", "2024-01-01", T(2024, 1, 1), 1),
+        (3, 31, "A", 1, "2.00", "x", "2024-01-01", T(2024, 1, 1), 1),
+    ]
+    deduped = stages.dedupe_orders(spark.createDataFrame(rows, schemas.RAW_ORDERS))
+    assert [r.order_id for r in stages.clean_orders(deduped).collect()] == [3]
+    reasons = {r.order_id: r.reason for r in checks.quarantine_orders(deduped).collect()}
+    assert reasons == {1: "quantity_missing", 2: "price_unreadable"}
 
 
 def test_ties_nulls_and_odd_rows(spark):
@@ -125,8 +147,8 @@ def test_copy_ranks_for_hot_keys_match_brute_force(spark):
     rows += [(5, T(2024, 2, 1 + i % 5), 100 + i) for i in range(30)]
     rows += [(6, T(2024, 3, 1), 200), (6, None, 201)]
     df = spark.createDataFrame(rows, "order_id bigint, updated_at timestamp_ntz, batch_id bigint").repartition(4)
-    for threshold in (3, 1_000_000):
-        got = rank_copies(df, ["order_id"], ["updated_at"], hot_key_rows=threshold).collect()
+    for parts in (1, 8):
+        got = rank_copies(df.repartition(parts), ["order_id"], ["updated_at"]).collect()
         assert len(got) == len(rows)
         groups = {}
         for r in got:

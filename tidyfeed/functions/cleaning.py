@@ -13,7 +13,7 @@ ColumnOrName = Column | str
 # Characters removed from money text before it is read: dollar signs, grouping commas and pipes.
 MONEY_STRIP = r"[$,|]"
 # What remains must be a plain decimal number with an optional leading minus.
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Accepted order-date layouts, tried in this order: day-Mon-year, year-month-day,
 # month/day/year (month first). Day and month take one or two digits; the year four.

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidyfeed.session import checkpoint_root
+
 ColumnOrName = Column | str
 
 _RANK = "_rank"
@@ -46,75 +48,41 @@ def latest_by_key(
     return df.withColumn(_RANK, F.row_number().over(spec)).where(F.col(_RANK) == 1).drop(_RANK)
 
 
-# Keys with more rows than this are numbered by a global sort instead of by one window task.
-HOT_KEY_ROWS = 1_000_000
-
-
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str) -> Column:
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(right[f"{prefix}{k}"])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def rank_copies(
     df: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[ColumnOrName],
     tie_breakers: Sequence[ColumnOrName] = (),
     rank_name: str = "copy_rank",
-    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Number the rows of each key 1, 2, ... by descending order, NULLs last.
 
-    Keys with at most ``hot_key_rows`` rows are numbered by a window per key. Larger keys (at
-    most rows / ``hot_key_rows`` of them, so their list is small enough to broadcast) are
-    numbered by :func:`_rank_by_global_sort`, which spreads one key over many tasks.
+    All rows are range-partitioned and sorted by key and order once, and checkpointed so that the
+    order stays fixed. Rows are then numbered within each partition, so a key with very many rows
+    is never one task's work. Only a key that crosses a partition border needs an offset, the
+    number of its rows in earlier partitions: at most one key per border, few enough to broadcast.
     """
     keys = list(keys)
     ordering = [_as_col(c).desc_nulls_last() for c in [*order_by, *tie_breakers]]
-    hot = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > hot_key_rows)
-        .select(*[F.col(k).alias(f"_hot_{k}") for k in keys])
-    )
-    hot = F.broadcast(hot)
-    normal = df.join(hot, _null_safe_on(df, hot, keys, "_hot_"), "left_anti")
-    spec = Window.partitionBy(*keys).orderBy(*ordering)
-    ranked = normal.withColumn(rank_name, F.row_number().over(spec))
-    heavy = df.join(hot, _null_safe_on(df, hot, keys, "_hot_"), "left_semi")
-    return ranked.unionByName(_rank_by_global_sort(heavy, keys, ordering, rank_name))
-
-
-def _rank_by_global_sort(df: DataFrame, keys: list[str], ordering: list[Column], rank_name: str) -> DataFrame:
-    """Row numbers within keys from one global sort, without gathering a key in one task.
-
-    The rows are range-partitioned and sorted by (keys, ordering), tagged with
-    ``monotonically_increasing_id`` (partition index in the upper bits, position below) and
-    checkpointed so the tags stay fixed. A key's rows in one partition are consecutive; the
-    rows of the same key in earlier partitions give its offset. The (key, partition) spans are
-    at most keys + partitions rows, so they are broadcast back.
-    """
-    from tidyfeed.session import checkpoint_root
-
     checkpoint_root(df.sparkSession)
-    tagged = (
+    placed = (
         df.orderBy(*[F.col(k).asc_nulls_first() for k in keys], *ordering)
-        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_place", F.monotonically_increasing_id())
         .checkpoint()
+        .withColumn("_part", F.shiftright("_place", 33))
     )
-    tagged = tagged.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
-        "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    )
-    spans = tagged.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first"))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.withColumn("_offset", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)))
-    spans = F.broadcast(
-        spans.select(*[F.col(k).alias(f"_span_{k}") for k in keys], F.col("_part").alias("_span_part"), "_offset", "_first")
+    offsets = (
+        placed.groupBy(*keys, "_part")
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_before", F.sum("_rows").over(earlier))
+        .where(F.col("_before").isNotNull())
+        .select(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)], F.col("_part").alias("_in_part"), "_before")
     )
-    on = _null_safe_on(tagged, spans, keys, "_span_") & (tagged["_part"] == spans["_span_part"])
-    joined = tagged.join(spans, on, "inner")
-    rank = (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int")
-    return joined.select(*df.columns, rank.alias(rank_name))
+    same = F.col("_part") == F.col("_in_part")
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"_key_{i}"))
+    within = F.row_number().over(Window.partitionBy(*keys, "_part").orderBy("_place"))
+    rank = (F.col("_within") + F.coalesce("_before", F.lit(0))).cast("int")
+    numbered = placed.withColumn("_within", within).join(F.broadcast(offsets), same, "left")
+    return numbered.select(*df.columns, rank.alias(rank_name))

@@ -99,8 +99,8 @@ def reconcile_revenue(clean: DataFrame, latest: DataFrame, sentinel: int = 0) ->
     Uses the summary without a threshold. Sums are exact decimals, so the check does not depend
     on the order in which partitions are added up.
     """
-    summary = stages.orders_per_customer(clean, keep_unmatched=True, sentinel=sentinel)
-    known = latest.where(F.col("customer_id").isNotNull()).select("customer_id", F.lit(True).alias("known"))
+    summary = stages.named_orders_per_customer(clean, latest, sentinel=sentinel)
+    known = latest.where(F.col("customer_id").isNotNull()).select("customer_id", F.lit(True).alias("known")).distinct()
     cents = F.col("revenue").cast("decimal(38,6)")
     totals = summary.join(known, "customer_id", "left").agg(
         F.sum(F.when(F.col("customer_id") != F.lit(sentinel), cents)).alias("attributed"),
@@ -209,7 +209,7 @@ def clean_orders_strict(deduped: DataFrame) -> DataFrame:
 def quarantine_orders(deduped: DataFrame) -> DataFrame:
     """The newest copies that cleaning drops, unchanged, each with the reason it is dropped."""
     reason = (
-        F.when(F.col("quantity").isNull(), F.lit("quantity_missing"))
+        F.when(F.col("quantity").try_cast("int").isNull(), F.lit("quantity_missing"))
         .when(F.col("price").isNull(), F.lit("price_missing"))
         .when(parse_money("price").isNull(), F.lit("price_unreadable"))
     )

@@ -25,7 +25,7 @@ from tidyfeed.operators.dedup import latest_by_key
 from tidyfeed.plans import refresh, stages
 from tidyfeed.session import work_dir
 from tidyfeed.sources import tables
-from tidyfeed.sources.keyed_store import KeyedStore, Ledger
+from tidyfeed.sources.keyed_store import KeyedStore, Ledger, PublishLog
 
 CURRENT_ORDERS = schemas.RAW_ORDERS
 CURRENT_CUSTOMERS = schemas.RAW_CUSTOMERS
@@ -85,9 +85,11 @@ class LandingRefresh:
         self.manifest = manifest
         root = state_root.rstrip("/")
         self.root = root
-        self.orders = KeyedStore(spark, f"{root}/current_orders", "order_id", CURRENT_ORDERS, buckets)
-        self.customers = KeyedStore(spark, f"{root}/current_customers", "customer_id", CURRENT_CUSTOMERS, buckets)
-        self.summary = KeyedStore(spark, f"{root}/summary_state", "customer_id", SUMMARY_STATE, buckets)
+        # One record per landing makes its changes to all three tables visible together.
+        self.log = PublishLog(spark, f"{root}/applied_landings")
+        self.orders = KeyedStore(spark, f"{root}/current_orders", "order_id", CURRENT_ORDERS, buckets, self.log)
+        self.customers = KeyedStore(spark, f"{root}/current_customers", "customer_id", CURRENT_CUSTOMERS, buckets, self.log)
+        self.summary = KeyedStore(spark, f"{root}/summary_state", "customer_id", SUMMARY_STATE, buckets, self.log)
         self.ledger = Ledger(spark, f"{root}/applied_landings")
 
     # -- single steps -------------------------------------------------------------------
@@ -173,12 +175,11 @@ class LandingRefresh:
 
     def apply_landing(self, seq: int, batch_id: int, feed: str, record: bool = True) -> None:
         """Apply one landing as application number ``seq``; record it unless ``record`` is False."""
-        if feed == "orders":
-            self.apply_orders(seq, batch_id, self.raw_orders.where(F.col("batch_id") == F.lit(batch_id)))
-        elif feed == "customers":
-            self.upsert_customers(self.raw_customers.where(F.col("batch_id") == F.lit(batch_id)))
-        if record:
-            self.ledger.record([batch_id])
+        with self.log.together([batch_id] if record else []):
+            if feed == "orders":
+                self.apply_orders(seq, batch_id, self.raw_orders.where(F.col("batch_id") == F.lit(batch_id)))
+            elif feed == "customers":
+                self.upsert_customers(self.raw_customers.where(F.col("batch_id") == F.lit(batch_id)))
 
     def run(self, feeds: tuple[str, ...] = ("orders", "customers"), max_landings: int | None = None) -> int:
         """Apply pending landings of ``feeds`` in order; at most ``max_landings``. Returns how many."""
@@ -260,7 +261,7 @@ def incremental_orders_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     job = _refresh(spark, root, "orders_upsert", keep_summary=False)
     for _ in range(2):
         job.run(feeds=("orders",))
-    return job.orders.read().drop("_bucket")
+    return job.orders.read()
 
 
 def incremental_customers_upsert_job(spark: SparkSession, root: str) -> DataFrame:

@@ -84,7 +84,7 @@ def clean_orders(
         "order_id",
         "customer_id",
         "sku",
-        F.col("quantity").cast("int").alias("quantity"),
+        F.col("quantity").try_cast("int").alias("quantity"),
         parse_money("price", money_strip).alias("price"),
         normalize_status("status", blank_status_as_null).alias("status"),
         parse_order_date("order_date").alias("order_date"),
@@ -110,7 +110,7 @@ def latest_customers(raw_customers: DataFrame) -> DataFrame:
 
 
 def orders_per_customer(clean: DataFrame, keep_unmatched: bool = True, sentinel: int = 0) -> DataFrame:
-    """Order count and unrounded revenue per customer id, NULL ids under ``sentinel``.
+    """Order count and exact decimal revenue per customer id, NULL ids under ``sentinel``.
 
     Aggregating before any join collapses a customer with very many orders map-side, so the
     join that follows sees one row per customer.
@@ -120,10 +120,19 @@ def orders_per_customer(clean: DataFrame, keep_unmatched: bool = True, sentinel:
     if not keep_unmatched:
         orders = orders.where(F.col("customer_id").isNotNull())
     return orders.groupBy("customer_id").agg(
-        F.count("order_id").alias("order_count"), F.sum("line_total").alias("revenue")
+        F.count("order_id").alias("order_count"),
+        F.sum(F.col("line_total").cast("decimal(28,6)")).alias("revenue"),
     )
 
 
+def named_orders_per_customer(
+    clean: DataFrame, latest: DataFrame, keep_unmatched: bool = True, sentinel: int = 0
+) -> DataFrame:
+    """:func:`orders_per_customer` with the name from the newest customer record."""
+    names = latest.select("customer_id", "name")
+    return orders_per_customer(clean, keep_unmatched, sentinel).join(names, "customer_id", "left" if keep_unmatched else "inner")
+
+
 def customer_order_summary(
     clean: DataFrame,
     latest: DataFrame,
@@ -137,12 +146,10 @@ def customer_order_summary(
     and ids missing from the customer feed keep their own row with a NULL name; otherwise only
     orders of known customers take part. ``min_orders`` is bound as a SQL parameter at run time.
     """
-    per_customer = orders_per_customer(clean, keep_unmatched, sentinel)
-    names = latest.select("customer_id", "name")
-    joined = per_customer.join(names, "customer_id", "left" if keep_unmatched else "inner")
+    joined = named_orders_per_customer(clean, latest, keep_unmatched, sentinel)
     return run_sql(
         clean.sparkSession,
-        "SELECT customer_id, name, order_count, round(revenue, 2) AS total_revenue "
+        "SELECT customer_id, name, order_count, CAST(round(revenue, 2) AS DOUBLE) AS total_revenue "
         "FROM {joined} WHERE order_count >= :min_orders",
         args={"min_orders": int(min_orders)},
         joined=joined,
@@ -197,9 +204,9 @@ def customer_order_summary_matched_only_job(spark: SparkSession, root: str) -> D
 
 
 def tag_revenue_job(spark: SparkSession, root: str) -> DataFrame:
-    latest = latest_customers_job(spark, root)
-    summary = customer_order_summary(clean_orders_job(spark, root), latest)
-    return tag_revenue(summary, latest)
+    revenue = orders_per_customer(clean_orders_job(spark, root)).where("order_count > 0")
+    totals = revenue.select("customer_id", F.round("revenue", 2).cast("double").alias("total_revenue"))
+    return tag_revenue(totals, latest_customers_job(spark, root))
 
 
 # --- the same results in DuckDB SQL ---------------------------------------------------------
@@ -228,7 +235,7 @@ CLEAN_ORDERS_CTE = f"""
 clean_orders AS (
   SELECT order_id, customer_id, sku, quantity, price, status, order_date, quantity * price AS line_total
   FROM (
-    SELECT order_id, customer_id, sku, quantity::INTEGER AS quantity,
+    SELECT order_id, customer_id, sku, try_cast(quantity AS INTEGER) AS quantity,
       {PRICE_SQL.format(c="price")} AS price,
       coalesce(lower(trim(status)), 'unknown') AS status,
       {ORDER_DATE_SQL.format(c="order_date")} AS order_date

@@ -44,15 +44,20 @@ def write_orders_csv(df: DataFrame, uri: str, mode: str = "overwrite") -> None:
 def read_orders_csv(spark: SparkSession, uris: str | list[str], schema: StructType = schemas.ORDERS_FEED) -> DataFrame:
     """Read headed CSV order files with the declared schema.
 
-    The header of every file is checked against the schema's column names, and a line with the
-    wrong number of fields or a value that does not fit its type fails the read.
+    Columns are bound by the header's names, in whatever order the files have them; all files of
+    one read must share that order. A header with other names, a line with the wrong number of
+    fields or a value that does not fit its type fails the read, whichever columns are used.
     """
+    header = spark.read.options(**CSV_OPTIONS).csv(uris).columns
+    as_landed = StructType([schema[c] for c in header]) if sorted(header) == sorted(schema.names) else schema
     return (
         spark.read.options(**CSV_OPTIONS)
         .option("enforceSchema", "false")
+        .option("columnPruning", "false")
         .option("mode", "FAILFAST")
-        .schema(schema)
+        .schema(as_landed)
         .csv(uris)
+        .select(*schema.names)
     )
 
 
@@ -88,8 +93,9 @@ def write_customers_json_lines(df: DataFrame, uri: str, mode: str = "overwrite")
 def read_customers_json_lines(
     spark: SparkSession, uris: str | list[str], schema: StructType = schemas.CUSTOMERS_FEED
 ) -> DataFrame:
-    """Read JSON Lines customer files, one record per line; a malformed line fails the read."""
-    return spark.read.options(**JSON_OPTIONS).option("multiLine", "false").option("mode", "FAILFAST").schema(schema).json(uris)
+    """Read JSON Lines customer files; a line that is not one valid JSON object fails the read."""
+    lines = spark.read.text(uris).where(F.trim("value") != "")
+    return _parsed(lines, r"^\s*\{", "malformed line, not one JSON object: ", schema).select("record.*")
 
 
 def read_customers_json_array(
@@ -97,28 +103,20 @@ def read_customers_json_array(
 ) -> DataFrame:
     """Read files that each hold one JSON array of records, spread over many lines.
 
-    The layout is explicit: each file is parsed whole (one task per file), and a file that is
-    not one valid JSON array fails the read instead of yielding its first record only.
+    Each file is parsed whole, by one task. A file that is not one valid JSON array fails the read.
     """
-    text = spark.read.text(uris, wholetext=True).select(F.col("value"), F.col("_metadata.file_path").alias("file"))
-    checked = text.select(
-        "file",
-        F.when(
-            F.col("value").rlike(r"^\s*\[") & F.col("value").rlike(r"\]\s*$")
-            & F.try_parse_json(F.col("value")).isNotNull(),
-            F.col("value"),
-        ).alias("value"),
-    )
-    parsed = checked.select(
-        "file",
-        F.from_json(F.col("value"), ArrayType(schema), {**JSON_OPTIONS, "mode": "FAILFAST"}).alias("records"),
-    )
-    guarded = parsed.select(
-        F.when(F.col("records").isNotNull(), F.col("records")).otherwise(
-            F.raise_error(F.concat(F.lit("not one JSON array: "), F.col("file")))
-        ).alias("records")
+    texts = spark.read.text(uris, wholetext=True)
+    return _parsed(texts, r"^\s*\[", "not one JSON array: ", ArrayType(schema)).select(F.explode("record").alias("r")).select("r.*")
+
+
+def _parsed(texts: DataFrame, start: str, complaint: str, schema: StructType | ArrayType) -> DataFrame:
+    """Each text's single JSON value as ``record``; a text with none, several or another kind is an error."""
+    text = F.col("value")
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    checked = F.when(alone & text.rlike(start), text).otherwise(
+        F.raise_error(F.concat(F.lit(complaint), F.col("_metadata.file_path")))
     )
-    return guarded.select(F.explode("records").alias("r")).select("r.*")
+    return texts.select(F.from_json(checked, schema, {**JSON_OPTIONS, "mode": "FAILFAST"}).alias("record"))
 
 
 def infer_schema(spark: SparkSession, uris: str | list[str], file_format: str, sampling_ratio: float = 1.0) -> StructType:

@@ -1,45 +1,98 @@
-"""A Parquet table holding one current row per key, updated in place by bucket.
+"""A Parquet table holding one current row per key, updated by bucket.
 
-Rows are spread over ``buckets`` hash buckets of the key (one folder each). An update reads
-only the buckets its keys fall in, computes their new contents and replaces just those folders
-with Spark's dynamic partition overwrite, so the cost of applying a change grows with the
-buckets it touches rather than with the whole table. Updates are written as whole buckets
-computed from the old contents, so applying the same change twice gives the same table.
+Rows are spread over ``buckets`` hash buckets of the key. An update reads only the buckets its
+keys fall in and writes their new contents to a new folder; nothing stored is ever changed. The
+new folder counts from the moment a record in the table's log names it, so a job stopped at any
+point leaves the table as it was. Tables that share a log can publish their changes together.
+Superseded folders stay until someone deletes them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 BUCKET = "_bucket"
 
 
+class PublishLog:
+    """Which folder holds each bucket of each table, and which landings are in them.
+
+    Every record is one file written in one piece, so it is there as a whole or not at all.
+    """
+
+    SCHEMA = "version bigint, batch_id bigint, store string, bucket int, folder string"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+        self.held: list[tuple] | None = None
+
+    def table(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(self.SCHEMA).parquet(self.path)
+        except Exception as error:
+            if "PATH_NOT_FOUND" in str(error):
+                return self.spark.createDataFrame([], self.SCHEMA)
+            raise
+
+    def folders(self, store: str) -> dict[int, str]:
+        """The newest published folder of each bucket (at most one row per bucket)."""
+        newest = self.table().where(F.col("store") == store).groupBy("bucket").agg(F.max_by("folder", "version"))
+        return dict(map(tuple, newest.collect()))
+
+    def publish(self, store: str, folder: str, buckets: list[int]) -> None:
+        rows = [(None, store, bucket, folder) for bucket in buckets]
+        if self.held is None:
+            self._write(rows)
+        else:
+            self.held += rows
+
+    @contextmanager
+    def together(self, batch_ids: list[int]) -> Iterator[None]:
+        """Publish everything the block updates in one record, with the landings it applied."""
+        self.held = []
+        try:
+            yield
+            rows = self.held + [(batch_id, None, None, None) for batch_id in batch_ids]
+        finally:
+            self.held = None
+        self._write(rows)
+
+    def _write(self, rows: list[tuple]) -> None:
+        if rows:
+            version = (self.table().agg(F.max("version")).first()[0] or 0) + 1
+            frame = self.spark.createDataFrame([(version, *row) for row in rows], self.SCHEMA)
+            frame.coalesce(1).write.mode("append").parquet(self.path)
+
+
 class KeyedStore:
-    def __init__(self, spark: SparkSession, path: str, key: str, schema: StructType, buckets: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, key: str, schema: StructType, buckets: int = 16, log: PublishLog | None = None
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.name = self.path.rpartition("/")[2]
         self.key = key
         self.schema = schema
         self.buckets = buckets
+        self.log = log or PublishLog(spark, f"{self.path}/published")
 
     def bucket_of(self, key: F.Column) -> F.Column:
         return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
 
-    def _stored(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.path)
-        except Exception as error:
-            if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-                return self.spark.createDataFrame([], StructType(self.schema.fields)).withColumn(BUCKET, F.lit(0))
-            raise
+    def _rows(self, folders: dict[int, str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{folder}/{BUCKET}={b}" for b, folder in folders.items()])
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._stored().select(*self.schema.fieldNames())
+        return self._rows(self.log.folders(self.name))
 
     def buckets_for(self, keys: DataFrame) -> list[int]:
         """The bucket numbers holding ``keys`` (at most ``buckets`` small integers)."""
@@ -49,36 +102,26 @@ class KeyedStore:
 
     def read_buckets(self, buckets: list[int]) -> DataFrame:
         """Current rows of the given buckets only (the other folders are not read)."""
-        return self._stored().where(F.col(BUCKET).isin(buckets)).select(*self.schema.fieldNames())
+        return self._rows({b: folder for b, folder in self.log.folders(self.name).items() if b in buckets})
 
     def read_for(self, keys: DataFrame) -> DataFrame:
-        """Current rows of the buckets that hold ``keys``.
-
-        The bucket numbers (at most ``buckets`` small integers) are collected first and become a
-        partition filter, so only those bucket folders are listed and scanned whatever ``keys``
-        is built from.
-        """
+        """Current rows of the buckets that hold ``keys``."""
         return self.read_buckets(self.buckets_for(keys))
 
     def update(self, keys: DataFrame, compute: Callable[[DataFrame], DataFrame], buckets: list[int] | None = None) -> None:
         """Replace the buckets holding ``keys`` with ``compute(current rows of those buckets)``.
 
         ``compute`` must return the complete new contents of those buckets (every column of the
-        schema). Only buckets that receive rows are replaced (dynamic partition overwrite), so
-        callers that remove keys keep a marker row for them instead of dropping them. With an
-        explicit ``buckets`` list those buckets are read; otherwise they are found by
-        :meth:`read_for`.
+        schema). Only buckets that receive rows are replaced, so callers that remove keys keep a
+        marker row for them instead of dropping them. A large bucket is written as several files by
+        several tasks.
         """
         current = self.read_for(keys) if buckets is None else self.read_buckets(buckets)
         new = compute(current).select(*self.schema.fieldNames())
-        (
-            new.withColumn(BUCKET, self.bucket_of(F.col(self.key)))
-            .repartition(BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
+        folder = f"{self.path}/{uuid.uuid4().hex}"
+        new.withColumn(BUCKET, self.bucket_of(F.col(self.key))).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(folder)
+        written = self.spark.read.schema(StructType([*self.schema.fields]).add(BUCKET, IntegerType())).parquet(folder)
+        self.log.publish(self.name, folder, [r[0] for r in written.select(BUCKET).distinct().collect()])
 
 
 class Ledger:
@@ -91,7 +134,7 @@ class Ledger:
     def table(self) -> DataFrame:
         """The recorded batch_ids as a DataFrame (empty before the first record)."""
         try:
-            return self.spark.read.parquet(self.path).select("batch_id")
+            return self.spark.read.parquet(self.path).select("batch_id").where("batch_id IS NOT NULL")
         except Exception as error:
             if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
                 return self.spark.createDataFrame([], "batch_id bigint")
