@@ -147,7 +147,7 @@ def test_json_lines_hold_one_object_each(spark, line):
         files.read_customers_json_lines(spark, folder).collect()
 
 
-@pytest.mark.parametrize("text", ['[{"customer_id": 1}]\n[{"customer_id": 2}]', '{"customer_id": 1}', "[", ""])
+@pytest.mark.parametrize("text", ['[{"customer_id": 1}]\n[{"customer_id": 2}]', '{"customer_id": 1}', "[", " "])
 def test_json_array_files_hold_one_array_each(spark, text):
     folder = local(work_dir(spark, "array-one"))
     with open(f"{folder}/part.json", "w") as out:

@@ -103,7 +103,8 @@ def read_customers_json_array(
 ) -> DataFrame:
     """Read files that each hold one JSON array of records, spread over many lines.
 
-    Each file is parsed whole, by one task. A file that is not one valid JSON array fails the read.
+    Each file is parsed whole, by one task. A file that is not one valid JSON array fails the read; a
+    file of zero bytes is skipped, as Spark never hands it out.
     """
     texts = spark.read.text(uris, wholetext=True)
     return _parsed(texts, r"^\s*\[", "not one JSON array: ", ArrayType(schema)).select(F.explode("record").alias("r")).select("r.*")
