@@ -8,6 +8,7 @@ setting gets a fresh folder of its own, so tests and laptops work out of the box
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -45,6 +46,18 @@ def build_session(
     return builder.getOrCreate()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package wherever they run, as ``--py-files`` would.
+
+    The package is zipped once per application; Spark hands the archive to every executor.
+    """
+    sc = spark.sparkContext
+    name = f"tidyfeed-{sc.applicationId}"
+    if not any(name in path for path in sc.listFiles):
+        source = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        sc.addPyFile(shutil.make_archive(os.path.join(tempfile.mkdtemp(), name), "zip", source, "tidyfeed"))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
