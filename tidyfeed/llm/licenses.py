@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidyfeed.session import ship_package
+
 # Licence label, keyword that every mention holds, name as a pattern over words, SPDX identifier as words.
 LICENSES = (
     ("apache-1.1", "apache", "apache (?:software )?license (?:version )?1 1", "apache 1 1"),
@@ -140,6 +142,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     not read.
     """
 
+    ship_package(docs.sparkSession)
+
     @F.pandas_udf(f"n_words bigint, detections {DETECTIONS}")
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:

@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidyfeed.session import ship_package
+
 LINES = 24
 HALF_WIDTH = 1.35  # of a window, in radii: a vector at the radius falls into it with probability 0.82
 COLLISIONS = 0.6  # share of the lines on which a vector must fall into the window
@@ -39,6 +41,7 @@ def nearest_vectors(
 
     Memory of a task is bounded by the two block sizes, whatever the tables' sizes.
     """
+    ship_package(vectors.sparkSession)
     rows, asked = _usable(vectors, id_col, vector_col), _usable(queries, id_col, vector_col)
     row_blocks = max(1, -(-rows.count() // block_rows))
     query_blocks = max(1, -(-asked.count() // block_queries))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyfeed.llm.vocabulary import id_encoder, read_vocabulary
+from tidyfeed.session import ship_package
 
 SENTENCE_PENALTY = 4
 INSIDE_PENALTY = 24
@@ -44,6 +45,7 @@ def pack_documents(
     rows. Other columns are not read. Each partition ends with one window that may be short.
     """
     spark = docs.sparkSession
+    ship_package(spark)
     vocabulary = spark.sparkContext.broadcast(read_vocabulary(vocabulary_path))
     id_type = docs.schema[id_col].dataType.simpleString()
 

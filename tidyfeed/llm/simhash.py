@@ -21,6 +21,7 @@ from xxhash import xxh64_intdigest
 
 from tidyfeed.llm.components import connected_components
 from tidyfeed.llm.reuse import computed_once
+from tidyfeed.session import ship_package
 
 BITS = 64
 SEED = 42
@@ -47,6 +48,7 @@ def group_near_duplicates(
     more blocks give smaller groups and more copies of each fingerprint. Raise it by one or two
     for tables of billions of documents.
     """
+    ship_package(docs.sparkSession)
     marked = computed_once(fingerprints(docs, id_col, text_col, shingle))
     distinct = computed_once(marked.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
     roots = connected_components(near_links(distinct, max_bits, blocks or max_bits + 2))

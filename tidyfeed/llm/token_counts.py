@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidyfeed.llm.vocabulary import SPLIT_PATTERN, byte_letters, read_vocabulary, special_tokens
+from tidyfeed.session import ship_package
 
 WORDS_REMEMBERED = 1_000_000
 
@@ -29,6 +30,7 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id",
     NULL or empty text has no bytes and no tokens. Repeated rows and NULL ids stay as they are;
     other columns are not read.
     """
+    ship_package(docs.sparkSession)
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
 
     @F.pandas_udf("bigint")
