@@ -68,6 +68,7 @@ def clean_orders(
     strict: bool = False,
     blank_status_as_null: bool = False,
     money_strip: str = MONEY_STRIP,
+    keep_columns: list[str] | None = None,
 ) -> DataFrame:
     """Typed, normalised, usable orders with their line totals.
 
@@ -75,6 +76,7 @@ def clean_orders(
     Unparseable dates become NULL and the order stays. With ``strict`` the job fails on a
     present price that cannot be read (see :func:`tidyfeed.plans.checks.assert_prices_readable`).
     ``money_strip`` is the pattern of characters removed from price text before it is read.
+    ``keep_columns`` are further columns to carry along unchanged.
     """
     if strict:
         from tidyfeed.plans.checks import assert_prices_readable
@@ -88,6 +90,7 @@ def clean_orders(
         parse_money("price", money_strip).alias("price"),
         normalize_status("status", blank_status_as_null).alias("status"),
         parse_order_date("order_date").alias("order_date"),
+        *(keep_columns or []),
     )
     usable = typed.where(F.col("quantity").isNotNull() & F.col("price").isNotNull())
     return usable.withColumn("line_total", F.col("quantity") * F.col("price"))
