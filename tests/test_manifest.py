@@ -1,9 +1,14 @@
 """Manifest jobs on hand-built landings with ties, redeliveries and unknown landings."""
 
 import datetime as dt
+import pathlib
+
+import pytest
+from pyspark.errors import AnalysisException
 
 from tidyfeed import schemas
-from tidyfeed.plans import landings
+from tidyfeed.plans import landings, refresh
+from tidyfeed.session import work_dir
 from tidyfeed.sources import manifest as M
 
 T = dt.datetime
@@ -70,3 +75,25 @@ def test_customer_version_history(spark):
     assert history[(1, 1)].valid_from == T(2024, 1, 3) and history[(1, 1)].valid_to == T(2024, 2, 1)
     assert not history[(1, 1)].is_current and history[(1, 2)].is_current and history[(1, 2)].valid_to is None
     assert history[(2, 3)].valid_from is None and history[(2, 3)].is_current
+
+
+def test_every_named_object_is_loaded_once(spark):
+    # Made-up objects: a was delivered twice, b is empty, and stray is not in the manifest.
+    folder = work_dir(spark, "objects")
+    header, line = ",".join(schemas.ORDERS_FEED.names), "7,1,S,1,$1.00,,2024-01-01,2024-01-01 00:00:00"
+    objects = {"a b+c": [header, line, line], "b": [header], "stray": [header, line], "c": ['{"customer_id": 1, "tags": ["x"]}']}
+    for key, lines in objects.items():
+        (pathlib.Path(folder.removeprefix("file:")) / key).write_text("\n".join(lines) + "\n")
+    named = [(1, "orders", "a b+c"), (2, "orders", "a b+c"), (3, "orders", "b"), (4, "customers", "c")]
+    landed = spark.createDataFrame([(b, feed, key, T(2024, 1, b), "", None) for b, feed, key in named], schemas.FEED_BATCHES)
+    for _ in range(2):
+        counts = refresh.load_manifest_objects(landed, folder, f"{folder}/warehouse").collect()
+        assert sorted(map(tuple, counts)) == [("customers", "c", 1), ("orders", "a b+c", 2), ("orders", "b", 0)]
+        assert spark.read.parquet(f"{folder}/warehouse/raw_orders").count() == 2
+        assert spark.read.parquet(f"{folder}/warehouse/raw_customers").first().tags == ["x"]
+    missing = landed.union(spark.createDataFrame([(5, "customers", "gone", T(2024, 1, 5), "", None)], schemas.FEED_BATCHES))
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        refresh.load_manifest_objects(missing, folder, f"{folder}/warehouse")
+    assert spark.read.parquet(f"{folder}/warehouse/raw_orders").count() == 2
+    customers_only = refresh.load_manifest_objects(landed.where("feed = 'customers'"), folder, f"{folder}/warehouse")
+    assert [tuple(r) for r in customers_only.collect()] == [("customers", "c", 1)]

@@ -151,3 +151,32 @@ def test_half_written_delta_is_computed_again(spark):
     job.run()
     expected = stages.customer_order_summary(stages.clean_orders(stages.dedupe_orders(orders)), stages.latest_customers(customers))
     assert sorted(map(tuple, job.current_summary().collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
+def rows_of(df):
+    return sorted(map(repr, df.collect()))
+
+
+@pytest.mark.parametrize("per_commit", [2, 3, 10])
+def test_landings_applied_in_groups_give_the_same_tables(spark, per_commit):
+    feeds = sample_orders(spark), sample_customers(spark), sample_manifest(spark)
+    grouped = incremental.LandingRefresh(spark, *feeds, work_dir(spark, "grouped"))
+    assert grouped.run(per_commit=per_commit) == 4 and grouped.run(per_commit=per_commit) == 0
+    single = incremental.LandingRefresh(spark, *feeds, work_dir(spark, "single"))
+    single.run()
+    for read in (lambda job: job.orders.read(), lambda job: job.customers.read(), lambda job: job.current_summary()):
+        assert rows_of(read(grouped)) == rows_of(read(single))
+
+
+@pytest.mark.parametrize("withdrawn", [1, 2])
+def test_withdrawn_landing_leaves_no_trace(spark, withdrawn):
+    orders, customers, landed = sample_orders(spark), sample_customers(spark), sample_manifest(spark)
+    job = incremental.LandingRefresh(spark, orders, customers, landed, work_dir(spark, "withdraw"))
+    job.run()
+    without = incremental.LandingRefresh(spark, orders, customers, landed.where(F.col("batch_id") != withdrawn), work_dir(spark, "without"))
+    without.run()
+    for _ in range(2):
+        job.withdraw(withdrawn)
+        assert job.run() == 0
+        assert rows_of(job.orders.read()) == rows_of(without.orders.read())
+        assert rows_of(job.current_summary()) == rows_of(without.current_summary())

@@ -16,6 +16,8 @@ data step is a Spark job over the landing's rows and the buckets they touch.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StructField, StructType
@@ -122,7 +124,7 @@ class LandingRefresh:
             (F.col("line_total").cast("decimal(38,6)") * F.lit(sign)).cast("decimal(38,6)").alias("revenue"),
         )
 
-    def orders_delta(self, seq: int, batch_id: int, rows: DataFrame) -> DataFrame:
+    def orders_delta(self, seq: int, batch_id: int | str, rows: DataFrame) -> DataFrame:
         """The landing's net change per customer key, stored before the orders change.
 
         Found again (not recomputed) when the landing is applied again after a stop.
@@ -134,15 +136,17 @@ class LandingRefresh:
         incoming = rows.select(F.col("order_id").alias("incoming_id")).distinct()
         current = self.orders.read_for(rows.select("order_id"))
         replaced = current.join(incoming, current["order_id"].eqNullSafe(incoming["incoming_id"]), "left_semi")
-        newest = newest_orders(replaced.unionByName(rows))
+        self.net_change(replaced, newest_orders(replaced.unionByName(rows))).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def net_change(self, replaced: DataFrame, newest: DataFrame) -> DataFrame:
+        """What each customer's summary row gains when ``newest`` copies take the place of ``replaced`` ones."""
         changes = self.contributions(newest).unionByName(self.contributions(replaced, -1))
-        delta = changes.groupBy("customer_id").agg(
+        return changes.groupBy("customer_id").agg(
             F.sum("clean_rows").alias("clean_rows"),
             F.sum("order_count").alias("order_count"),
             F.sum("revenue").cast("decimal(38,6)").alias("revenue"),
         )
-        delta.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
 
     def apply_summary_delta(self, seq: int, delta: DataFrame) -> None:
         """Add a landing's delta to the summary rows it has not been added to yet."""
@@ -166,32 +170,61 @@ class LandingRefresh:
 
         self.summary.update(delta.select("customer_id"), compute)
 
-    def apply_orders(self, seq: int, batch_id: int, rows: DataFrame) -> None:
-        """Apply one orders landing: store its summary delta, update orders, then the summary."""
+    def apply_orders(self, seq: int, batch_id: int | str, rows: DataFrame) -> None:
+        """Apply landed orders: store their summary delta, update orders, then the summary."""
         delta = self.orders_delta(seq, batch_id, rows) if self.keep_summary else None
         self.upsert_orders(rows)
         if delta is not None:
             self.apply_summary_delta(seq, delta)
 
-    def apply_landing(self, seq: int, batch_id: int, feed: str, record: bool = True) -> None:
-        """Apply one landing as application number ``seq``; record it unless ``record`` is False."""
-        with self.log.together([batch_id] if record else []):
-            if feed == "orders":
-                self.apply_orders(seq, batch_id, self.raw_orders.where(F.col("batch_id") == F.lit(batch_id)))
-            elif feed == "customers":
-                self.upsert_customers(self.raw_customers.where(F.col("batch_id") == F.lit(batch_id)))
-
-    def run(self, feeds: tuple[str, ...] = ("orders", "customers"), max_landings: int | None = None) -> int:
-        """Apply pending landings of ``feeds`` in order; at most ``max_landings``. Returns how many."""
+    def apply_landings(self, seq: int, landings: list[tuple[int, str]]) -> None:
+        """Apply landings (batch_id, feed) as application number ``seq`` and record them, all in one commit."""
+        orders = [batch_id for batch_id, feed in landings if feed == "orders"]
+        customers = [batch_id for batch_id, feed in landings if feed == "customers"]
+        with self.log.together([batch_id for batch_id, _ in landings]):
+            if orders:
+                name = orders[0] if len(orders) == 1 else hashlib.sha256(repr(orders).encode()).hexdigest()
+                self.apply_orders(seq, name, self.raw_orders.where(F.col("batch_id").isin(orders)))
+            if customers:
+                self.upsert_customers(self.raw_customers.where(F.col("batch_id").isin(customers)))
+
+    def run(
+        self, feeds: tuple[str, ...] = ("orders", "customers"), max_landings: int | None = None, per_commit: int = 1
+    ) -> int:
+        """Apply pending landings of ``feeds`` in order; at most ``max_landings``. Returns how many.
+
+        ``per_commit`` landings become visible together. The tables end the same whatever it is,
+        but each touched bucket is rewritten once per commit, so larger groups do less work.
+        """
         waiting = self.ledger.pending(landings_of(self.manifest, feeds)).orderBy("landed_at", "batch_id")
         if max_landings is not None:
             waiting = waiting.limit(max_landings)
         pending = [(r.batch_id, r.feed) for r in waiting.collect()]
         start = self.ledger.table().count() + 1 if pending else 0
-        for i, (batch_id, feed) in enumerate(pending, start=start):
-            self.apply_landing(i, batch_id, feed)
+        for i in range(0, len(pending), per_commit):
+            self.apply_landings(start + i, pending[i : i + per_commit])
         return len(pending)
 
+    def withdraw(self, batch_id: int) -> None:
+        """Take an orders landing back out: each of its orders falls back to its newest remaining copy.
+
+        Orders that only this landing delivered disappear. The landing stays recorded, so later runs
+        skip it; withdrawing it again, or before it was applied, only makes sure of that.
+        """
+        left = self.log.withdrawn().union(self.spark.createDataFrame([(batch_id,)], "batch_id bigint"))
+        remaining = self.ledger.table().join(left, "batch_id", "left_anti").distinct()
+        touched = self.raw_orders.where(F.col("batch_id") == batch_id).select(F.col("order_id").alias("touched_id")).distinct()
+        is_touched = F.col("order_id").eqNullSafe(F.col("touched_id"))
+        copies = self.raw_orders.join(remaining, "batch_id", "left_semi").join(touched, is_touched, "left_semi")
+        fallback = newest_orders(copies.select(*CURRENT_ORDERS.names))
+        keys = touched.select(F.col("touched_id").alias("order_id"))
+        with self.log.together([]):
+            if self.keep_summary:
+                replaced = self.orders.read_for(keys).join(touched, is_touched, "left_semi")
+                self.apply_summary_delta(self.ledger.table().count() + 1, self.net_change(replaced, fallback))
+            self.orders.update(keys, lambda current: current.join(touched, is_touched, "left_anti").unionByName(fallback))
+            self.log.withdraw(batch_id)
+
     # -- results -------------------------------------------------------------------------
 
     def current_summary(self, min_orders: int = 1) -> DataFrame:
@@ -264,6 +297,26 @@ def incremental_orders_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     return job.orders.read()
 
 
+def grouped_landing_upsert_job(spark: SparkSession, root: str, landings_per_commit: int = 8) -> DataFrame:
+    """Current orders after every orders landing, several landings per commit."""
+    job = _refresh(spark, root, "grouped_upsert", keep_summary=False)
+    job.run(feeds=("orders",), per_commit=landings_per_commit)
+    return job.orders.read()
+
+
+def withdraw_landing_job(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
+    """Current orders after one landing was withdrawn (by default the one with most rows) and the
+    refresh ran again."""
+    job = _refresh(spark, root, "withdraw_landing", keep_summary=False)
+    job.run(feeds=("orders",), per_commit=8)
+    if batch_id is None:
+        largest = job.raw_orders.groupBy("batch_id").count().orderBy(F.desc("count"), "batch_id").first()
+        batch_id = largest.batch_id
+    job.withdraw(batch_id)
+    job.run(feeds=("orders",))
+    return job.orders.read()
+
+
 def incremental_customers_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     job = _refresh(spark, root, "customers_upsert", keep_summary=False)
     job.run(feeds=("customers",))
@@ -298,3 +351,8 @@ INCREMENTAL_CUSTOMERS_UPSERT_SQL = """SELECT customer_id, name, email, signup_da
     address.state DESC NULLS LAST, address.zip DESC NULLS LAST,
     (address IS NOT NULL) DESC NULLS LAST, to_json(tags) DESC NULLS LAST) AS rn
   FROM raw_customers) WHERE rn = 1"""
+
+WITHDRAW_LANDING_SQL = INCREMENTAL_ORDERS_UPSERT_SQL.replace(
+    "FROM raw_orders)",
+    "FROM raw_orders WHERE batch_id <> (SELECT batch_id FROM raw_orders GROUP BY batch_id ORDER BY count(*) DESC, batch_id LIMIT 1))",
+)

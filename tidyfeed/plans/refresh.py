@@ -16,6 +16,7 @@ from tidyfeed import schemas
 from tidyfeed.plans import checks, stages
 from tidyfeed.session import work_dir
 from tidyfeed.sources import files, tables
+from tidyfeed.sources.manifest import resolve_feed_objects
 
 STAGE_TABLES = ("orders_deduped", "clean_orders", "customer_order_summary", "tag_revenue")
 
@@ -72,6 +73,45 @@ def load_raw_feeds(
     return counts
 
 
+def load_manifest_objects(manifest: DataFrame, base_uri: str, output_root: str) -> DataFrame:
+    """Load every object the manifest names into raw_orders and raw_customers, each object once.
+
+    An object is one file at ``base_uri``/``object_key``: headed CSV for orders, JSON Lines for customers. Both
+    tables are replaced; besides the feed's columns they hold each row's ``object_key``. A missing
+    object is an error, raised before anything is written; files the manifest does not name are not
+    read. Returns ``feed``, ``object_key`` and ``row_count``, 0 for an empty object.
+    """
+    spark, root = manifest.sparkSession, output_root.rstrip("/")
+    objects = resolve_feed_objects(manifest, base_uri).select("feed", "object_key", "uri")
+    readers = {
+        "orders": ("raw_orders", files.read_orders_csv, schemas.ORDERS_FEED),
+        "customers": ("raw_customers", files.read_customers_json_lines, schemas.CUSTOMERS_FEED),
+    }
+    loads = []
+    for feed, (table, read, schema) in readers.items():
+        named = objects.where(F.col("feed") == feed)
+        uris = [r.uri for r in named.select("uri").collect()]  # the list of files that a scan is planned from
+        rows = read(spark, uris) if uris else spark.createDataFrame([], schema).withColumn("_metadata", F.struct(F.lit("").alias("file_path")))
+        located = rows.select("*", _location(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))).alias("at"))
+        keys = named.select("object_key", _location(F.col("uri")).alias("at"))
+        unknown = F.raise_error(F.concat(F.lit("not an object file of the manifest: "), F.col("at")))
+        key = F.coalesce("object_key", unknown).alias("object_key")
+        loads.append((feed, table, located.join(keys, "at", "left").select(*schema.names, key)))
+    counts = []
+    for feed, table, rows in loads:
+        stored, _ = store(rows, f"{root}/{table}")
+        counts.append(stored.groupBy("object_key").agg(F.count("*").alias("rows")).withColumn("feed", F.lit(feed)))
+    loaded = counts[0].unionByName(counts[1])
+    return objects.join(loaded, ["feed", "object_key"], "left").select(
+        "feed", "object_key", F.coalesce("rows", F.lit(0)).alias("row_count")
+    )
+
+
+def _location(uri: F.Column) -> F.Column:
+    """A URI without its scheme and with one leading slash, since Spark may spell both otherwise."""
+    return F.regexp_replace(uri, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?/+", "/")
+
+
 def feed_refresh_run(
     spark: SparkSession, orders_uri: str, customers_uri: str, output_root: str, customers_layout: str = "json_array"
 ) -> dict[str, int]:

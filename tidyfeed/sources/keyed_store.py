@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 BUCKET = "_bucket"
+WITHDRAWN = "withdrawn landings"
 
 
 class PublishLog:
@@ -45,13 +46,22 @@ class PublishLog:
         newest = self.table().where(F.col("store") == store).groupBy("bucket").agg(F.max_by("folder", "version"))
         return dict(map(tuple, newest.collect()))
 
-    def publish(self, store: str, folder: str, buckets: list[int]) -> None:
+    def publish(self, store: str, folder: str | None, buckets: list[int]) -> None:
+        """Name the folder that now holds ``buckets``; None if they are empty."""
         rows = [(None, store, bucket, folder) for bucket in buckets]
         if self.held is None:
             self._write(rows)
         else:
             self.held += rows
 
+    def withdrawn(self) -> DataFrame:
+        """batch_ids of landings that were taken back out."""
+        return self.table().where(F.col("store") == WITHDRAWN).select("batch_id")
+
+    def withdraw(self, batch_id: int) -> None:
+        """Record a landing as withdrawn, together with the changes that take it out."""
+        self.held.append((batch_id, WITHDRAWN, None, None))
+
     @contextmanager
     def together(self, batch_ids: list[int]) -> Iterator[None]:
         """Publish everything the block updates in one record, with the landings it applied."""
@@ -85,10 +95,11 @@ class KeyedStore:
     def bucket_of(self, key: F.Column) -> F.Column:
         return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
 
-    def _rows(self, folders: dict[int, str]) -> DataFrame:
-        if not folders:
+    def _rows(self, folders: dict[int, str | None]) -> DataFrame:
+        paths = [f"{folder}/{BUCKET}={b}" for b, folder in folders.items() if folder]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[f"{folder}/{BUCKET}={b}" for b, folder in folders.items()])
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -112,16 +123,17 @@ class KeyedStore:
         """Replace the buckets holding ``keys`` with ``compute(current rows of those buckets)``.
 
         ``compute`` must return the complete new contents of those buckets (every column of the
-        schema). Only buckets that receive rows are replaced, so callers that remove keys keep a
-        marker row for them instead of dropping them. A large bucket is written as several files by
+        schema); a bucket without rows becomes empty. A large bucket is written as several files by
         several tasks.
         """
-        current = self.read_for(keys) if buckets is None else self.read_buckets(buckets)
-        new = compute(current).select(*self.schema.fieldNames())
+        touched = self.buckets_for(keys) if buckets is None else buckets
+        new = compute(self.read_buckets(touched)).select(*self.schema.fieldNames())
         folder = f"{self.path}/{uuid.uuid4().hex}"
         new.withColumn(BUCKET, self.bucket_of(F.col(self.key))).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(folder)
         written = self.spark.read.schema(StructType([*self.schema.fields]).add(BUCKET, IntegerType())).parquet(folder)
-        self.log.publish(self.name, folder, [r[0] for r in written.select(BUCKET).distinct().collect()])
+        filled = [r[0] for r in written.select(BUCKET).distinct().collect()]
+        self.log.publish(self.name, folder, filled)
+        self.log.publish(self.name, None, [b for b in touched if b not in filled])
 
 
 class Ledger:
