@@ -264,8 +264,7 @@ def tag_customer_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tag_pair_revenue_job(spark: SparkSession, root: str) -> DataFrame:
-    latest = _latest(spark, root)
-    return tag_pair_revenue(latest, stages.customer_order_summary(_clean(spark, root), latest))
+    return tag_pair_revenue(_latest(spark, root), stages.customer_totals(_clean(spark, root)))
 
 
 def signup_cohort_revenue_job(spark: SparkSession, root: str) -> DataFrame:

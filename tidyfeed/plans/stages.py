@@ -128,6 +128,12 @@ def orders_per_customer(clean: DataFrame, keep_unmatched: bool = True, sentinel:
     )
 
 
+def customer_totals(clean: DataFrame) -> DataFrame:
+    """The summary's ``customer_id`` and ``total_revenue``, for reports that need no names."""
+    counted = orders_per_customer(clean).where("order_count > 0")
+    return counted.select("customer_id", F.round("revenue", 2).cast("double").alias("total_revenue"))
+
+
 def named_orders_per_customer(
     clean: DataFrame, latest: DataFrame, keep_unmatched: bool = True, sentinel: int = 0
 ) -> DataFrame:
@@ -207,9 +213,7 @@ def customer_order_summary_matched_only_job(spark: SparkSession, root: str) -> D
 
 
 def tag_revenue_job(spark: SparkSession, root: str) -> DataFrame:
-    revenue = orders_per_customer(clean_orders_job(spark, root)).where("order_count > 0")
-    totals = revenue.select("customer_id", F.round("revenue", 2).cast("double").alias("total_revenue"))
-    return tag_revenue(totals, latest_customers_job(spark, root))
+    return tag_revenue(customer_totals(clean_orders_job(spark, root)), latest_customers_job(spark, root))
 
 
 # --- the same results in DuckDB SQL ---------------------------------------------------------
