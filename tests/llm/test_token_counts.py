@@ -1,4 +1,5 @@
 import json
+import random
 
 from tokenizers import Tokenizer
 
@@ -16,6 +17,16 @@ def test_counts_equal_the_tokenizer_library(spark, sf0001):
         assert counts == texts
 
 
+def test_white_space_of_all_kinds_between_words():
+    tokenizer = Tokenizer.from_file(default_vocabulary())
+    merger = WordMerger(json.loads(read_vocabulary(default_vocabulary())))
+    pick = random.Random(5)
+    signs = [" ", " ", " ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "a", "It's", "7", "½", "é", "!", "<|endoftext|>"]
+    for _ in range(3000):
+        text = "".join(pick.choices(signs, k=12))
+        assert merger.count(text) == len(tokenizer.encode(text, add_special_tokens=False).ids), repr(text)
+
+
 def test_words_are_forgotten_when_the_memory_is_full(monkeypatch):
     monkeypatch.setattr("tidyfeed.llm.token_counts.WORDS_REMEMBERED", 3)
     merger = WordMerger(json.loads(read_vocabulary(default_vocabulary())))
