@@ -25,15 +25,21 @@ def customer_version_history(raw_customers: DataFrame, manifest: DataFrame) -> D
     only a customer's few distinct versions.
     """
     rows = raw_customers.where(F.col("customer_id").isNotNull() & F.col("record_version").isNotNull())
-    with_time = rows.join(manifest.select("batch_id", "landed_at"), "batch_id", "left")
-    first_landed = with_time.groupBy("customer_id", "record_version").agg(F.min("landed_at").alias("valid_from"))
-    records = latest_by_key(
-        rows.select(*stages.CUSTOMER_COLUMNS, "batch_id"),
-        ["customer_id", "record_version"],
-        [],
-        stages.customer_tie_breakers(),
-    ).select(*stages.CUSTOMER_COLUMNS)
-    versions = records.join(first_landed, ["customer_id", "record_version"], "inner")
+    landed = rows.join(manifest.select("batch_id", "landed_at"), "batch_id", "left")
+    return with_validity(customer_versions(landed)).drop("batch_id")
+
+
+def customer_versions(landed: DataFrame) -> DataFrame:
+    """One whole record per (customer_id, record_version), with its batch_id and the smallest
+    ``landed_at`` of all rows of that version as ``valid_from``."""
+    version = ["customer_id", "record_version"]
+    first_landed = landed.groupBy(*version).agg(F.min("landed_at").alias("valid_from"))
+    records = latest_by_key(landed.select(*stages.CUSTOMER_COLUMNS, "batch_id"), version, [], stages.customer_tie_breakers())
+    return records.join(first_landed, version)
+
+
+def with_validity(versions: DataFrame) -> DataFrame:
+    """Versions with ``valid_to``, the start of the customer's next higher version, and ``is_current``."""
     later = Window.partitionBy("customer_id").orderBy("record_version")
     return versions.select(
         "customer_id",
@@ -43,6 +49,7 @@ def customer_version_history(raw_customers: DataFrame, manifest: DataFrame) -> D
         "signup_date",
         "address",
         "tags",
+        "batch_id",
         "valid_from",
         F.lead("valid_from").over(later).alias("valid_to"),
         F.lead("record_version").over(later).isNull().alias("is_current"),

@@ -1,153 +1,179 @@
-"""Stream jobs over landed objects.
-
-A landing folder receives one file per landed object; Spark's file source reads them in
-arrival order, one landing per micro-batch (``maxFilesPerTrigger=1``), and the checkpoint
-records which files each micro-batch covered. Sinks are written from ``foreachBatch`` with
-idempotent updates (whole buckets or whole per-landing folders), so a micro-batch that is run
-again after a restart changes nothing, and the checkpoint makes the stream resume without loss
-or double counting.
+"""Stream jobs over landings that are announced in an inbox.
+
+A landing is a folder of Parquet files, however many its writer made. Once it is complete, one
+small file in the inbox announces it with its place in the landing order. The stream reads the
+announcements, one per micro-batch, and applies the landing's whole folder; the checkpoint records
+which landings are done. Updates are idempotent, so a landing applied again after a stop changes
+nothing. Only Spark reads and writes files, so any storage that Spark reaches will do.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DecimalType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tidyfeed import schemas
 from tidyfeed.functions.cleaning import parse_money, parse_order_date
 from tidyfeed.functions.timestamps import hour_start
 from tidyfeed.plans import stages
 from tidyfeed.plans.incremental import LandingRefresh, newest_customers, newest_orders
-from tidyfeed.sources.keyed_store import KeyedStore
-
-def combined_schema() -> StructType:
-    """Rows of both feeds in one landing stream: the feed name, then the columns of either."""
-    fields = [StructField("feed", StringType())]
-    seen = {"feed"}
-    for f in schemas.RAW_ORDERS.fields + schemas.RAW_CUSTOMERS.fields:
-        if f.name not in seen:
-            fields.append(f)
-            seen.add(f.name)
-    return StructType(fields)
-
-
-def landing_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """One landing per micro-batch from a folder of landed Parquet objects."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
-        .option("maxFileAge", "3650d")
-        .parquet(folder)
-    )
+from tidyfeed.plans.landings import customer_versions, with_validity
+from tidyfeed.sources.keyed_store import KeyedStore, PublishLog
 
+ANNOUNCEMENT = "place bigint, batch_id bigint, feed string, landed_at timestamp_ntz, folder string"
+FEEDS = {"orders": schemas.RAW_ORDERS, "customers": schemas.RAW_CUSTOMERS}
 
-def run_stream(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
-    """Process every landed object available now, one micro-batch each, then stop."""
-    query = (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
 
+@dataclass(frozen=True)
+class Landing:
+    place: int
+    batch_id: int
+    landed_at: dt.datetime | None
+    rows: DataFrame
+
+    def time(self) -> Column:
+        return F.lit(self.landed_at and str(self.landed_at)).cast("timestamp_ntz")
 
-def _feeds_of(batch: DataFrame) -> set[str]:
-    """The feed of a micro-batch: one landing is one object of one feed."""
-    return {r.feed for r in batch.select("feed").limit(1).collect()}
 
+def announce_landing(
+    spark: SparkSession, inbox: str, place: int, batch_id: int, feed: str, landed_at: dt.datetime | None, folder: str
+) -> None:
+    """Tell the streams on ``inbox`` that ``folder`` holds a complete landing, the ``place``-th from 0."""
+    row = [(place, batch_id, feed, landed_at, folder)]
+    spark.createDataFrame(row, ANNOUNCEMENT).coalesce(1).write.mode("append").parquet(inbox)
+
+
+def apply_landings(spark: SparkSession, inbox: str, state_root: str, **handlers: Callable[[Landing], None]) -> None:
+    """Give every announced landing not yet applied to its feed's handler, one micro-batch each, then stop.
+
+    Landings of a feed without a handler are passed over. Spark takes announcements by file time; one
+    that is not next in order ends the job with an error before anything of it is applied.
+    """
 
-def _orders_part(batch: DataFrame) -> DataFrame:
-    return batch.where(F.col("feed") == "orders").select(*schemas.RAW_ORDERS.fieldNames()) if "feed" in batch.columns else batch.select(*schemas.RAW_ORDERS.fieldNames())
+    def apply(batch: DataFrame, epoch: int) -> None:
+        for place, batch_id, feed, landed_at, folder in batch.collect():  # one announcement
+            if place != epoch:
+                raise ValueError(f"landing {batch_id} has place {place}, but place {epoch} is next")
+            if feed in handlers:
+                rows = spark.read.schema(FEEDS[feed]).parquet(folder)
+                handlers[feed](Landing(place, batch_id, landed_at, rows))
 
+    announced = spark.readStream.schema(ANNOUNCEMENT).option("maxFilesPerTrigger", 1).option("maxFileAge", "3650d").parquet(inbox)
+    stream = announced.writeStream.foreachBatch(apply).option("checkpointLocation", f"{state_root}/_checkpoint")
+    stream.trigger(availableNow=True).start().awaitTermination()
 
-def _customers_part(batch: DataFrame) -> DataFrame:
-    return batch.where(F.col("feed") == "customers").select(*schemas.RAW_CUSTOMERS.fieldNames()) if "feed" in batch.columns else batch.select(*schemas.RAW_CUSTOMERS.fieldNames())
 
+def _write_part(rows: DataFrame, sink: str, landing: Landing) -> None:
+    """Store what one landing adds to a sink, in place of what a stopped attempt may have left."""
+    rows.write.mode("overwrite").parquet(f"{sink}/place={landing.place}")
 
-def stream_orders_latest(spark: SparkSession, folder: str, state_root: str) -> DataFrame:
-    """Newest copy of every order over an orders landing stream; returns the sink table."""
+
+def _read_parts(spark: SparkSession, sink: str, schema: str) -> DataFrame:
+    """The parts of all landings, with each one's ``place``."""
+    schema = f"{schema}, place bigint"
+    try:
+        return spark.read.schema(schema).parquet(sink)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def stream_orders_latest(spark: SparkSession, inbox: str, state_root: str) -> DataFrame:
+    """Newest copy of every order, kept current; returns the sink table."""
     store = KeyedStore(spark, f"{state_root}/orders_latest", "order_id", schemas.RAW_ORDERS)
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        rows = _orders_part(batch)
-        store.update(rows.select("order_id"), lambda current: newest_orders(current.unionByName(rows)))
+    def orders(landing: Landing) -> None:
+        store.update(landing.rows.select("order_id"), lambda current: newest_orders(current.unionByName(landing.rows)))
 
-    run_stream(landing_stream(spark, folder, schemas.RAW_ORDERS), f"{state_root}/_checkpoint", handle)
+    apply_landings(spark, inbox, state_root, orders=orders)
     return store.read().select(*schemas.ORDERS_FEED.fieldNames())
 
 
-def stream_customers_latest(spark: SparkSession, folder: str, state_root: str) -> DataFrame:
-    """Highest version of every customer over a customers landing stream."""
+def stream_customers_latest(spark: SparkSession, inbox: str, state_root: str) -> DataFrame:
+    """Highest version of every customer, kept current."""
     store = KeyedStore(spark, f"{state_root}/customers_latest", "customer_id", schemas.RAW_CUSTOMERS)
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        rows = _customers_part(batch)
-        store.update(rows.select("customer_id"), lambda current: newest_customers(current.unionByName(rows)))
+    def customers(landing: Landing) -> None:
+        store.update(landing.rows.select("customer_id"), lambda current: newest_customers(current.unionByName(landing.rows)))
 
-    run_stream(landing_stream(spark, folder, schemas.RAW_CUSTOMERS), f"{state_root}/_checkpoint", handle)
+    apply_landings(spark, inbox, state_root, customers=customers)
     return store.read().select(*schemas.CUSTOMERS_FEED.fieldNames())
 
 
-# Clean-order state: a row per order seen, with ``present`` false once it has left the sink.
-CLEAN_STATE = StructType(schemas.CLEAN_ORDERS.fields + [StructField("present", BooleanType())])
+VALIDITY = [
+    StructField("valid_from", TimestampNTZType()),
+    StructField("valid_to", TimestampNTZType()),
+    StructField("is_current", BooleanType()),
+]
+VERSION_HISTORY = StructType(schemas.RAW_CUSTOMERS.fields + VALIDITY)
 
 
-def stream_clean_orders(spark: SparkSession, folder: str, state_root: str) -> DataFrame:
-    """Clean orders kept current from an orders landing stream: an order enters, changes or
-    leaves the sink as its newest copy becomes usable, changes or becomes unusable."""
-    latest = KeyedStore(spark, f"{state_root}/orders_latest", "order_id", schemas.RAW_ORDERS)
-    clean = KeyedStore(spark, f"{state_root}/clean_orders", "order_id", CLEAN_STATE)
+def stream_customer_version_history(spark: SparkSession, inbox: str, state_root: str) -> DataFrame:
+    """Every customer version with the time it was valid, kept current as versions land in any order."""
+    store = KeyedStore(spark, f"{state_root}/version_history", "customer_id", VERSION_HISTORY)
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        rows = _orders_part(batch)
-        ids = rows.select(F.col("order_id").alias("changed_id")).distinct()
-        latest.update(rows.select("order_id"), lambda current: newest_orders(current.unionByName(rows)))
-        newest = latest.read().join(ids, F.col("order_id").eqNullSafe(F.col("changed_id")), "left_semi")
-        cleaned = stages.clean_orders(newest.select(*stages.DEDUPED_COLUMNS)).withColumn("present", F.lit(True))
-        gone = newest.join(cleaned.select(F.col("order_id").alias("kept_id")), F.col("order_id").eqNullSafe(F.col("kept_id")), "left_anti")
-        tombstones = gone.select(
-            "order_id",
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.CLEAN_ORDERS.fields if f.name != "order_id"],
-            F.lit(False).alias("present"),
-        )
-        changed = cleaned.unionByName(tombstones)
+    def customers(landing: Landing) -> None:
+        rows = landing.rows.where("customer_id IS NOT NULL AND record_version IS NOT NULL").withColumn("landed_at", landing.time())
+
+        def with_landing(current: DataFrame) -> DataFrame:
+            known = current.withColumnRenamed("valid_from", "landed_at").drop("valid_to", "is_current")
+            return with_validity(customer_versions(known.unionByName(rows)))
 
-        def compute(current: DataFrame) -> DataFrame:
-            kept = current.join(ids, F.col("order_id").eqNullSafe(F.col("changed_id")), "left_anti")
-            return kept.unionByName(changed)
+        store.update(rows.select("customer_id"), with_landing)
 
-        clean.update(rows.select("order_id"), compute)
+    apply_landings(spark, inbox, state_root, customers=customers)
+    return store.read().select(
+        "customer_id", "record_version", "name", "email", "signup_date", "address", "tags", "valid_from", "valid_to", "is_current"
+    )
+
+
+def stream_clean_orders(spark: SparkSession, inbox: str, state_root: str) -> DataFrame:
+    """Clean orders, kept current: an order enters, changes or leaves the sink as its newest copy
+    becomes usable, changes or becomes unusable."""
+    log = PublishLog(spark, f"{state_root}/published")
+    latest = KeyedStore(spark, f"{state_root}/orders_latest", "order_id", schemas.RAW_ORDERS, log=log)
+    clean = KeyedStore(spark, f"{state_root}/clean_orders", "order_id", schemas.CLEAN_ORDERS, log=log)
+
+    def orders(landing: Landing) -> None:
+        keys = landing.rows.select("order_id")
+        ids = keys.select(F.col("order_id").alias("changed_id")).distinct()
+        is_changed = F.col("order_id").eqNullSafe(F.col("changed_id"))
+        newest = newest_orders(latest.read_for(keys).join(ids, is_changed, "left_semi").unionByName(landing.rows))
+        cleaned = stages.clean_orders(newest.select(*stages.DEDUPED_COLUMNS))
+        with log.together([landing.batch_id]):
+            clean.update(keys, lambda current: current.join(ids, is_changed, "left_anti").unionByName(cleaned))
+            latest.update(keys, lambda current: current.join(ids, is_changed, "left_anti").unionByName(newest))
 
-    run_stream(landing_stream(spark, folder, schemas.RAW_ORDERS), f"{state_root}/_checkpoint", handle)
-    return clean.read().where("present").select(*schemas.CLEAN_ORDERS.fieldNames())
+    apply_landings(spark, inbox, state_root, orders=orders)
+    return clean.read()
 
 
-def _combined_refresh(spark: SparkSession, state_root: str) -> LandingRefresh:
-    empty_orders = spark.createDataFrame([], schemas.RAW_ORDERS)
-    empty_customers = spark.createDataFrame([], schemas.RAW_CUSTOMERS)
-    empty_manifest = spark.createDataFrame([], schemas.FEED_BATCHES)
-    return LandingRefresh(spark, empty_orders, empty_customers, empty_manifest, state_root)
+def _refresh(spark: SparkSession, state_root: str) -> LandingRefresh:
+    """Current tables that take their rows from landings instead of stored raw tables."""
+    orders, customers, manifest = (spark.createDataFrame([], s) for s in (schemas.RAW_ORDERS, schemas.RAW_CUSTOMERS, schemas.FEED_BATCHES))
+    return LandingRefresh(spark, orders, customers, manifest, state_root)
 
 
-def _apply_combined(refresh: LandingRefresh, batch: DataFrame, epoch: int) -> None:
-    # A micro-batch is one landing of one feed; its epoch id orders the summary deltas.
-    feeds = _feeds_of(batch)
-    if "orders" in feeds:
-        refresh.apply_orders(epoch, -1, _orders_part(batch))
-    if "customers" in feeds:
-        refresh.upsert_customers(_customers_part(batch))
+def stream_customer_revenue(spark: SparkSession, inbox: str, state_root: str) -> DataFrame:
+    """Per-customer summary, kept current while both feeds land."""
+    refresh = _refresh(spark, state_root)
 
+    def orders(landing: Landing) -> None:
+        with refresh.log.together([landing.batch_id]):
+            refresh.apply_orders(landing.place, landing.batch_id, landing.rows)
 
-def stream_customer_revenue(spark: SparkSession, folder: str, state_root: str) -> DataFrame:
-    """Per-customer summary kept current while both feeds arrive in one landing stream."""
-    refresh = _combined_refresh(spark, state_root)
-    run_stream(landing_stream(spark, folder, combined_schema()), f"{state_root}/_checkpoint", lambda b, e: _apply_combined(refresh, b, e))
+    def customers(landing: Landing) -> None:
+        with refresh.log.together([landing.batch_id]):
+            refresh.upsert_customers(landing.rows)
+
+    apply_landings(spark, inbox, state_root, orders=orders, customers=customers)
     return refresh.current_summary()
 
 
@@ -213,45 +239,49 @@ def _tag_delta(refresh: LandingRefresh, epoch: int, summary_delta: DataFrame | N
     return refresh.spark.read.parquet(path)
 
 
-def stream_tag_revenue(spark: SparkSession, folder: str, state_root: str) -> DataFrame:
-    """Revenue per tag kept current while both feeds arrive in one landing stream.
+def stream_tag_revenue(spark: SparkSession, inbox: str, state_root: str) -> DataFrame:
+    """Revenue per tag, kept current while both feeds land.
 
     Each landing's change per tag is computed from the customers it touches only (their summary
     rows and newest records before and after the landing), stored, and added to a keyed tag
     table once; a tag whose pairs drop to zero leaves the result.
     """
-    refresh = _combined_refresh(spark, state_root)
-    tags = KeyedStore(spark, f"{state_root}/tag_revenue", "tag", TAG_STATE, buckets=1)
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        feeds = _feeds_of(batch)
-        orders = _orders_part(batch)
-        customers = _customers_part(batch)
-        summary_delta = refresh.orders_delta(epoch, -1, orders) if "orders" in feeds else None
-        delta = _tag_delta(refresh, epoch, summary_delta, customers)
-        if summary_delta is not None:
-            refresh.upsert_orders(orders)
-            refresh.apply_summary_delta(epoch, summary_delta)
-        if "customers" in feeds:
-            refresh.upsert_customers(customers)
-        d = delta.select(F.col("tag").alias("d_tag"), F.col("revenue").alias("d_revenue"), F.col("pairs").alias("d_pairs"))
-
-        def compute(existing: DataFrame) -> DataFrame:
-            joined = existing.join(d, existing["tag"].eqNullSafe(d["d_tag"]), "full_outer")
-            fresh = F.col("d_tag").isNotNull() & (F.col("applied_seq").isNull() | (F.col("applied_seq") < F.lit(epoch)))
-            return joined.select(
-                F.coalesce("tag", "d_tag").alias("tag"),
-                (F.coalesce("revenue", F.lit(0)) + F.when(fresh, F.col("d_revenue")).otherwise(F.lit(0))).cast("decimal(38,2)").alias("revenue"),
-                (F.coalesce("pairs", F.lit(0)) + F.when(fresh, F.col("d_pairs")).otherwise(F.lit(0))).cast("bigint").alias("pairs"),
-                F.when(fresh, F.lit(epoch)).otherwise(F.col("applied_seq")).cast("bigint").alias("applied_seq"),
-            )
-
-        tags.update(delta.select("tag"), compute)
-
-    run_stream(landing_stream(spark, folder, combined_schema()), f"{state_root}/_checkpoint", handle)
+    refresh = _refresh(spark, state_root)
+    tags = KeyedStore(spark, f"{state_root}/tag_revenue", "tag", TAG_STATE, buckets=1, log=refresh.log)
+
+    def orders(landing: Landing) -> None:
+        with refresh.log.together([landing.batch_id]):
+            summary_delta = refresh.orders_delta(landing.place, landing.batch_id, landing.rows)
+            _add_to_tags(tags, landing.place, _tag_delta(refresh, landing.place, summary_delta, refresh.raw_customers))
+            refresh.upsert_orders(landing.rows)
+            refresh.apply_summary_delta(landing.place, summary_delta)
+
+    def customers(landing: Landing) -> None:
+        with refresh.log.together([landing.batch_id]):
+            _add_to_tags(tags, landing.place, _tag_delta(refresh, landing.place, None, landing.rows))
+            refresh.upsert_customers(landing.rows)
+
+    apply_landings(spark, inbox, state_root, orders=orders, customers=customers)
     return tags.read().where(F.col("pairs") > 0).select("tag", F.col("revenue").cast("double").alias("revenue"))
 
 
+def _add_to_tags(tags: KeyedStore, place: int, delta: DataFrame) -> None:
+    """Add a landing's change to the tag rows it has not been added to yet."""
+    d = delta.select(F.col("tag").alias("d_tag"), F.col("revenue").alias("d_revenue"), F.col("pairs").alias("d_pairs"))
+
+    def compute(existing: DataFrame) -> DataFrame:
+        joined = existing.join(d, existing["tag"].eqNullSafe(d["d_tag"]), "full_outer")
+        fresh = F.col("d_tag").isNotNull() & (F.col("applied_seq").isNull() | (F.col("applied_seq") < F.lit(place)))
+        return joined.select(
+            F.coalesce("tag", "d_tag").alias("tag"),
+            (F.coalesce("revenue", F.lit(0)) + F.when(fresh, F.col("d_revenue")).otherwise(F.lit(0))).cast("decimal(38,2)").alias("revenue"),
+            (F.coalesce("pairs", F.lit(0)) + F.when(fresh, F.col("d_pairs")).otherwise(F.lit(0))).cast("bigint").alias("pairs"),
+            F.when(fresh, F.lit(place)).otherwise(F.col("applied_seq")).cast("bigint").alias("applied_seq"),
+        )
+
+    tags.update(delta.select("tag"), compute)
+
+
 def landing_checks(rows: DataFrame) -> DataFrame:
     """Row-level check failures per landing, each landing judged alone."""
     return rows.groupBy("batch_id").agg(
@@ -265,77 +295,74 @@ def landing_checks(rows: DataFrame) -> DataFrame:
     )
 
 
-def _write_per_landing(df: DataFrame, path: str) -> None:
-    """Write rows into one folder per landing, replacing that landing's folder only."""
-    df.withColumn("landing", F.col("batch_id")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("landing").parquet(path)
+LANDING_CHECKS = """batch_id bigint, row_count bigint, missing_order_id bigint, missing_customer bigint,
+  missing_quantity bigint, bad_price bigint, bad_date bigint, missing_updated_at bigint"""
 
 
-def stream_landing_checks(spark: SparkSession, folder: str, state_root: str) -> DataFrame:
+def stream_landing_checks(spark: SparkSession, inbox: str, state_root: str) -> DataFrame:
     """One row of check counts per orders landing, written once as the landing arrives."""
     sink = f"{state_root}/landing_checks"
-    run_stream(
-        landing_stream(spark, folder, schemas.RAW_ORDERS),
-        f"{state_root}/_checkpoint",
-        lambda batch, epoch: _write_per_landing(landing_checks(batch), sink),
-    )
-    return spark.read.parquet(sink).drop("landing")
+    apply_landings(spark, inbox, state_root, orders=lambda landing: _write_part(landing_checks(landing.rows), sink, landing))
+    return _read_parts(spark, sink, LANDING_CHECKS).drop("place")
 
 
-def stream_hourly_copies(spark: SparkSession, folder: str, state_root: str, delay_hours: int = 6) -> DataFrame:
+def stream_hourly_copies(spark: SparkSession, inbox: str, state_root: str, delay_hours: int = 6) -> DataFrame:
     """Order copies per hour of updated_at with a watermark of ``delay_hours``.
 
-    Before each landing the watermark is the greatest updated_at of all earlier landings minus
-    the delay; copies below it are late and counted as dropped. Each landing's hourly counts and
-    its greatest updated_at are stored in the landing's own folder, so a replayed micro-batch
-    replaces them, and the result sums the folders per hour.
+    Before each landing the watermark is the greatest updated_at of all earlier landings minus the
+    delay; copies below it are late and counted as dropped. An hour is open until the watermark
+    passes its end. Each landing stores the hours it closes, which no later one reads again, and
+    hands the open ones on. The hour of the greatest updated_at is always open, so the open hours
+    also carry the watermark.
 
     Spark's own ``withWatermark`` is not used: for a windowed aggregation it judges lateness by
     the window's end and drops rows at the watermark too, while here a copy is late exactly when
     its own time is below the watermark, and dropped copies are counted per hour, which Spark
     does not report.
     """
-    parts = f"{state_root}/hourly_parts"
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        try:
-            seen = spark.read.parquet(parts).where(F.col("epoch") < epoch).agg(F.max("max_event")).scalar()
-            watermark = seen - F.expr(f"INTERVAL {delay_hours} HOURS")
-        except Exception as error:
-            if "PATH_NOT_FOUND" not in str(error):
-                raise
-            watermark = F.lit(None).cast("timestamp_ntz")
-        rows = batch.where(F.col("updated_at").isNotNull())
+    hours, late_copies = f"{state_root}/hours", f"{state_root}/late_copies"
+    hour_schema = "hour_start timestamp_ntz, kept bigint, newest timestamp_ntz, closed boolean"
+    late_schema = "hour_start timestamp_ntz, dropped bigint"
+    delay, hour = F.expr(f"INTERVAL {delay_hours} HOURS"), F.expr("INTERVAL 1 HOUR")
+
+    def orders(landing: Landing) -> None:
+        stored = _read_parts(spark, hours, hour_schema).where(F.col("place") < landing.place)
+        before = stored.where(~F.col("closed") & (F.col("place") == stored.agg(F.max("place")).scalar()))
+        watermark = before.agg(F.max("newest")).scalar() - delay
+        copies = landing.rows.where("updated_at IS NOT NULL").select("updated_at", hour_start(F.col("updated_at")).alias("hour_start"))
         late = F.coalesce(F.col("updated_at") < watermark, F.lit(False))
-        hourly = rows.groupBy(hour_start(F.col("updated_at")).alias("hour_start")).agg(
-            F.count_if(~late).alias("kept"), F.count_if(late).alias("dropped"), F.max("updated_at").alias("max_event")
+        _write_part(copies.where(late).groupBy("hour_start").agg(F.count("*").alias("dropped")), late_copies, landing)
+        counted = copies.where(~late).groupBy("hour_start").agg(F.count("*").alias("kept"), F.max("updated_at").alias("newest"))
+        current = before.select("hour_start", "kept", "newest").unionByName(counted).groupBy("hour_start").agg(
+            F.sum("kept").alias("kept"), F.max("newest").alias("newest")
         )
-        hourly.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(parts)
+        closed = F.col("hour_start") + hour <= current.agg(F.max("newest")).scalar() - delay
+        _write_part(current.withColumn("closed", closed), hours, landing)
 
-    run_stream(landing_stream(spark, folder, schemas.RAW_ORDERS), f"{state_root}/_checkpoint", handle)
-    return spark.read.parquet(parts).groupBy("hour_start").agg(
-        F.sum("kept").cast("bigint").alias("kept"), F.sum("dropped").cast("bigint").alias("dropped")
-    )
+    apply_landings(spark, inbox, state_root, orders=orders)
+    stored = _read_parts(spark, hours, hour_schema)
+    final = stored.where(F.col("closed") | (F.col("place") == stored.agg(F.max("place")).scalar()))
+    dropped = _read_parts(spark, late_copies, late_schema)
+    return final.select("hour_start", "kept", F.lit(0).alias("dropped")).unionByName(
+        dropped.select("hour_start", F.lit(0).alias("kept"), "dropped")
+    ).groupBy("hour_start").agg(F.sum("kept").alias("kept"), F.sum("dropped").alias("dropped"))
 
 
-def stream_unknown_customer_alerts(spark: SparkSession, folder: str, state_root: str, manifest: DataFrame) -> DataFrame:
-    """Customer ids used by an orders landing that no earlier (or same-time, earlier-id)
-    customers landing delivered; alerts are written once per landing."""
+def stream_unknown_customer_alerts(spark: SparkSession, inbox: str, state_root: str) -> DataFrame:
+    """Customer ids used by an orders landing that no earlier customers landing delivered; alerts
+    are written once per landing."""
     seen = KeyedStore(spark, f"{state_root}/seen_customers", "customer_id", StructType([StructField("customer_id", LongType())]))
     sink = f"{state_root}/alerts"
-    landed = manifest.select("batch_id", "landed_at")
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        orders = _orders_part(batch)
-        customers = _customers_part(batch).where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-        used = orders.where(F.col("customer_id").isNotNull()).select("batch_id", "customer_id").distinct()
-        alerts = used.join(seen.read(), "customer_id", "left_anti").join(landed, "batch_id", "left")
-        _write_per_landing(alerts.select("batch_id", "customer_id", "landed_at"), sink)
-        seen.update(customers, lambda current: current.unionByName(customers).distinct())
+    def orders(landing: Landing) -> None:
+        used = landing.rows.where("customer_id IS NOT NULL").select("customer_id").distinct()
+        unknown = used.join(seen.read_for(used), "customer_id", "left_anti")
+        alerts = unknown.select(F.lit(landing.batch_id).cast("bigint").alias("batch_id"), "customer_id", landing.time().alias("landed_at"))
+        _write_part(alerts, sink, landing)
 
-    run_stream(landing_stream(spark, folder, combined_schema()), f"{state_root}/_checkpoint", handle)
-    try:
-        return spark.read.parquet(sink).drop("landing")
-    except Exception as error:
-        if "PATH_NOT_FOUND" not in str(error):
-            raise
-        return spark.createDataFrame([], "batch_id bigint, customer_id bigint, landed_at timestamp_ntz")
+    def customers(landing: Landing) -> None:
+        delivered = landing.rows.where("customer_id IS NOT NULL").select("customer_id")
+        seen.update(delivered, lambda current: current.unionByName(delivered).distinct())
+
+    apply_landings(spark, inbox, state_root, orders=orders, customers=customers)
+    return _read_parts(spark, sink, "batch_id bigint, customer_id bigint, landed_at timestamp_ntz").drop("place")
