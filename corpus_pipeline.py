@@ -6,7 +6,7 @@ next stage, so a lost executor or a restart costs one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyfeed.llm import mixing, packing, quality, simhash
@@ -15,17 +15,32 @@ from tidyfeed.session import work_dir
 from tidyfeed.sources.tables import read_table
 
 
+def row_key() -> Column:
+    """What tells a document's row from others: its id, NULL last, and a hash of source and text.
+
+    The key itself is never NULL, so rows without an id find their match in joins, and rows that
+    share an id but not their content stay apart.
+    """
+    doc_id, source = F.col("doc_id"), F.col("source")
+    content = F.xxhash64(source.isNull(), source, F.col("text"))
+    return F.struct(doc_id.isNull().alias("without_id"), doc_id.alias("doc_id"), content.alias("content"))
+
+
+def with_keys(docs: DataFrame) -> DataFrame:
+    """Every row as ``row``, with its ``key``."""
+    return docs.select(F.struct("*").alias("row"), row_key().alias("key"))
+
+
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    kept = quality.judge_documents(docs).where("kept")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    verdicts = quality.judge_documents(docs.select(row_key().alias("key"), "source", "text"), "key")
+    return with_keys(docs).join(verdicts.where("kept").select("key"), "key", "left_semi").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates, once if its row repeats."""
-    groups = simhash.group_near_duplicates(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    first = simhash.first_of_each_group(docs.select(row_key().alias("key"), "text"), "key")
+    return with_keys(docs).join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

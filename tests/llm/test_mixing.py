@@ -57,14 +57,19 @@ def test_odd_rows_are_planned_once_and_alike(spark):
 
 def test_mixed_rows_keep_all_columns(spark):
     docs = documents(spark, odd_rows())
-    copies = {r.doc_id: r.copies for r in plan_mixture(docs).collect() if r.doc_id is not None}
+    copies = {r.doc_id: r.copies for r in plan_mixture(docs).collect()}
     mixed = mix_documents(docs)
     assert mixed.columns == docs.columns
-    want = sorted(r[0] for r in odd_rows() if r[0] is not None for _ in range(copies[r[0]]))
-    assert sorted(r.doc_id for r in mixed.collect()) == want
+    want = sorted(str(r[0]) for r in odd_rows() for _ in range(copies[r[0]]))
+    assert sorted(str(r.doc_id) for r in mixed.collect()) == want
     assert mix_documents(docs.limit(0)).count() == 0 == plan_mixture(docs.limit(0)).count()
 
 
+def test_rows_without_ids_are_drawn_one_by_one(spark):
+    docs = documents(spark, [(None, prose(i, 20), "a") for i in range(400)])
+    assert 500 < mix_documents(docs, total_share=1.5).count() < 700
+
+
 def test_sources_without_words(spark):
     plan = plan_mixture(documents(spark, [(1, None, "a"), (2, "", "b")])).collect()
     assert [(r.size, r.target, r.copies) for r in plan] == [(0, 0.0, 0)] * 2

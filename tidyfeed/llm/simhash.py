@@ -50,14 +50,33 @@ def group_near_duplicates(
     """
     ship_package(docs.sparkSession)
     marked = computed_once(fingerprints(docs, id_col, text_col, shingle))
+    rooted = rooted_fingerprints(marked, max_bits, blocks)
+    named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    groups = rooted.join(named, "root").select("fingerprint", "component_id")
+    return marked.join(groups, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+
+
+def first_of_each_group(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle: int = 4,
+    max_bits: int = 4,
+    blocks: int | None = None,
+) -> DataFrame:
+    """The smallest id of each group that ``group_near_duplicates`` finds, one row per group."""
+    ship_package(docs.sparkSession)
+    rooted = rooted_fingerprints(fingerprints(docs, id_col, text_col, shingle), max_bits, blocks)
+    return rooted.groupBy("root").agg(F.min("first_id").alias(id_col)).select(id_col)
+
+
+def rooted_fingerprints(marked: DataFrame, max_bits: int, blocks: int | None) -> DataFrame:
+    """Every distinct ``fingerprint``, its smallest id as ``first_id`` and its group's ``root``."""
     distinct = computed_once(marked.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
     roots = connected_components(near_links(distinct, max_bits, blocks or max_bits + 2))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+    return distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
     )
-    named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(named, "root").select("fingerprint", "component_id")
-    return marked.join(groups, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
 def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: int = 4) -> DataFrame:
