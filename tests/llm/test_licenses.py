@@ -47,5 +47,41 @@ def test_there_are_hundreds_of_rules_and_each_keyword_can_match():
     assert [r.priority for r in rules] == sorted((r.priority for r in rules), reverse=True)
 
 
+def matches(pattern):
+    """Texts that a rule's pattern matches: every choice between words, optional parts in and out."""
+    pattern = pattern.removeprefix("(?<![^ ])").removesuffix("(?![^ ])").replace("(?:[^ ]+ ){0,3}?", "").replace("(?:[^ ]+ ){0,5}?", "")
+
+    def choices(at):
+        done, texts = [], [""]
+        while at < len(pattern) and pattern[at] != ")":
+            if pattern[at] == "|":
+                done, texts, at = done + texts, [""], at + 1
+                continue
+            if pattern.startswith("(?:", at):
+                parts, at = choices(at + 3)
+            elif pattern[at] == "[":
+                parts, at = [pattern[at + 1]], pattern.index("]", at)
+            else:
+                parts = [pattern[at]]
+            at += 1
+            if pattern[at : at + 1] == "?":
+                parts, at = ["", *parts], at + 1
+            texts = [text + part for text in texts for part in parts]
+        return done + texts, at
+
+    return choices(0)[0]
+
+
+def test_a_text_that_holds_only_a_rules_match_is_detected():
+    for rule in signature_rules():
+        for text in matches(rule.pattern.pattern.decode()):
+            assert rule.pattern.fullmatch(text.encode()), (rule, text)
+            found = {(d["rule"], d["label"]) for d in scan_text(text.encode())[1]}
+            assert (rule.kind, rule.label) in found, (rule, text)
+    assert labels("Released under MIT No Attribution") == {"mit-0"}
+    assert labels("the Expat license") == labels("the X11 license") == {"mit"}
+    assert labels("this is modified BSD") == {"bsd-3-clause"}
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, [])).count() == 0

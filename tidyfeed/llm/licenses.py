@@ -1,7 +1,7 @@
 """Find licence statements in texts by ordered signature rules.
 
-A text is reduced to lower-case words. Cheap keyword tests decide which texts, and then which
-rules, are worth a regular expression. Rules have priorities: a detection that lies inside another
+A text is reduced to lower-case words. Each rule has a keyword that all its matches hold; a cheap
+test for it decides whether the rule's regular expression is worth a try. Rules have priorities: a detection that lies inside another
 one of at least its priority is suppressed, so "Apache License" within a full Apache 2.0 notice
 does not count as a licence of its own.
 """
@@ -24,7 +24,9 @@ from tidyfeed.session import ship_package
 LICENSES = (
     ("apache-1.1", "apache", "apache (?:software )?license (?:version )?1 1", "apache 1 1"),
     ("apache-2.0", "apache", "apache (?:software )?license (?:version )?(?:v2|2)(?: 0)?", "apache 2 0"),
-    ("mit", "mit", "(?:mit|expat|x11) (?:style )?license", "mit"),
+    ("mit", "mit", "mit (?:style )?license", "mit"),
+    ("mit", "expat", "expat (?:style )?license", None),
+    ("mit", "x11", "x11 (?:style )?license", None),
     ("mit-0", "mit", "mit no attribution(?: license)?", "mit 0"),
     ("gpl-1.0", "general public", "(?:gnu )?general public license (?:version |v)1(?: 0)?", "gpl 1 0(?: only| or later)?"),
     ("gpl-2.0", "general public", "(?:gnu )?general public license (?:version |v)2(?: 0)?", "gpl 2 0(?: only| or later)?"),
@@ -116,7 +118,6 @@ SENTENCES = (
 PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
 
 GRANT = "(?:licensed|released|distributed|published|available|provided|offered|covered) (?:[^ ]+ ){0,3}?(?:under|by) (?:[^ ]+ ){0,5}?"
-ANY_LICENSE = (b"licen", b"copyright", b"public domain", b"cc by", b"cc0", b"clause bsd", b"bsd ", b"rights reserved", b"redistribution", b"permission", b"confidential", b"misrepresented", b"affirmer", b"what the fuck")
 
 # Words are digits, letters and everything beyond ASCII; all other characters divide them.
 TO_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -166,6 +167,11 @@ def signature_rules() -> tuple[Rule, ...]:
     return tuple(sorted(rules, key=lambda rule: -rule.priority))
 
 
+@lru_cache(maxsize=1)
+def rule_keywords() -> frozenset[bytes]:
+    return frozenset(rule.keyword for rule in signature_rules())
+
+
 def _rule(kind: str, label: str, keyword: str, pattern: str, priority: int) -> Rule:
     return Rule(kind, label, keyword.encode(), re.compile(rf"(?<![^ ])(?:{pattern})(?![^ ])".encode()), priority)
 
@@ -173,11 +179,12 @@ def _rule(kind: str, label: str, keyword: str, pattern: str, priority: int) -> R
 def scan_text(text: bytes) -> tuple[int, list[dict]]:
     words = text.translate(TO_WORDS).split()
     joined = b" ".join(words)
-    if not any(keyword in joined for keyword in ANY_LICENSE):
+    present = {keyword for keyword in rule_keywords() if keyword in joined}
+    if not present:
         return len(words), []
     found = []
     for rule in signature_rules():
-        if rule.keyword in joined:
+        if rule.keyword in present:
             found += [(m.start(), m.end(), rule) for m in rule.pattern.finditer(joined)]
     if not found:
         return len(words), []
