@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyfeed.llm import licenses, mixing, neighbours, packing, quality, sharding, simhash, token_counts, url_filter
+from tidyfeed.llm import exact_copies, infilling, licenses, mixing, neighbours, packing, quality, sharding, simhash, token_counts, url_filter
 from tidyfeed.llm.vocabulary import default_vocabulary
+from tidyfeed.session import work_dir
 from tidyfeed.sources.tables import read_table
 
 URL_RULES = [
@@ -97,3 +98,21 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     vectors = read_table(spark, root, "embeddings")
     return neighbours.nearest_vectors(vectors.where(F.col("vec_id") % 100 == 0), vectors)
+
+
+def infilled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How every document was cut for filling in its middle, with digests of the output and of the text restored from it."""
+    digests = infilling.restored_digests(infilling.infill_pieces(read_table(spark, root, "documents")))
+    return digests.withColumnRenamed("units", "n")
+
+
+def exact_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the copy of its text that stays, found by streaming the documents' files."""
+    docs = read_table(spark, root, "documents")
+    # In braces the name is a pattern, which a stream takes for a single file as well as for a folder.
+    arrivals = spark.readStream.schema(docs.schema).parquet(f"{root.rstrip('/')}/{{documents.parquet}}")
+    memory = work_dir(spark, "exact-copies")
+    exact_copies.remember_documents(arrivals, memory)
+    return exact_copies.judge_copies(docs, memory).select(
+        "doc_id", "keep_id", F.col("copies").alias("group_size"), "kept", "text_sha256"
+    )
