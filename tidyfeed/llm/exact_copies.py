@@ -8,12 +8,20 @@ than once, the full texts behind it are read again and compared.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on the executors' disks, its changes saved to shared storage after every batch. Without
+# space reserved ahead, hundreds of small partitions take no more disk than their entries.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 FILTER_ROWS = 1 << 20
 
 
@@ -31,13 +39,25 @@ def remember_documents(arrivals: DataFrame, memory: str, id_col: str = "doc_id",
     location = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
     entries = arrivals.select(text_digest(text_col).alias("digest"), F.struct(F.col(id_col).alias("id"), location.alias("location")).alias("entry"))
     known = entries.groupBy("digest").agg(F.max("entry").alias("kept"), F.count("*").alias("copies"))
-    before = spark.conf.get(STORE)
-    spark.conf.set(STORE, ON_DISK)
-    try:
+    with _settings(spark, STATE_ON_DISK):
         stream = known.writeStream.outputMode("update").format("noop").option("checkpointLocation", memory)
         stream.trigger(availableNow=True).start().awaitTermination()
+
+
+@contextmanager
+def _settings(spark: SparkSession, wanted: dict[str, str]) -> Iterator[None]:
+    """Session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
+    try:
+        yield
     finally:
-        spark.conf.set(STORE, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def remembered_texts(spark: SparkSession, memory: str) -> DataFrame:
