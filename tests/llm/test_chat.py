@@ -20,6 +20,8 @@ TURNS = [
     (2, 0, "assistant", "first\n\n"),
     (2, None, "user", "without a number"),
     (3, 0, "odd\nrole<|end|>", "x"),
+    (3, 1, "odd%0Arole%25\n\n", "\n"),
+    (3, 2, "%250A<%0A|", "y"),
     (None, 0, "user", prose(1, 20_000)),
     (4, 0, "assistant", "<"),
     (4, 1, "assistant", "|"),
@@ -43,9 +45,8 @@ def sha(text):
 
 
 def test_turns_and_loss_texts_read_back_exactly(spark):
-    rows = [r for r in TURNS if "\n" not in (r[2] or "")]
-    want = expected(rows)
-    got = {r.conv_id: r for r in chat.conversation_digest(conversations(spark, rows)).collect()}
+    want = expected(TURNS)
+    got = {r.conv_id: r for r in chat.conversation_digest(conversations(spark, TURNS)).collect()}
     assert set(got) == set(want)
     for conv, turns in want.items():
         learned = "".join(text for role, text in turns if role == "assistant")

@@ -1,7 +1,7 @@
 import re
 
 from tests.llm.samples import documents, odd_rows, prose
-from tidyfeed.llm.licenses import PHRASES, scan_licenses, scan_text, signature_rules
+from tidyfeed.llm.licenses import LICENSES, PHRASES, scan_licenses, scan_text, signature_rules
 
 # Made-up texts around real licence phrases.
 MENTIONS = [
@@ -49,7 +49,7 @@ def test_there_are_hundreds_of_rules_and_each_keyword_can_match():
 
 def matches(pattern):
     """Texts that a rule's pattern matches: every choice between words, optional parts in and out."""
-    pattern = pattern.removeprefix("(?<![^ ])").removesuffix("(?![^ ])").replace("(?:[^ ]+ ){0,3}?", "").replace("(?:[^ ]+ ){0,5}?", "")
+    pattern = pattern.removeprefix("(?<![^ ])").removesuffix("(?![^ ])").replace("?P<name>", "?:").replace("(?:[^ ]+ ){0,3}?", "").replace("(?:[^ ]+ ){0,5}?", "")
 
     def choices(at):
         done, texts = [], [""]
@@ -83,5 +83,16 @@ def test_a_text_that_holds_only_a_rules_match_is_detected():
     assert labels("this is modified BSD") == {"bsd-3-clause"}
 
 
+def test_a_named_licence_is_not_taken_for_a_more_general_one():
+    assert labels("Licensed under the GNU Lesser General Public License version 3") == {"lgpl-3.0"}
+    assert labels("Licensed under the GNU Affero General Public License version 3.0") == {"agpl-3.0"}
+    assert labels("Released under the modified BSD license") == {"bsd-3-clause"}
+    assert labels("licensed under the simplified BSD license") == {"bsd-2-clause"}
+    for label, _, name, _ in LICENSES:
+        for text in matches(name):
+            for before in ("", "licensed under the ", "this code is distributed freely under the terms of the "):
+                assert labels(f"{before}{text} and so on") == {label}, before + text
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, [])).count() == 0

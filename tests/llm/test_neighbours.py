@@ -42,6 +42,8 @@ def test_ties_repeats_and_few_vectors(spark):
     vectors = [(i, [float(i % 3), 1.0]) for i in range(7)]
     found = by_query(nearest_vectors(table(spark, vectors[:2]), table(spark, vectors)).collect())
     assert found == brute(vectors[:2], vectors)
+    asked_twice = nearest_vectors(table(spark, [vectors[0]] * 3), table(spark, vectors))
+    assert by_query(asked_twice.collect()) == brute(vectors[:1], vectors)
     many = [(i, [1.0, 1.0]) for i in range(300)]
     assert by_query(nearest_vectors(table(spark, many[:1]), table(spark, many)).collect()) == brute(many[:1], many)
 

@@ -48,6 +48,14 @@ def test_padding_is_small_and_cuts_prefer_sentence_ends(spark):
     assert sum(windows.values()) > 0.99 * 2048 * len(windows)
 
 
+def test_very_long_runs_of_white_space_are_packed(spark, tokenizer):
+    texts = [" " * 1_200_000, "a b" + "\n" * 1_200_000 + "<|endoftext|> c", "\t" * 1_100_000 + "é"]
+    docs, _ = read_back(pack_documents(documents(spark, [(i, t, "s") for i, t in enumerate(texts)]), default_vocabulary()).collect())
+    for i, text in enumerate(texts):
+        ids = [token for _, _, tokens in docs[i] for token in tokens]
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids + [1]
+
+
 def test_repeated_rows_and_empty_tables(spark):
     twice = documents(spark, [(3, "same words here", "s")] * 2)
     assert len(pack_documents(twice, default_vocabulary()).collect()) == 2

@@ -1,5 +1,6 @@
 import numpy as np
 import pandas as pd
+import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.samples import documents, odd_rows, prose
@@ -73,7 +74,7 @@ def test_runs_are_linked_across_batches():
     keys = np.sort(np.append(rng.integers(0, 300, 900), [70] * 80))
     points = rng.integers(0, 2**63, 980) & ~0xFF | rng.integers(0, 256, 980)
     points = np.where(rng.random(980) < 0.7, keys * 7919 + (points & 15), points)
-    rows = pd.DataFrame({"part": 0, "bits": keys, "fingerprint": points})
+    rows = pd.DataFrame({"mask": 0, "bits": keys, "fingerprint": points})
     for size in (1, 7, 64, 980):
         batches = (rows.iloc[i : i + size] for i in range(0, len(rows), size))
         links = np.concatenate([simhash.links_in_runs(p, ends, 4) for p, ends in simhash._whole_runs(batches)])
@@ -90,6 +91,23 @@ def joined(links):
     return set(groups.values()) - {g for g in groups.values() if len(g) == 1}
 
 
+def test_splitting_crowded_groups_loses_no_near_pair(spark):
+    rng = np.random.default_rng(6)
+    shared = int(rng.integers(0, 2**63)) & ~0xFFFFFFFFFF  # the upper bits are the same in all
+    points = {shared | int(low) for low in rng.integers(0, 2**40, 3000)}
+    points |= {p ^ sum(1 << int(b) for b in rng.choice(40, 4, replace=False)) for p in list(points)[:300]}
+    points = np.array(sorted(points), np.int64)
+    distinct = spark.createDataFrame([(int(p),) for p in points], "fingerprint bigint")
+    masks = [0xFFFFF << 44, 0xFF << 56 | 0xFF, 0xFFFF]
+    groups = simhash.grouped_by_bits(distinct.crossJoin(spark.createDataFrame([(simhash._signed(m),) for m in masks], "mask bigint")))
+    split = simhash.split_crowds(groups, masks, 4, crowd=500)
+    assert split.groupBy("mask", "bits").count().agg({"count": "max"}).first()[0] <= 500
+    assert joined(simhash.near_links(distinct, 4, 6).toPandas().to_numpy()) == joined(simhash.tree_links(points, 4))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(simhash.split_crowds, "__defaults__", (500,))
+        assert joined(simhash.near_links(distinct, 4, 6).toPandas().to_numpy()) == joined(simhash.tree_links(points, 4))
+
+
 def test_components_of_chains_stars_and_repeated_links(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7), (101, 100), (200, 201)]
     roots = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}

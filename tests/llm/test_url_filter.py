@@ -1,6 +1,9 @@
 import re
 
-from tidyfeed.llm.url_filter import judge_urls
+import numpy as np
+import pandas as pd
+
+from tidyfeed.llm import url_filter
 
 RULES = [("org", "/", "allow"), ("bad.org", "/x/", "block"), ("com", "/de/", "block")]
 
@@ -26,6 +29,11 @@ def pages(spark, urls):
     return spark.createDataFrame([(i, u, "h", "p", "v") for i, u in enumerate(urls)], "page_id bigint, url string, host string, path string, verdict string")
 
 
+def judge_urls(pages, outcomes, rules):
+    table = pages.sparkSession.createDataFrame(rules, "rule_host string, prefix string, decision string")
+    return url_filter.judge_urls(pages, outcomes, table)
+
+
 def outcomes(spark, rows):
     return spark.createDataFrame(rows, "url string, bad boolean")
 
@@ -47,9 +55,24 @@ def test_reputation_needs_evidence_and_is_inherited(spark):
     asked = ["http://a.farm.net/9", "http://b.farm.net/9", "http://new.net/9", "http://s1.fine.net/9", "http://unseen.se/9"]
     judged = judge_urls(pages(spark, asked * 2), outcomes(spark, labelled), []).collect()
     verdicts = {(r.page_id % 5, r.verdict) for r in judged}
-    assert len(judged) == 10
+    assert len(judged) == 10 and all(0 <= r.bad_rate_bound <= 1 for r in judged)
     assert verdicts == {(0, "block"), (1, "block"), (2, "allow"), (3, "allow"), (4, "allow")}
 
 
+def test_quantiles_of_the_beta_distribution():
+    rng = np.random.default_rng(8)
+    a, b = (pd.Series(x) for x in ([3.0, 20.0, 150.0, 0.8, 5000.0, 40.0], [40.0, 20.0, 9.0, 30.0, 70.0, 0.3]))
+    for share in (0.05, 0.5):
+        for i, bound in enumerate(url_filter.beta_quantile(a, b, share)):
+            assert abs((rng.beta(a[i], b[i], 200_000) < bound).mean() - share) < 0.01, (a[i], b[i])
+
+
+def test_registered_domains(spark):
+    cases = {"shop.com.sg": "shop.com.sg", "a.shop.com.sg": "shop.com.sg", "x.y.de": "y.de", "me.github.io": "me.github.io", "b.me.github.io": "me.github.io", "localhost": "localhost"}
+    hosts = spark.createDataFrame([(h,) for h in cases], "host string")
+    labels = url_filter.suffix_labels(hosts.host, url_filter.SHARED_DOMAINS)
+    assert {r.host: r.domain for r in hosts.select("host", url_filter._last_labels(hosts.host, labels + 1).alias("domain")).collect()} == cases
+
+
 def test_empty_table(spark):
     assert judge_urls(pages(spark, []), outcomes(spark, [("http://a.net/", True)]), RULES).count() == 0

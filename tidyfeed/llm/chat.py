@@ -1,9 +1,9 @@
 """Format conversations as training text whose turns and loss mask can be read back exactly.
 
-A turn opens with its role and closes with an end mark; adjacent turns of the same role share one
-opening and are divided by a mark of their own. Marks start with ``<|``. Where a text holds ``<``,
+A turn opens with its role on a line of its own and closes with an end mark; adjacent turns of the
+same role share one opening and are divided by a mark of their own. Marks start with ``<|``. Where a text holds ``<``,
 any backslashes and ``|``, one more backslash goes in between, so no text can look like a mark and
-taking one backslash out restores it.
+taking one backslash out restores it. Line breaks in a role are written as ``%0A``, and ``%`` as ``%25``.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def format_conversations(
         turns = F.col("turns")
         joins_last = one.role.eqNullSafe(F.get(turns, i - 1).role)
         joins_next = one.role.eqNullSafe(F.get(turns, i + 1).role)
-        head = F.when(joins_last, F.lit(NEXT)).otherwise(F.concat(F.lit(OPEN), escaped(one.role), F.lit("\n")))
+        head = F.when(joins_last, F.lit(NEXT)).otherwise(F.concat(F.lit(OPEN), on_one_line(escaped(one.role)), F.lit("\n")))
         tail = F.when(joins_next, F.lit("")).otherwise(F.lit(CLOSE))
         return F.array(
             F.struct(head.alias("text"), F.lit(False).alias("loss")),
@@ -60,6 +60,14 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", r"<$1|")
 
 
+def on_one_line(role: Column) -> Column:
+    return F.replace(F.replace(role, F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
+
+
+def with_line_breaks(role: Column) -> Column:
+    return F.replace(F.replace(role, F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
+
+
 def formatted(segments: Column) -> Column:
     """The training text."""
     return F.array_join(F.transform(segments, lambda s: s.text), "")
@@ -78,7 +86,7 @@ def read_turns(text: Column) -> Column:
         role = F.substring_index(F.substr(block, F.lit(len(OPEN) + 1)), "\n", 1)
         body = F.substr(block, F.char_length(role) + len(OPEN) + 2)
         return F.transform(
-            F.split(body, r"<\|next\|>"), lambda t: F.struct(unescaped(role).alias("role"), unescaped(t).alias("text"))
+            F.split(body, r"<\|next\|>"), lambda t: F.struct(unescaped(with_line_breaks(role)).alias("role"), unescaped(t).alias("text"))
         )
 
     return F.flatten(F.transform(blocks, of_block))

@@ -1,9 +1,9 @@
 """Find licence statements in texts by ordered signature rules.
 
 A text is reduced to lower-case words. Each rule has a keyword that all its matches hold; a cheap
-test for it decides whether the rule's regular expression is worth a try. Rules have priorities: a detection that lies inside another
-one of at least its priority is suppressed, so "Apache License" within a full Apache 2.0 notice
-does not count as a licence of its own.
+test for it decides whether the rule's regular expression is worth a try. Rules have priorities: a
+detection that lies inside another one of at least its priority is suppressed, so "Apache License"
+within a full Apache 2.0 notice does not count as a licence of its own.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ LICENSES = (
     ("gpl-2.0", "general public", "(?:gnu )?general public license (?:version |v)2(?: 0)?", "gpl 2 0(?: only| or later)?"),
     ("gpl-3.0", "general public", "(?:gnu )?general public license (?:version |v)3(?: 0)?", "gpl 3 0(?: only| or later)?"),
     ("lgpl", "general public", "(?:gnu )?(?:lesser|library) general public license", "lgpl"),
+    ("lgpl-2.0", "general public", "(?:gnu )?library general public license (?:version |v)2(?: 0)?", "lgpl 2 0(?: only| or later)?"),
     ("lgpl-2.1", "general public", "(?:gnu )?lesser general public license (?:version |v)2 1", "lgpl 2 1(?: only| or later)?"),
     ("lgpl-3.0", "general public", "(?:gnu )?lesser general public license (?:version |v)3(?: 0)?", "lgpl 3 0(?: only| or later)?"),
     ("agpl", "general public", "(?:gnu )?affero general public license", "agpl"),
@@ -161,7 +162,7 @@ def signature_rules() -> tuple[Rule, ...]:
     rules += [_rule("sentence", *sentence, 90) for sentence in SENTENCES]
     for label, keyword, name, identifier in LICENSES:
         rules.append(_rule("name", label, keyword, name, 60))
-        rules.append(_rule("grant", label, keyword, GRANT + f"(?:{name})", 80))
+        rules.append(_rule("grant", label, keyword, GRANT + f"(?P<name>{name})", 80))
         if identifier:
             rules.append(_rule("identifier", label, "spdx license identifier", f"spdx license identifier (?:{identifier})", 100))
     return tuple(sorted(rules, key=lambda rule: -rule.priority))
@@ -185,24 +186,29 @@ def scan_text(text: bytes) -> tuple[int, list[dict]]:
     found = []
     for rule in signature_rules():
         if rule.keyword in present:
-            found += [(m.start(), m.end(), rule) for m in rule.pattern.finditer(joined)]
+            found += [(m.start(), m.end(), rule, _name_start(m)) for m in rule.pattern.finditer(joined)]
     if not found:
         return len(words), []
     spaces = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
-    found.sort(key=lambda d: (d[0], -d[1], -d[2].priority))
+    found.sort(key=lambda d: (d[0], -d[1], -d[2].priority, d[3]))  # of equal spans, the longest name first
     firsts = np.searchsorted(spaces, [d[0] for d in found]).tolist()
     lasts = np.searchsorted(spaces, [d[1] for d in found]).tolist()
     return len(words), [
         {"rule": r.kind, "label": r.label, "first_word": a, "last_word": b, "priority": r.priority, "suppressed": hidden}
-        for (_, _, r), a, b, hidden in zip(found, firsts, lasts, suppressed(found))
+        for (_, _, r, _), a, b, hidden in zip(found, firsts, lasts, suppressed(found))
     ]
 
 
-def suppressed(found: list[tuple[int, int, Rule]]) -> list[bool]:
+def _name_start(match: re.Match) -> int:
+    """Where the licence's own name begins, behind words such as "licensed under the"."""
+    return match.start("name") if "name" in match.re.groupindex else match.start()
+
+
+def suppressed(found: list[tuple[int, int, Rule, int]]) -> list[bool]:
     """Which detections lie inside another of at least their priority; they come by start, longest first."""
     reach: dict[int, int] = {}  # priority: furthest end so far
     out = []
-    for _, end, rule in found:
+    for _, end, rule, _ in found:
         out.append(any(end <= far for priority, far in reach.items() if priority >= rule.priority))
         reach[rule.priority] = max(reach.get(rule.priority, 0), end)
     return out

@@ -35,6 +35,7 @@ def nearest_vectors(
 
     ``score`` is the Euclidean distance of the original vectors in double precision; ties go to the
     smaller id. A query never finds its own id, and gets all vectors if there are fewer than ``k``.
+    A repeated query id is searched once, with the smallest of its vectors.
     Rows with a NULL id, and vectors that are NULL, empty, all zeros or hold NULL, NaN or infinite
     components, take no part; vectors are compared with those of their own length. Repeated
     rows are candidates of their own. Empty tables give no rows; other columns are not read.
@@ -42,7 +43,8 @@ def nearest_vectors(
     Memory of a task is bounded by the two block sizes, whatever the tables' sizes.
     """
     ship_package(vectors.sparkSession)
-    rows, asked = _usable(vectors, id_col, vector_col), _usable(queries, id_col, vector_col)
+    rows = _usable(vectors, id_col, vector_col)
+    asked = _usable(queries, id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector"))
     row_blocks = max(1, -(-rows.count() // block_rows))
     query_blocks = max(1, -(-asked.count() // block_queries))
     keys = ["size", "row_block", "query_block"]

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyfeed.llm.vocabulary import id_encoder, read_vocabulary
+from tidyfeed.llm.vocabulary import encode_text, id_encoder, read_vocabulary
 from tidyfeed.session import ship_package
 
 SENTENCE_PENALTY = 4
@@ -50,13 +50,12 @@ def pack_documents(
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = id_encoder(vocabulary.value)
         stream = TokenStream(window, *_cut_tables(vocabulary.value), first_sequence=TaskContext.get().partitionId() << 33)
         kind = None
         for batch in batches:
             kind = batch.schema.field(0).type
             for doc, text in zip(batch.column(0), batch.column(1)):
-                ids = encoder.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                ids = encode_text(vocabulary.value, text.as_py() or "")
                 stream.add(doc.as_py(), np.append(ids, np.uint32(end_id)))
                 if stream.size >= STREAM_TOKENS:
                     yield _record_batch(stream.packed(more=True), kind)

@@ -91,7 +91,8 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     doc_id = F.regexp_extract(url_filter.path_of(F.col("url")), r"^/[a-z]+/(\d{1,18})(?:\D|$)", 1).try_cast("bigint")
     labels = read_table(spark, root, "labels").select("doc_id", (F.col("toxic") == 1).alias("bad"))
     outcomes = pages.select("url", doc_id.alias("doc_id")).join(labels, "doc_id").select("url", "bad")
-    return url_filter.judge_urls(pages, outcomes, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "bad_rate_bound")
+    rules = spark.createDataFrame(URL_RULES, "rule_host string, prefix string, decision string")
+    return url_filter.judge_urls(pages, outcomes, rules).select("page_id", "host", "path", "rule", "verdict", "bad_rate_bound")
 
 
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,9 @@ def computed_once(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and keep it in the shared checkpoint folder.
 
     Later steps read the stored rows, so nothing is computed twice and a lost executor costs only
-    its running tasks. Meant for narrow tables (ids, hashes, counts), not for texts.
+    its running tasks. Meant for narrow tables (ids, hashes, counts), not for texts. The stored rows
+    outlive the job: Spark deletes them itself if ``spark.cleaner.referenceTracking.cleanCheckpoints``
+    is true, otherwise whoever keeps the checkpoint folder does.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint()

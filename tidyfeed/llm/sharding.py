@@ -1,6 +1,6 @@
 """Spread documents over shards in a reproducible random order that can be computed, not stored.
 
-Documents get global row numbers by id. A Feistel permutation of those numbers, keyed by a seed,
+Documents get global row numbers by a hash. A Feistel permutation of those numbers, keyed by a seed,
 is the shuffle: position ``p`` lies in shard ``p mod shards`` at slot ``p div shards``. Anyone who
 knows the seed and the number of rows can compute where row ``n`` went.
 """
@@ -12,29 +12,31 @@ from pyspark.sql import functions as F
 
 ROUNDS = 6
 WALK = 16
-BUCKETS = 1024
+LEAST_BUCKETS = 1024
+ROWS_PER_BUCKET = 1 << 20
 
 
 def assign_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", seed: int = 17) -> DataFrame:
     """The input's rows and columns with ``row_number``, ``shard`` and ``slot``.
 
     Shard sizes differ by one row at most and slots count from 0 without gaps. Row numbers follow
-    a hash of the id, then the id, then the row's content, so they do not depend on files or
-    partitions; equal rows are interchangeable and NULL ids are numbered like others. Input
+    a hash of the whole row, then the id, so they do not depend on files or partitions; equal rows
+    are interchangeable, and rows without an id or with a common one are spread like others. Input
     columns named like the three new ones are replaced. An empty table gives no rows.
     """
-    bucket = F.pmod(F.xxhash64(F.col(id_col)), F.lit(BUCKETS))
-    sizes = docs.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("rows"))
-    in_order = Window.orderBy("bucket")  # over one row per bucket, a fixed number
+    buckets = max(LEAST_BUCKETS, docs.count() // ROWS_PER_BUCKET)
+    hashed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("key")).withColumn("hash", F.xxhash64("key", "row"))
+    hashed = hashed.withColumn("bucket", F.pmod("hash", F.lit(buckets)))
+    sizes = hashed.groupBy("bucket").agg(F.count("*").alias("rows"))
+    in_order = Window.orderBy("bucket")  # over one row per bucket
     offsets = sizes.select(
         "bucket",
         (F.sum("rows").over(in_order) - F.col("rows")).alias("first"),
         F.sum("rows").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("total"),
     )
-    within = Window.partitionBy("bucket").orderBy("key", F.xxhash64("row"))
+    within = Window.partitionBy("bucket").orderBy("hash", "key")
     numbered = (
-        docs.select(F.struct("*").alias("row"), F.col(id_col).alias("key"), bucket.alias("bucket"))
-        .withColumn("place", F.row_number().over(within))
+        hashed.withColumn("place", F.row_number().over(within))
         .join(F.broadcast(offsets), "bucket")
         .select("row", "total", (F.col("first") + F.col("place") - 1).alias("number"))
         .withColumn("position", shuffled_position(F.col("number"), F.col("total"), seed))

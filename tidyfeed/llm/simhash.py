@@ -2,7 +2,7 @@
 
 Equal fingerprints are merged first. Two fingerprints within the allowed distance agree on some
 blocks of their bits, so grouping by every choice of blocks brings each such pair together at
-least once. Within a group, a table holds each fingerprint's Hamming distances to fixed reference
+least once. A crowded group is cut once more, by parts of the bits it does not share. Within a group, a table holds each fingerprint's Hamming distances to fixed reference
 fingerprints: by the triangle inequality two fingerprints are too far apart if any of these
 distances differ by more than the limit. Survivors are compared bit by bit. Only links that join
 something new are passed on, so a group of many near copies gives a tree, not all its pairs.
@@ -10,12 +10,12 @@ something new are passed on, so a group of many near copies gives a tree, not al
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -26,6 +26,7 @@ from tidyfeed.session import ship_package
 BITS = 64
 SEED = 42
 SHORT_RUN = 16
+CROWD = 2048
 PIVOTS = np.random.default_rng(1).integers(0, 2**BITS, 16, dtype=np.uint64)
 
 
@@ -109,25 +110,59 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 def near_links(distinct: DataFrame, max_bits: int, blocks: int) -> DataFrame:
     """Links ``a``, ``b`` that connect every two fingerprints at most ``max_bits`` apart."""
-    edges = [round(i * BITS / blocks) for i in range(blocks + 1)]
-    block_masks = [(1 << hi) - (1 << lo) for lo, hi in zip(edges, edges[1:])]
-    masks = [sum(chosen) for chosen in combinations(block_masks, blocks - max_bits)]
-    keys = F.array(*[F.struct(F.lit(i).alias("part"), F.col("fingerprint").bitwiseAND(F.lit(_signed(m))).alias("bits")) for i, m in enumerate(masks)])
+    masks = [sum(chosen) for chosen in combinations(_parts(range(BITS), blocks), blocks - max_bits)]
+    groups = grouped_by_bits(distinct.select("fingerprint", F.explode(F.array(*map(_literal, masks))).alias("mask")))
+    groups = split_crowds(groups, masks, max_bits)
 
     def linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for points, run_ends in _whole_runs(batches):
             yield pd.DataFrame(links_in_runs(points, run_ends, max_bits), columns=["a", "b"])
 
     return (
-        distinct.select("fingerprint", F.explode(keys).alias("key"))
-        .select("key.part", "key.bits", "fingerprint")
-        .repartition("part", "bits")
-        .sortWithinPartitions("part", "bits")
+        groups.repartition("mask", "bits")
+        .sortWithinPartitions("mask", "bits")
         .mapInPandas(linked, "a bigint, b bigint")
         .distinct()
     )
 
 
+def grouped_by_bits(masked: DataFrame) -> DataFrame:
+    """``mask``, the ``bits`` of the fingerprint under it, and the ``fingerprint``: equal masks and bits are a group."""
+    return masked.select("mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits"), "fingerprint")
+
+
+def split_crowds(groups: DataFrame, masks: list[int], max_bits: int, crowd: int = CROWD) -> DataFrame:
+    """The groups, those of more than ``crowd`` fingerprints replaced by smaller ones.
+
+    The bits outside a group's mask are cut into ``max_bits + 1`` parts. Two near fingerprints of the
+    group differ in ``max_bits`` of them at most, so they agree on one part and meet again there.
+    """
+    key = ["mask", "bits"]
+    crowded = computed_once(groups.groupBy(*key).count().where(F.col("count") > crowd).select(*key))
+    if crowded.isEmpty():
+        return groups
+    finer = [
+        F.when(F.col("mask") == _literal(mask), F.array(*[_literal(mask | part) for part in _parts(_unset_bits(mask), max_bits + 1)]))
+        for mask in masks
+    ]
+    split = groups.join(crowded, key, "left_semi").select("fingerprint", F.explode(F.coalesce(*finer)).alias("mask"))
+    return groups.join(crowded, key, "left_anti").union(grouped_by_bits(split))
+
+
+def _parts(bits: Sequence[int], parts: int) -> list[int]:
+    """Masks that divide ``bits`` into parts of nearly equal size."""
+    edges = [round(i * len(bits) / parts) for i in range(parts + 1)]
+    return [sum(1 << bit for bit in bits[lo:hi]) for lo, hi in zip(edges, edges[1:])]
+
+
+def _unset_bits(mask: int) -> list[int]:
+    return [bit for bit in range(BITS) if not mask >> bit & 1]
+
+
+def _literal(mask: int) -> Column:
+    return F.lit(_signed(mask)).cast("bigint")
+
+
 def _signed(mask: int) -> int:
     return mask - (1 << BITS) if mask >> (BITS - 1) else mask
 
@@ -140,12 +175,12 @@ def _whole_runs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, n
     waiting: list[pd.DataFrame] = []
     for batch in batches:
         first, last = batch.iloc[0], batch.iloc[-1]
-        goes_on = first["part"] == last["part"] and first["bits"] == last["bits"]
-        if waiting and goes_on and (waiting[-1][["part", "bits"]].iloc[-1] == last[["part", "bits"]]).all():
+        goes_on = first["mask"] == last["mask"] and first["bits"] == last["bits"]
+        if waiting and goes_on and (waiting[-1][["mask", "bits"]].iloc[-1] == last[["mask", "bits"]]).all():
             waiting.append(batch)
             continue
         rows = pd.concat([*waiting, batch])
-        open_run = (rows["part"] == last["part"]) & (rows["bits"] == last["bits"])
+        open_run = (rows["mask"] == last["mask"]) & (rows["bits"] == last["bits"])
         waiting = [rows[open_run]]
         yield _runs_of_several(rows[~open_run])
     if waiting:
@@ -153,8 +188,8 @@ def _whole_runs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, n
 
 
 def _runs_of_several(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    part, bits, points = (rows[c].to_numpy() for c in ("part", "bits", "fingerprint"))
-    starts = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (bits[1:] != bits[:-1]))[: len(points)])
+    mask, bits, points = (rows[c].to_numpy() for c in ("mask", "bits", "fingerprint"))
+    starts = np.flatnonzero(np.append(True, (mask[1:] != mask[:-1]) | (bits[1:] != bits[:-1]))[: len(points)])
     sizes = np.diff(starts, append=len(points))
     several = np.repeat(sizes > 1, sizes)
     ends = np.cumsum(sizes[sizes > 1])
