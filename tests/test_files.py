@@ -26,6 +26,8 @@ def odd_orders(spark):
         (3, 11, " lmp-2 ", 0, None, "   ", "2024-1-5", T(2024, 1, 6)),
         (3, 11, " lmp-2 ", 0, None, "   ", "2024-1-5", T(2024, 1, 6)),
         (None, 12, "Zoë-Brønvik", -1, "-$50.00", "UPPER", "1/5/2024", T(2024, 1, 7, 23, 59, 59)),
+        (4, 12, "A-1", 1, "1.00", "On hold,\ncall first\r\n\n", "\r", T(2024, 1, 8)),
+        (5, 12, "\n", 1, "2.00", 'a "quoted"\n"line"', " \n ", T(2024, 1, 9)),
     ]
     return spark.createDataFrame(rows, schemas.ORDERS_FEED)
 
@@ -45,6 +47,13 @@ def test_orders_csv_round_trip_keeps_padding_quotes_and_nulls(spark):
     assert sorted_rows(back) == sorted_rows(source)
 
 
+def test_orders_csv_with_windows_line_ends(spark):
+    folder = local(work_dir(spark, "csv-crlf"))
+    with open(f"{folder}/part.csv", "w", newline="") as out:
+        out.write(",".join(schemas.ORDERS_FEED.names) + '\r\n7,1,"a\nb",1,2.00,x,2024-01-01,2024-01-01 00:00:00\r\n')
+    assert tuple(files.read_orders_csv(spark, folder).first()) == (7, 1, "a\nb", 1, "2.00", "x", "2024-01-01", T(2024, 1, 1))
+
+
 def test_orders_csv_header_and_field_errors_fail(spark):
     folder = local(work_dir(spark, "csv-bad"))
     os.makedirs(f"{folder}/a")
@@ -80,6 +89,13 @@ def test_rejects_keep_good_lines_and_set_aside_bad_ones(spark):
     assert all(r.source_file.endswith("part.csv") for r in rejects.collect())
 
 
+def test_rejects_keep_texts_with_line_breaks(spark):
+    folder = work_dir(spark, "csv-breaks")
+    files.write_orders_csv(odd_orders(spark), f"{folder}/in")
+    orders, rejects = refresh.ingest_orders_with_rejects(spark, f"{folder}/in", f"{folder}/out")
+    assert sorted_rows(orders) == sorted_rows(odd_orders(spark)) and rejects.count() == 0
+
+
 def odd_customers(spark):
     d = dt.date(2024, 1, 1)
     rows = [
@@ -138,16 +154,18 @@ def test_infer_schema_of_landed_files(spark):
 
 
 # The texts below are made up to be deliberately malformed.
-@pytest.mark.parametrize("line", ['{"customer_id": 1} {"customer_id": 2}', '[{"customer_id": 1}, {"customer_id": 2}]', "7", '{"customer_id": 1'])
+@pytest.mark.parametrize("line", ['{"customer_id": 1} {"customer_id": 2}', '[{"customer_id": 1}, {"customer_id": 2}]', "7", '{"customer_id": 1', '{"customer_id": 1}]',
+                                  '{"customer_id": 1}] trash [', '{"customer_id": 1} trash', "{'customer_id': 1}", '{"customer_id": 1},'])
 def test_json_lines_hold_one_object_each(spark, line):
     folder = local(work_dir(spark, "jsonl-one"))
     with open(f"{folder}/part.json", "w") as out:
         out.write('{"customer_id": 5}\n\n' + line + "\n")
-    with pytest.raises(Exception, match="not one JSON object"):
+    with pytest.raises(Exception, match="(?i)not one JSON object|malformed"):
         files.read_customers_json_lines(spark, folder).collect()
 
 
-@pytest.mark.parametrize("text", ['[{"customer_id": 1}]\n[{"customer_id": 2}]', '{"customer_id": 1}', "[", " "])
+@pytest.mark.parametrize("text", ['[{"customer_id": 1}]\n[{"customer_id": 2}]', '{"customer_id": 1}', "[", " ",
+                                  '[{"customer_id": 1}]] trash', '[{"customer_id": 1}] trash', '[{"customer_id": 1}],'])
 def test_json_array_files_hold_one_array_each(spark, text):
     folder = local(work_dir(spark, "array-one"))
     with open(f"{folder}/part.json", "w") as out:

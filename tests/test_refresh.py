@@ -53,8 +53,7 @@ def test_landing_refresh_matches_whole_table_stages_and_restarts(spark):
     assert job.run(max_landings=2) == 2
     # A restart that finds one landing stored but not recorded applies it again harmlessly.
     rows = orders.where(F.col("batch_id") == 2)
-    job.orders_delta(3, 2, rows)
-    job.upsert_orders(rows)
+    job.landed.store("orders", rows, F.col("batch_id"))
     again = incremental.LandingRefresh(spark, orders, customers, landed, state)
     assert again.run() == 2
     assert again.run() == 0
@@ -64,7 +63,7 @@ def test_landing_refresh_matches_whole_table_stages_and_restarts(spark):
     assert counts == {"orders_deduped": 8, "clean_orders": 6, "customer_order_summary": 5, "tag_revenue": 3}
 
 
-def test_a_stop_at_any_step_leaves_whole_landings_only(spark, monkeypatch):
+def test_a_stop_at_any_step_leaves_whole_landings_only(spark):
     orders, customers, landed = sample_orders(spark), sample_customers(spark), sample_manifest(spark)
     state = work_dir(spark, "stops")
 
@@ -72,26 +71,34 @@ def test_a_stop_at_any_step_leaves_whole_landings_only(spark, monkeypatch):
         return incremental.LandingRefresh(spark, orders, customers, landed, state)
 
     def contents(refresh):
-        return [sorted(map(repr, t.collect())) for t in (refresh.orders.read(), refresh.customers.read(), refresh.current_summary())]
+        return [sorted(map(repr, t.collect())) for t in (refresh.orders(), refresh.customers(), refresh.current_summary())]
+
+    def stop(*_, **__):
+        raise KeyboardInterrupt
 
     job().run(max_landings=2)
     before = contents(job())
-    for step in ("upsert_orders", "apply_summary_delta"):
+    for owner, step in ((lambda job: job, "store_changes"), (lambda job: job.landed, "record")):
         stopped = job()
-        whole = getattr(stopped, step)
-
-        def stop_after(*args, whole=whole):
-            whole(*args)
-            raise KeyboardInterrupt
-
-        monkeypatch.setattr(stopped, step, stop_after)
+        setattr(owner(stopped), step, stop)
         with pytest.raises(KeyboardInterrupt):
             stopped.run()
         assert contents(job()) == before
+    # A part of a landing that a stopped write may leave behind, made up here.
+    orders.where("order_id = 105").withColumn("landing", F.lit(2)).write.partitionBy("landing").mode("append").parquet(f"{state}/orders")
+    assert contents(job()) == before
     job().run()
     direct = incremental.LandingRefresh(spark, orders, customers, landed, work_dir(spark, "no-stops"))
     direct.run()
     assert contents(job()) == contents(direct)
+    assert job().landed.rows("orders").count() == orders.count()
+
+
+def test_landings_without_a_manifest_row_are_taken_in_last(spark):
+    orders, customers = sample_orders(spark), sample_customers(spark)
+    job = incremental.LandingRefresh(spark, orders, customers, sample_manifest(spark).where("batch_id != 1"), work_dir(spark, "unnamed"))
+    assert [landing.batch_id for landing in job.pending(("orders", "customers"))] == [3, 2, 4, 1]
+    assert job.run() == 4 and job.landed.rows("orders").count() == orders.count()
 
 
 def test_summary_follows_a_copy_that_changes_customer_or_becomes_unusable(spark):
@@ -111,13 +118,11 @@ def test_summary_follows_a_copy_that_changes_customer_or_becomes_unusable(spark)
     assert sorted((r.customer_id, r.order_count, r.total_revenue) for r in job.current_summary().collect()) == [(2, 1, 10.0)]
 
 
-def test_append_landings_once(spark):
-    orders, landed = sample_orders(spark), sample_manifest(spark)
-    folder = work_dir(spark, "append")
-    once = incremental.append_landings_once(orders, landed, f"{folder}/t", f"{folder}/ledger")
-    twice = incremental.append_landings_once(orders, landed, f"{folder}/t", f"{folder}/ledger")
-    assert once.count() == twice.count() == orders.count()
-    assert sorted(map(tuple, twice.collect()), key=repr) == sorted(map(tuple, orders.collect()), key=repr)
+def test_landings_are_appended_once(spark):
+    orders = sample_orders(spark)
+    job = incremental.LandingRefresh(spark, orders, sample_customers(spark), sample_manifest(spark), work_dir(spark, "append"), keep_summary=False)
+    assert [job.run(feeds=("orders",)) for _ in range(2)] == [2, 0]
+    assert rows_of(job.landed.rows("orders")) == rows_of(orders)
 
 
 def test_command_line_refresh_from_landed_files(spark):
@@ -137,22 +142,6 @@ def test_command_line_refresh_from_landed_files(spark):
     }
 
 
-def test_half_written_delta_is_computed_again(spark):
-    orders, customers, landed = sample_orders(spark), sample_customers(spark), sample_manifest(spark)
-    state = work_dir(spark, "half-written")
-    job = incremental.LandingRefresh(spark, orders, customers, landed, state)
-    # A folder without its completion marker, as a stopped write leaves it.
-    stray = f"{state}/summary_deltas/seq=2/batch=1"
-    spark.createDataFrame([(1,)], "x int").write.parquet(stray)
-    import os
-
-    local = stray[len("file:"):] if stray.startswith("file:") else stray
-    os.remove(os.path.join(local, "_SUCCESS"))
-    job.run()
-    expected = stages.customer_order_summary(stages.clean_orders(stages.dedupe_orders(orders)), stages.latest_customers(customers))
-    assert sorted(map(tuple, job.current_summary().collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
-
-
 def rows_of(df):
     return sorted(map(repr, df.collect()))
 
@@ -164,7 +153,7 @@ def test_landings_applied_in_groups_give_the_same_tables(spark, per_commit):
     assert grouped.run(per_commit=per_commit) == 4 and grouped.run(per_commit=per_commit) == 0
     single = incremental.LandingRefresh(spark, *feeds, work_dir(spark, "single"))
     single.run()
-    for read in (lambda job: job.orders.read(), lambda job: job.customers.read(), lambda job: job.current_summary()):
+    for read in (lambda job: job.orders(), lambda job: job.customers(), lambda job: job.current_summary()):
         assert rows_of(read(grouped)) == rows_of(read(single))
 
 
@@ -173,10 +162,11 @@ def test_withdrawn_landing_leaves_no_trace(spark, withdrawn):
     orders, customers, landed = sample_orders(spark), sample_customers(spark), sample_manifest(spark)
     job = incremental.LandingRefresh(spark, orders, customers, landed, work_dir(spark, "withdraw"))
     job.run()
-    without = incremental.LandingRefresh(spark, orders, customers, landed.where(F.col("batch_id") != withdrawn), work_dir(spark, "without"))
+    other = F.col("batch_id") != withdrawn
+    without = incremental.LandingRefresh(spark, orders.where(other), customers, landed.where(other), work_dir(spark, "without"))
     without.run()
     for _ in range(2):
         job.withdraw(withdrawn)
         assert job.run() == 0
-        assert rows_of(job.orders.read()) == rows_of(without.orders.read())
+        assert rows_of(job.orders()) == rows_of(without.orders())
         assert rows_of(job.current_summary()) == rows_of(without.current_summary())

@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidyfeed import schemas
@@ -160,3 +161,19 @@ def test_copy_ranks_for_hot_keys_match_brute_force(spark):
             present = [t for t in times if t is not None]
             assert present == sorted(present, reverse=True)
             assert times[len(present):] == [None] * (len(times) - len(present))
+
+
+def test_an_absurd_price_stops_no_other_total(spark):
+    # Made-up prices: one of 24 digits, one of 40, and one that is less than half a cent.
+    rows = [
+        (1, 1, "A", 1, "$10.00", "x", "2024-01-01", T(2024, 1, 1), 1),
+        (2, 2, "A", 3, "9" * 24, "x", "2024-01-01", T(2024, 1, 1), 1),
+        (3, 3, "A", 1, "9" * 40, "x", "2024-01-01", T(2024, 1, 1), 1),
+        (4, 4, "A", 1, "0.004", "x", "2024-01-01", T(2024, 1, 1), 1),
+        (5, 1, "A", 1, "0.001", "x", "2024-01-01", T(2024, 1, 1), 1),
+    ]
+    clean = stages.clean_orders(stages.dedupe_orders(spark.createDataFrame(rows, schemas.RAW_ORDERS)))
+    customers = stages.latest_customers(spark.createDataFrame([], schemas.RAW_CUSTOMERS))
+    totals = {r.customer_id: r.total_revenue for r in stages.customer_order_summary(clean, customers).collect()}
+    assert totals == {1: 10.001, 2: pytest.approx(3e24), 3: pytest.approx(1e40), 4: 0.004}
+    assert checks.reconcile_revenue(clean, customers).first().balanced

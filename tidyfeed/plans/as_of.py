@@ -36,13 +36,13 @@ def monthly_revenue_restatement(raw_orders: DataFrame, manifest: DataFrame) -> D
     judged = clean.where(F.col("order_date").isNotNull()).select(
         month.alias("order_month"),
         "order_id",
-        F.col("line_total").cast("decimal(28,6)").alias("amount"),
+        F.col("line_total").alias("amount"),
         F.coalesce(reported, F.lit(False)).alias("reported"),
         "is_newest",
     )
 
     def figures(chosen: str, name: str) -> list[F.Column]:
-        revenue = F.coalesce(F.sum(F.when(F.col(chosen), F.col("amount"))).cast("double"), F.lit(0.0))
+        revenue = F.coalesce(F.sum(F.when(F.col(chosen), F.col("amount"))), F.lit(0.0))
         return [F.count(F.when(F.col(chosen), F.col("order_id"))).alias(f"{name}_orders"), revenue.alias(f"{name}_revenue")]
 
     counted = judged.where("reported OR is_newest")

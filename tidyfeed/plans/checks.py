@@ -97,18 +97,18 @@ def reconcile_revenue(clean: DataFrame, latest: DataFrame, sentinel: int = 0) ->
     """Attributed plus unassigned revenue against total clean revenue, in cents.
 
     Uses the summary without a threshold. Sums are exact decimals, so the check does not depend
-    on the order in which partitions are added up.
+    on the order in which partitions are added up. Amounts of 30 digits or more are in no figure.
     """
-    summary = stages.named_orders_per_customer(clean, latest, sentinel=sentinel)
+    summary = stages.named_orders_per_customer(clean, latest, sentinel=sentinel, total=stages.exact_sum)
     known = latest.where(F.col("customer_id").isNotNull()).select("customer_id", F.lit(True).alias("known")).distinct()
-    cents = F.col("revenue").cast("decimal(38,6)")
+    revenue = F.col("revenue")
     totals = summary.join(known, "customer_id", "left").agg(
-        F.sum(F.when(F.col("customer_id") != F.lit(sentinel), cents)).alias("attributed"),
-        F.sum(F.when(F.col("customer_id") == F.lit(sentinel), cents)).alias("unassigned"),
-        F.sum(F.when((F.col("customer_id") != F.lit(sentinel)) & F.col("known").isNull(), cents)).alias("unknown"),
+        F.sum(F.when(F.col("customer_id") != F.lit(sentinel), revenue)).alias("attributed"),
+        F.sum(F.when(F.col("customer_id") == F.lit(sentinel), revenue)).alias("unassigned"),
+        F.sum(F.when((F.col("customer_id") != F.lit(sentinel)) & F.col("known").isNull(), revenue)).alias("unknown"),
     )
-    clean_total = clean.agg(F.sum(F.col("line_total").cast("decimal(38,6)")).alias("clean_revenue"))
-    zero = F.lit(0).cast("decimal(38,6)")
+    clean_total = clean.agg(stages.exact_sum(F.col("line_total")).alias("clean_revenue"))
+    zero = F.lit(0).cast("decimal(38,9)")
     row = totals.select(
         F.round(clean_total.scalar(), 2).alias("clean_revenue"),
         F.round(F.coalesce("attributed", zero), 2).alias("attributed"),

@@ -1,57 +1,29 @@
-"""Landing-by-landing refresh: apply each landed object, in landing order, to current tables.
-
-Landings are applied in order of landed_at, ties by batch_id. Every applied landing is recorded
-in a ledger after its changes are stored, and a restart skips recorded landings. Current orders
-and customers are updated by recomputing the touched buckets from the stored rows and the
-landing, which is idempotent. The per-customer summary is updated by exact deltas: before the
-orders change, the landing's net change per customer (its new clean contributions minus those
-of the copies it replaces, in decimal) is stored under the landing's sequence number, and each
-summary row remembers the last sequence applied to it, so a landing applied again after a stop
-changes nothing twice. The work per landing grows with the landing and the buckets it touches,
-not with the whole table.
-
-The orchestration loop runs on the driver over manifest rows only (one row per landing); every
-data step is a Spark job over the landing's rows and the buckets they touch.
+"""Landing-by-landing refresh: take in each landed object, in landing order, and keep the views current.
+
+Landings are taken in order of landed_at, ties by batch_id. Each is stored once and recorded in the
+ledger of :mod:`tidyfeed.sources.landed_feeds`; a restart skips recorded landings. Current orders and
+customers are the newest rows of the landings that count. The per-customer summary is kept as
+changes: every commit stores new rows for the customers whose orders it touches, and a customer's
+newest row holds.
+
+The loop runs on the driver over manifest rows only, one per landing; every data step is a Spark job.
 """
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Iterator
+from itertools import batched, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
-from tidyfeed import schemas
 from tidyfeed.operators.dedup import latest_by_key
 from tidyfeed.plans import refresh, stages
 from tidyfeed.session import work_dir
 from tidyfeed.sources import tables
-from tidyfeed.sources.keyed_store import KeyedStore, Ledger, PublishLog
-
-CURRENT_ORDERS = schemas.RAW_ORDERS
-CURRENT_CUSTOMERS = schemas.RAW_CUSTOMERS
-SUMMARY_STATE = StructType(
-    [
-        StructField("customer_id", LongType()),
-        StructField("clean_rows", LongType()),
-        StructField("order_count", LongType()),
-        StructField("revenue", DecimalType(38, 6)),
-        StructField("applied_seq", LongType()),
-    ]
-)
-DELTA_COLUMNS = ["customer_id", "clean_rows", "order_count", "revenue"]
-
+from tidyfeed.sources.landed_feeds import LandedFeeds, Landing
 
-def landings_of(manifest: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
-    """Manifest rows (batch_id, feed, landed_at) of the landings of ``feeds``."""
-    return manifest.where(F.col("feed").isin(list(feeds))).select("batch_id", "feed", "landed_at")
-
-
-def landing_sequence(manifest: DataFrame, feeds: tuple[str, ...]) -> list[tuple[int, str]]:
-    """(batch_id, feed) of the landings of ``feeds`` in landing order (manifest rows only)."""
-    rows = landings_of(manifest, feeds).orderBy("landed_at", "batch_id").collect()
-    return [(r.batch_id, r.feed) for r in rows]
+SUMMARY_CHANGES = "customer_id bigint, order_count bigint, revenue double, commit bigint"
 
 
 def newest_orders(rows: DataFrame) -> DataFrame:
@@ -63,11 +35,10 @@ def newest_customers(rows: DataFrame) -> DataFrame:
 
 
 class LandingRefresh:
-    """Current orders, current customers and the per-customer summary, kept up to date landing
-    by landing under ``state_root``.
+    """Current orders, current customers and the per-customer summary of the landings taken in so far.
 
-    ``buckets`` sets how many hash buckets each current table is split into; choose it so a
-    bucket is about one file, since a landing rewrites every bucket it touches.
+    ``raw_orders`` and ``raw_customers`` hold what was delivered, ``manifest`` when; a landing that
+    the manifest does not name comes last. Without ``keep_summary`` no summary changes are stored.
     """
 
     def __init__(
@@ -77,207 +48,105 @@ class LandingRefresh:
         raw_customers: DataFrame,
         manifest: DataFrame,
         state_root: str,
-        buckets: int = 16,
         keep_summary: bool = True,
     ):
-        self.spark = spark
-        self.keep_summary = keep_summary
-        self.raw_orders = raw_orders
-        self.raw_customers = raw_customers
-        self.manifest = manifest
-        root = state_root.rstrip("/")
-        self.root = root
-        # One record per landing makes its changes to all three tables visible together.
-        self.log = PublishLog(spark, f"{root}/applied_landings")
-        self.orders = KeyedStore(spark, f"{root}/current_orders", "order_id", CURRENT_ORDERS, buckets, self.log)
-        self.customers = KeyedStore(spark, f"{root}/current_customers", "customer_id", CURRENT_CUSTOMERS, buckets, self.log)
-        self.summary = KeyedStore(spark, f"{root}/summary_state", "customer_id", SUMMARY_STATE, buckets, self.log)
-        self.ledger = Ledger(spark, f"{root}/applied_landings")
-
-    # -- single steps -------------------------------------------------------------------
-
-    def upsert_orders(self, rows: DataFrame) -> None:
-        self.orders.update(rows.select("order_id"), lambda current: newest_orders(current.unionByName(rows)))
-
-    def upsert_customers(self, rows: DataFrame) -> None:
-        self.customers.update(rows.select("customer_id"), lambda current: newest_customers(current.unionByName(rows)))
-
-    def _read_if_present(self, path: str) -> DataFrame | None:
-        """The table stored at ``path`` if a write of it completed (its ``_SUCCESS`` marker is
-        there); None otherwise, including after a write that stopped half way."""
-        try:
-            self.spark.read.text(f"{path}/_SUCCESS").count()
-        except Exception as error:
-            if "PATH_NOT_FOUND" in str(error):
-                return None
-            raise
-        return self.spark.read.parquet(path)
-
-    @staticmethod
-    def contributions(copies: DataFrame, sign: int = 1) -> DataFrame:
-        """What each order copy adds to its customer's summary row if it is the newest copy."""
-        clean = stages.clean_orders(copies.select(*stages.DEDUPED_COLUMNS))
-        return clean.select(
-            F.coalesce(F.col("customer_id"), F.lit(0)).alias("customer_id"),
-            F.lit(sign).cast("bigint").alias("clean_rows"),
-            (F.col("order_id").isNotNull().cast("bigint") * F.lit(sign)).alias("order_count"),
-            (F.col("line_total").cast("decimal(38,6)") * F.lit(sign)).cast("decimal(38,6)").alias("revenue"),
-        )
-
-    def orders_delta(self, seq: int, batch_id: int | str, rows: DataFrame) -> DataFrame:
-        """The landing's net change per customer key, stored before the orders change.
-
-        Found again (not recomputed) when the landing is applied again after a stop.
-        """
-        path = f"{self.root}/summary_deltas/seq={seq}/batch={batch_id}"
-        stored = self._read_if_present(path)
-        if stored is not None:
-            return stored
-        incoming = rows.select(F.col("order_id").alias("incoming_id")).distinct()
-        current = self.orders.read_for(rows.select("order_id"))
-        replaced = current.join(incoming, current["order_id"].eqNullSafe(incoming["incoming_id"]), "left_semi")
-        self.net_change(replaced, newest_orders(replaced.unionByName(rows))).write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def net_change(self, replaced: DataFrame, newest: DataFrame) -> DataFrame:
-        """What each customer's summary row gains when ``newest`` copies take the place of ``replaced`` ones."""
-        changes = self.contributions(newest).unionByName(self.contributions(replaced, -1))
-        return changes.groupBy("customer_id").agg(
-            F.sum("clean_rows").alias("clean_rows"),
-            F.sum("order_count").alias("order_count"),
-            F.sum("revenue").cast("decimal(38,6)").alias("revenue"),
-        )
-
-    def apply_summary_delta(self, seq: int, delta: DataFrame) -> None:
-        """Add a landing's delta to the summary rows it has not been added to yet."""
-        d = delta.select(*[F.col(c).alias(f"d_{c}") for c in DELTA_COLUMNS])
-
-        def compute(existing: DataFrame) -> DataFrame:
-            joined = existing.join(d, existing["customer_id"] == d["d_customer_id"], "full_outer")
-            apply = F.col("d_customer_id").isNotNull() & (F.col("applied_seq").isNull() | (F.col("applied_seq") < F.lit(seq)))
-
-            def add(c: str) -> F.Column:
-                base = F.coalesce(F.col(c), F.lit(0).cast(SUMMARY_STATE[c].dataType))
-                return F.when(apply, base + F.col(f"d_{c}")).otherwise(F.col(c)).cast(SUMMARY_STATE[c].dataType).alias(c)
-
-            return joined.select(
-                F.coalesce("customer_id", "d_customer_id").alias("customer_id"),
-                add("clean_rows"),
-                add("order_count"),
-                add("revenue"),
-                F.when(apply, F.lit(seq)).otherwise(F.col("applied_seq")).cast("bigint").alias("applied_seq"),
-            )
-
-        self.summary.update(delta.select("customer_id"), compute)
-
-    def apply_orders(self, seq: int, batch_id: int | str, rows: DataFrame) -> None:
-        """Apply landed orders: store their summary delta, update orders, then the summary."""
-        delta = self.orders_delta(seq, batch_id, rows) if self.keep_summary else None
-        self.upsert_orders(rows)
-        if delta is not None:
-            self.apply_summary_delta(seq, delta)
-
-    def apply_landings(self, seq: int, landings: list[tuple[int, str]]) -> None:
-        """Apply landings (batch_id, feed) as application number ``seq`` and record them, all in one commit."""
-        orders = [batch_id for batch_id, feed in landings if feed == "orders"]
-        customers = [batch_id for batch_id, feed in landings if feed == "customers"]
-        with self.log.together([batch_id for batch_id, _ in landings]):
-            if orders:
-                name = orders[0] if len(orders) == 1 else hashlib.sha256(repr(orders).encode()).hexdigest()
-                self.apply_orders(seq, name, self.raw_orders.where(F.col("batch_id").isin(orders)))
-            if customers:
-                self.upsert_customers(self.raw_customers.where(F.col("batch_id").isin(customers)))
+        self.spark, self.keep_summary, self.manifest = spark, keep_summary, manifest
+        self.raw = {"orders": raw_orders, "customers": raw_customers}
+        self.landed = LandedFeeds(spark, state_root)
+        self.changes = f"{self.landed.root}/summary_changes"
+
+    def pending(self, feeds: tuple[str, ...]) -> Iterator[Landing]:
+        """Landings of ``feeds`` that the ledger does not name yet, in landing order."""
+        key = ["feed", "batch_id"]
+        named = self.manifest.where(F.col("feed").isin(*feeds)).select(*key, "landed_at")
+        for feed in feeds:
+            present = self.raw[feed].select(F.lit(feed).alias("feed"), "batch_id").distinct()
+            named = named.unionByName(present.join(named, key, "left_anti"), allowMissingColumns=True)
+        waiting = named.join(self.landed.ledger.entries(), key, "left_anti").orderBy(F.col("landed_at").asc_nulls_last(), "batch_id")
+        return (Landing(*row) for row in waiting.toLocalIterator())
 
     def run(
         self, feeds: tuple[str, ...] = ("orders", "customers"), max_landings: int | None = None, per_commit: int = 1
     ) -> int:
-        """Apply pending landings of ``feeds`` in order; at most ``max_landings``. Returns how many.
+        """Take in pending landings of ``feeds`` in order; at most ``max_landings``. Returns how many.
 
-        ``per_commit`` landings become visible together. The tables end the same whatever it is,
-        but each touched bucket is rewritten once per commit, so larger groups do less work.
+        ``per_commit`` landings are written by one job and become visible together.
         """
-        waiting = self.ledger.pending(landings_of(self.manifest, feeds)).orderBy("landed_at", "batch_id")
-        if max_landings is not None:
-            waiting = waiting.limit(max_landings)
-        pending = [(r.batch_id, r.feed) for r in waiting.collect()]
-        start = self.ledger.table().count() + 1 if pending else 0
-        for i in range(0, len(pending), per_commit):
-            self.apply_landings(start + i, pending[i : i + per_commit])
-        return len(pending)
+        taken = 0
+        for group in batched(islice(self.pending(feeds), max_landings), per_commit):
+            self.take_in(list(group))
+            taken += len(group)
+        return taken
+
+    def take_in(self, landings: list[Landing]) -> None:
+        """Store landings, and with them what they change in the summary, and record them together."""
+        commit = self.landed.next_commit()
+        for feed, raw in self.raw.items():
+            ids = [landing.batch_id for landing in landings if landing.feed == feed]
+            if ids:
+                rows = raw.where(F.col("batch_id").isin(ids))
+                self.landed.store(feed, rows, F.col("batch_id"))
+                if feed == "orders" and self.keep_summary:
+                    self.store_changes(commit, rows, self.landed.rows("orders", also=ids))
+        self.landed.record(commit, landings)
 
     def withdraw(self, batch_id: int) -> None:
         """Take an orders landing back out: each of its orders falls back to its newest remaining copy.
 
         Orders that only this landing delivered disappear. The landing stays recorded, so later runs
-        skip it; withdrawing it again, or before it was applied, only makes sure of that.
+        skip it; withdrawing it again, or before it was taken in, only makes sure of that.
+        """
+        commit = self.landed.next_commit()
+        if self.keep_summary:
+            rows = self.raw["orders"].where(F.col("batch_id") == batch_id)
+            self.store_changes(commit, rows, self.landed.rows("orders", without=batch_id))
+        self.landed.record(commit, [Landing("orders", batch_id, None)], withdrawn=True)
+
+    def store_changes(self, commit: int, touched: DataFrame, orders: DataFrame) -> None:
+        """New summary rows of every customer that any copy of the ``touched`` orders names.
+
+        A customer left without orders gets a row without revenue.
         """
-        left = self.log.withdrawn().union(self.spark.createDataFrame([(batch_id,)], "batch_id bigint"))
-        remaining = self.ledger.table().join(left, "batch_id", "left_anti").distinct()
-        touched = self.raw_orders.where(F.col("batch_id") == batch_id).select(F.col("order_id").alias("touched_id")).distinct()
-        is_touched = F.col("order_id").eqNullSafe(F.col("touched_id"))
-        copies = self.raw_orders.join(remaining, "batch_id", "left_semi").join(touched, is_touched, "left_semi")
-        fallback = newest_orders(copies.select(*CURRENT_ORDERS.names))
-        keys = touched.select(F.col("touched_id").alias("order_id"))
-        with self.log.together([]):
-            if self.keep_summary:
-                replaced = self.orders.read_for(keys).join(touched, is_touched, "left_semi")
-                self.apply_summary_delta(self.ledger.table().count() + 1, self.net_change(replaced, fallback))
-            self.orders.update(keys, lambda current: current.join(touched, is_touched, "left_anti").unionByName(fallback))
-            self.log.withdraw(batch_id)
+        buyer = F.coalesce("customer_id", F.lit(0)).alias("customer_id")
+        buyers = touched.select(buyer).union(_copies_of(touched, orders).select(buyer)).distinct()
+        theirs = orders.withColumn("buyer", buyer).join(buyers.select(F.col("customer_id").alias("buyer")), "buyer", "left_semi")
+        newest = newest_orders(_copies_of(theirs, orders)).select(*stages.DEDUPED_COLUMNS)
+        summary = stages.orders_per_customer(stages.clean_orders(newest))
+        changed = buyers.join(summary, "customer_id", "left").select("customer_id", F.coalesce("order_count", F.lit(0)).alias("order_count"), "revenue")
+        changed.write.mode("overwrite").parquet(f"{self.changes}/commit={commit}")
 
     # -- results -------------------------------------------------------------------------
 
+    def orders(self) -> DataFrame:
+        """The newest copy of every order."""
+        return newest_orders(self.landed.rows("orders"))
+
+    def customers(self) -> DataFrame:
+        """The newest record of every customer."""
+        return newest_customers(self.landed.rows("customers"))
+
     def current_summary(self, min_orders: int = 1) -> DataFrame:
-        state = self.summary.read().where(F.col("clean_rows") > 0)
-        names = stages.latest_customers(self.customers.read()).select("customer_id", "name")
-        return state.join(names, "customer_id", "left").where(F.col("order_count") >= min_orders).select(
-            "customer_id", "name", "order_count", F.round(F.col("revenue"), 2).cast("double").alias("total_revenue")
-        )
+        commits = self.landed.ledger.entries().select("commit").distinct()
+        changes = tables.read_or_empty(self.spark, self.changes, SUMMARY_CHANGES).join(commits, "commit", "left_semi")
+        newest = latest_by_key(changes, ["customer_id"], ["commit"], []).where(F.col("revenue").isNotNull() & (F.col("order_count") >= min_orders))
+        names = stages.latest_customers(self.landed.rows("customers")).select("customer_id", "name")
+        return newest.join(names, "customer_id", "left").select("customer_id", "name", "order_count", F.col("revenue").alias("total_revenue"))
 
     def stage_tables(self, output_root: str) -> dict[str, int]:
-        """Store the four stage tables from the current state and return their row counts."""
-        root = output_root.rstrip("/")
-        counts: dict[str, int] = {}
-        deduped, counts["orders_deduped"] = refresh.store(self.orders.read().select(*stages.DEDUPED_COLUMNS), f"{root}/orders_deduped")
-        clean, counts["clean_orders"] = refresh.store(stages.clean_orders(deduped), f"{root}/clean_orders")
-        latest, _ = refresh.store(stages.latest_customers(self.customers.read()), f"{root}/latest_customers")
-        summary, counts["customer_order_summary"] = refresh.store(self.current_summary(), f"{root}/customer_order_summary")
-        _, counts["tag_revenue"] = refresh.store(stages.tag_revenue(summary, latest), f"{root}/tag_revenue")
-        return counts
-
-
-def append_landings_once(raw_orders: DataFrame, manifest: DataFrame, target: str, ledger_path: str) -> DataFrame:
-    """Append every not yet appended orders landing to ``target`` exactly once.
-
-    The target is split by batch_id and written with dynamic partition overwrite, so writing a
-    landing again replaces its own folder instead of adding its rows twice; the ledger records
-    appended landings and a rerun skips them.
-    """
-    spark = raw_orders.sparkSession
-    ledger = Ledger(spark, ledger_path)
-    present = raw_orders.select("batch_id").distinct()
-    landed = present.join(manifest.select("batch_id", "landed_at"), "batch_id", "left")
-    waiting = ledger.pending(landed).orderBy(F.col("landed_at").asc_nulls_last(), "batch_id")
-    pending = [r.batch_id for r in waiting.collect()]
-    if pending:
-        rows = raw_orders.where(F.col("batch_id").isin(pending))
-        # No repartition by landing: one very large landing stays spread over the scan's tasks,
-        # each writing its share into that landing's folder.
-        (
-            rows.withColumn("landing", F.col("batch_id"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("landing")
-            .parquet(target)
-        )
-        ledger.record(pending)
-    return spark.read.parquet(target).select(*schemas.RAW_ORDERS.fieldNames())
+        """Store the four stage tables of the landings taken in so far and return their row counts."""
+        return refresh.run_transforms(self.landed.rows("orders"), self.landed.rows("customers"), output_root)
+
+
+def _copies_of(some: DataFrame, orders: DataFrame) -> DataFrame:
+    """All copies of the orders that ``some`` holds copies of; NULL is one order id."""
+    ids = some.select(F.col("order_id").alias("wanted_id")).distinct()
+    return orders.join(ids, F.col("order_id").eqNullSafe(F.col("wanted_id")), "left_semi")
 
 
 # --- jobs over the stored raw tables -------------------------------------------------------
 
 
-def _refresh(spark: SparkSession, root: str, name: str, keep_summary: bool = True) -> LandingRefresh:
+def _refresh(spark: SparkSession, root: str, name: str, keep_summary: bool = False) -> LandingRefresh:
     return LandingRefresh(
         spark,
         tables.raw_orders(spark, root),
@@ -291,49 +160,50 @@ def _refresh(spark: SparkSession, root: str, name: str, keep_summary: bool = Tru
 def incremental_orders_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     """Current orders after every orders landing, run twice: the second run finds every
     landing recorded and changes nothing."""
-    job = _refresh(spark, root, "orders_upsert", keep_summary=False)
+    job = _refresh(spark, root, "orders_upsert")
     for _ in range(2):
         job.run(feeds=("orders",))
-    return job.orders.read()
+    return job.orders()
 
 
 def grouped_landing_upsert_job(spark: SparkSession, root: str, landings_per_commit: int = 8) -> DataFrame:
     """Current orders after every orders landing, several landings per commit."""
-    job = _refresh(spark, root, "grouped_upsert", keep_summary=False)
+    job = _refresh(spark, root, "grouped_upsert")
     job.run(feeds=("orders",), per_commit=landings_per_commit)
-    return job.orders.read()
+    return job.orders()
 
 
 def withdraw_landing_job(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
     """Current orders after one landing was withdrawn (by default the one with most rows) and the
     refresh ran again."""
-    job = _refresh(spark, root, "withdraw_landing", keep_summary=False)
+    job = _refresh(spark, root, "withdraw_landing")
     job.run(feeds=("orders",), per_commit=8)
     if batch_id is None:
-        largest = job.raw_orders.groupBy("batch_id").count().orderBy(F.desc("count"), "batch_id").first()
+        largest = job.raw["orders"].groupBy("batch_id").count().orderBy(F.desc("count"), "batch_id").first()
         batch_id = largest.batch_id
     job.withdraw(batch_id)
     job.run(feeds=("orders",))
-    return job.orders.read()
+    return job.orders()
 
 
 def incremental_customers_upsert_job(spark: SparkSession, root: str) -> DataFrame:
-    job = _refresh(spark, root, "customers_upsert", keep_summary=False)
+    job = _refresh(spark, root, "customers_upsert")
     job.run(feeds=("customers",))
-    return job.customers.read()
+    return job.customers()
 
 
 def incremental_summary_refresh_job(spark: SparkSession, root: str) -> DataFrame:
-    job = _refresh(spark, root, "summary_refresh")
+    job = _refresh(spark, root, "summary_refresh", keep_summary=True)
     job.run()
     return job.current_summary()
 
 
 def append_landings_once_job(spark: SparkSession, root: str) -> DataFrame:
-    folder = work_dir(spark, "append_once")
-    raw, manifest = tables.raw_orders(spark, root), tables.feed_batches(spark, root)
-    append_landings_once(raw, manifest, f"{folder}/raw_orders", f"{folder}/appended")
-    return append_landings_once(raw, manifest, f"{folder}/raw_orders", f"{folder}/appended")
+    """All orders rows, appended landing by landing; the second run finds nothing to append."""
+    job = _refresh(spark, root, "append_once")
+    for _ in range(2):
+        job.run(feeds=("orders",), per_commit=8)
+    return job.landed.rows("orders")
 
 
 INCREMENTAL_SUMMARY_REFRESH_SQL = stages.CUSTOMER_ORDER_SUMMARY_SQL

@@ -1,7 +1,7 @@
 """Build the stage tables aside, check them, and show them to readers all at once.
 
-Every run writes to a folder of its own. Readers find tables through a log; one record in it, a
-single file written after all checks, names the folders of all four tables. A failed check or a
+Every run writes to a folder of its own. Readers find the tables through a ledger; one entry in it, a
+single file written after all checks, names the folder that holds all four tables. A failed check or a
 stop at any point leaves readers with the earlier run's tables.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidyfeed.plans import checks, refresh
 from tidyfeed.session import work_dir
 from tidyfeed.sources import tables
-from tidyfeed.sources.keyed_store import PublishLog
+from tidyfeed.sources.landed_feeds import Ledger
 
 TABLE_KEYS = {"orders_deduped": "order_id", "clean_orders": "order_id", "customer_order_summary": "customer_id", "tag_revenue": "tag"}
 
@@ -41,21 +41,20 @@ def publish_checked_tables(raw_orders: DataFrame, raw_customers: DataFrame, outp
     counts = refresh.run_transforms(raw_orders, raw_customers, folder)
     built = {name: spark.read.parquet(f"{folder}/{name}") for name in TABLE_KEYS}
     check_stage_tables(built, spark.read.parquet(f"{folder}/latest_customers"))
-    log = _log(spark, root)
-    with log.together([]):
-        for name in TABLE_KEYS:
-            log.publish(name, f"{folder}/{name}", [0])
+    runs = _runs(spark, root)
+    number = (runs.entries().agg(F.max("run")).first()[0] or 0) + 1
+    runs.add([(number, folder)])
     return counts
 
 
 def published_tables(spark: SparkSession, output_root: str) -> dict[str, DataFrame]:
     """The tables of the newest published run, all of the same run; none before the first."""
-    newest = _log(spark, output_root.rstrip("/")).table().groupBy("store").agg(F.max_by("folder", "version").alias("folder"))
-    return {r.store: spark.read.parquet(r.folder) for r in newest.collect()}
+    newest = _runs(spark, output_root.rstrip("/")).entries().agg(F.max_by("folder", "run")).first()[0]
+    return {name: spark.read.parquet(f"{newest}/{name}") for name in refresh.STAGE_TABLES} if newest else {}
 
 
-def _log(spark: SparkSession, root: str) -> PublishLog:
-    return PublishLog(spark, f"{root}/published")
+def _runs(spark: SparkSession, root: str) -> Ledger:
+    return Ledger(spark, f"{root}/published", "run bigint, folder string")
 
 
 def publish_checked_tables_job(spark: SparkSession, root: str) -> DataFrame:

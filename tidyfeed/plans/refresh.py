@@ -130,13 +130,17 @@ def write_by_month(clean: DataFrame, path: str) -> DataFrame:
     Only the months present in ``clean`` are replaced; other months already stored stay.
     Returns rows and revenue per month written.
     """
-    monthly = clean.withColumn("order_month", F.trunc("order_date", "month"))
-    monthly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("order_month").parquet(path)
-    written = monthly.select("order_month").distinct()
-    stored = clean.sparkSession.read.parquet(path)
-    stored = stored.join(written, stored["order_month"].eqNullSafe(written["order_month"]), "left_semi")
-    return stored.groupBy("order_month").agg(
-        F.count(F.lit(1)).alias("row_count"), stages.money_round(F.sum("line_total")).alias("revenue")
+    month = F.trunc("order_date", "month")
+    written = Observation()
+    monthly = clean.withColumn("order_month", month).observe(
+        written, F.collect_set(month.cast("string")).alias("months"), F.count_if(month.isNull()).alias("undated")
+    )
+    by_month = monthly.hint("rebalance", "order_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    by_month.partitionBy("order_month").parquet(path)
+    stored_month = F.col("order_month")
+    replaced = stored_month.cast("string").isin(*written.get["months"]) | (stored_month.isNull() & F.lit(written.get["undated"] > 0))
+    return clean.sparkSession.read.parquet(path).where(replaced).groupBy("order_month").agg(
+        F.count(F.lit(1)).alias("row_count"), F.sum("line_total").alias("revenue")
     )
 
 
@@ -191,7 +195,7 @@ UNION ALL SELECT 'tag_revenue', count(*) FROM tag_revenue"""
 
 WRITE_CLEAN_ORDERS_BY_MONTH_SQL = stages.with_stages(
     "SELECT date_trunc('month', order_date)::DATE AS order_month, count(*) AS row_count, "
-    "round(sum(line_total), 2) AS revenue FROM clean_orders GROUP BY 1"
+    "sum(line_total) AS revenue FROM clean_orders GROUP BY 1"
 )
 
 CLEAN_ORDERS_WITH_QUARANTINE_SQL = stages.with_stages(

@@ -13,14 +13,14 @@ from pyspark.sql.window import Window
 
 from tidyfeed.functions.cleaning import parse_money, parse_order_date
 from tidyfeed.plans import stages
-from tidyfeed.plans.stages import money_round, with_stages
+from tidyfeed.plans.stages import with_stages
 from tidyfeed.sources import tables
 
 TOP_CUSTOMERS = 100
 
 
 def _revenue_aggs() -> list:
-    return [F.count("order_id").alias("order_count"), money_round(F.sum("line_total")).alias("revenue")]
+    return [F.count("order_id").alias("order_count"), F.sum("line_total").alias("revenue")]
 
 
 def daily_revenue(clean: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def monthly_revenue_by_status(clean: DataFrame) -> DataFrame:
     return clean.groupBy(month, "status").agg(
         F.count("order_id").alias("order_count"),
         F.sum("quantity").alias("units"),
-        money_round(F.sum("line_total")).alias("revenue"),
+        F.sum("line_total").alias("revenue"),
     )
 
 
@@ -43,7 +43,7 @@ def revenue_by_sku(clean: DataFrame) -> DataFrame:
     return clean.groupBy("sku").agg(
         F.count("order_id").alias("order_count"),
         F.sum("quantity").alias("units"),
-        money_round(F.sum("line_total")).alias("revenue"),
+        F.sum("line_total").alias("revenue"),
     )
 
 
@@ -59,7 +59,7 @@ def revenue_by_state(clean: DataFrame, latest: DataFrame) -> DataFrame:
     return joined.groupBy("state").agg(
         F.count("customer_id").alias("buyers"),
         F.sum("n").alias("order_count"),
-        money_round(F.sum("rev")).alias("revenue"),
+        F.sum("rev").alias("revenue"),
     )
 
 
@@ -88,7 +88,7 @@ def customer_order_span(clean: DataFrame) -> DataFrame:
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
         F.count("order_id").alias("order_count"),
-        money_round(F.sum("line_total")).alias("revenue"),
+        F.sum("line_total").alias("revenue"),
     )
     return spans.select(
         "customer_id",
@@ -152,7 +152,7 @@ def tag_pair_revenue(latest: DataFrame, summary: DataFrame) -> DataFrame:
     exploded = joined.select(F.explode(tag_pairs(F.col("tags"))).alias("p"), "total_revenue")
     return exploded.groupBy(F.col("p.tag_a").alias("tag_a"), F.col("p.tag_b").alias("tag_b")).agg(
         F.count(F.lit(1)).alias("customers"),
-        money_round(F.sum(F.coalesce("total_revenue", F.lit(0.0)))).alias("revenue"),
+        F.sum(F.coalesce("total_revenue", F.lit(0.0))).alias("revenue"),
     )
 
 
@@ -168,7 +168,7 @@ def signup_cohort_revenue(clean: DataFrame, latest: DataFrame) -> DataFrame:
     return joined.groupBy("cohort_month", "order_month").agg(
         F.count("customer_id").alias("buyers"),
         F.sum("n").alias("order_count"),
-        money_round(F.sum("rev")).alias("revenue"),
+        F.sum("rev").alias("revenue"),
     )
 
 
@@ -298,23 +298,23 @@ def approx_top_skus_job(spark: SparkSession, root: str) -> DataFrame:
 # --- the same results in DuckDB SQL (exact reports only) ------------------------------------
 
 DAILY_REVENUE_SQL = with_stages(
-    "SELECT order_date, count(order_id) AS order_count, round(sum(line_total), 2) AS revenue "
+    "SELECT order_date, count(order_id) AS order_count, sum(line_total) AS revenue "
     "FROM clean_orders GROUP BY order_date"
 )
 
 MONTHLY_REVENUE_BY_STATUS_SQL = with_stages(
     "SELECT date_trunc('month', order_date)::DATE AS order_month, status, count(order_id) AS order_count, "
-    "sum(quantity) AS units, round(sum(line_total), 2) AS revenue FROM clean_orders GROUP BY 1, 2"
+    "sum(quantity) AS units, sum(line_total) AS revenue FROM clean_orders GROUP BY 1, 2"
 )
 
 REVENUE_BY_SKU_SQL = with_stages(
     "SELECT sku, count(order_id) AS order_count, sum(quantity) AS units, "
-    "round(sum(line_total), 2) AS revenue FROM clean_orders GROUP BY sku"
+    "sum(line_total) AS revenue FROM clean_orders GROUP BY sku"
 )
 
 REVENUE_BY_STATE_SQL = with_stages(
     """SELECT c.address.state AS state, count(DISTINCT o.customer_id) AS buyers,
-  count(o.order_id) AS order_count, round(sum(o.line_total), 2) AS revenue
+  count(o.order_id) AS order_count, sum(o.line_total) AS revenue
 FROM clean_orders o LEFT JOIN latest_customers c ON c.customer_id = o.customer_id
 GROUP BY 1"""
 )
@@ -329,7 +329,7 @@ WHERE revenue_rank <= 100"""
 CUSTOMER_ORDER_SPAN_SQL = with_stages(
     """SELECT customer_id, min(order_date) AS first_order_date, max(order_date) AS last_order_date,
   (max(order_date) - min(order_date))::INTEGER AS span_days, count(order_id) AS order_count,
-  round(sum(line_total), 2) AS revenue
+  sum(line_total) AS revenue
 FROM clean_orders WHERE customer_id IS NOT NULL GROUP BY customer_id"""
 )
 
@@ -355,7 +355,7 @@ FROM tagged t GROUP BY t.tag""",
 
 TAG_PAIR_REVENUE_SQL = with_stages(
     """SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS customers,
-  round(sum(coalesce(s.total_revenue, 0)), 2) AS revenue
+  sum(coalesce(s.total_revenue, 0)) AS revenue
 FROM tagged a JOIN tagged b ON a.customer_id = b.customer_id AND a.tag < b.tag
 LEFT JOIN customer_order_summary s ON s.customer_id = a.customer_id
 GROUP BY 1, 2""",
@@ -366,13 +366,13 @@ SIGNUP_COHORT_REVENUE_SQL = with_stages(
     """SELECT date_trunc('month', c.signup_date)::DATE AS cohort_month,
   date_trunc('month', o.order_date)::DATE AS order_month,
   count(DISTINCT o.customer_id) AS buyers, count(o.order_id) AS order_count,
-  round(sum(o.line_total), 2) AS revenue
+  sum(o.line_total) AS revenue
 FROM clean_orders o JOIN latest_customers c ON c.customer_id = o.customer_id
 GROUP BY 1, 2"""
 )
 
 UNKNOWN_CUSTOMER_ORDERS_SQL = with_stages(
-    """SELECT customer_id, count(order_id) AS order_count, round(sum(line_total), 2) AS revenue
+    """SELECT customer_id, count(order_id) AS order_count, sum(line_total) AS revenue
 FROM clean_orders
 WHERE customer_id IS NOT NULL
   AND customer_id NOT IN (SELECT customer_id FROM raw_customers WHERE customer_id IS NOT NULL)

@@ -8,6 +8,8 @@ same results in DuckDB SQL over views named after the tables; the tests compare
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,9 +50,18 @@ def customer_tie_breakers(columns: list[str] | None = None) -> list:
     ]
 
 
-def money_round(c) -> F.Column:
-    """Money totals are reported in cents."""
-    return F.round(c, 2)
+def exact_sum(amount: F.Column) -> F.Column:
+    """Sum of money amounts as a decimal with nine places; amounts of 30 digits or more are left out."""
+    return F.try_sum(amount.try_cast("decimal(38,9)"))
+
+
+def money_sum(amount: F.Column) -> F.Column:
+    """Sum of money amounts, unrounded and the same in whatever order they are added.
+
+    If an amount or the total has 30 digits or more, that group is summed as floating-point numbers.
+    """
+    all_fit = F.count(amount.try_cast("decimal(38,9)")) == F.count(amount)
+    return F.coalesce(F.when(all_fit, exact_sum(amount).cast("double")), F.sum(amount))
 
 
 def dedupe_orders(raw_orders: DataFrame, keep_columns: list[str] | None = None) -> DataFrame:
@@ -112,8 +123,10 @@ def latest_customers(raw_customers: DataFrame) -> DataFrame:
     return newest.select(*CUSTOMER_COLUMNS)
 
 
-def orders_per_customer(clean: DataFrame, keep_unmatched: bool = True, sentinel: int = 0) -> DataFrame:
-    """Order count and exact decimal revenue per customer id, NULL ids under ``sentinel``.
+def orders_per_customer(
+    clean: DataFrame, keep_unmatched: bool = True, sentinel: int = 0, total: Callable[[F.Column], F.Column] = money_sum
+) -> DataFrame:
+    """Order count and revenue per customer id, NULL ids under ``sentinel``; ``total`` adds up the amounts.
 
     Aggregating before any join collapses a customer with very many orders map-side, so the
     join that follows sees one row per customer.
@@ -124,22 +137,26 @@ def orders_per_customer(clean: DataFrame, keep_unmatched: bool = True, sentinel:
         orders = orders.where(F.col("customer_id").isNotNull())
     return orders.groupBy("customer_id").agg(
         F.count("order_id").alias("order_count"),
-        F.sum(F.col("line_total").cast("decimal(28,6)")).alias("revenue"),
+        total(F.col("line_total")).alias("revenue"),
     )
 
 
 def customer_totals(clean: DataFrame) -> DataFrame:
     """The summary's ``customer_id`` and ``total_revenue``, for reports that need no names."""
     counted = orders_per_customer(clean).where("order_count > 0")
-    return counted.select("customer_id", F.round("revenue", 2).cast("double").alias("total_revenue"))
+    return counted.select("customer_id", F.col("revenue").alias("total_revenue"))
 
 
 def named_orders_per_customer(
-    clean: DataFrame, latest: DataFrame, keep_unmatched: bool = True, sentinel: int = 0
+    clean: DataFrame,
+    latest: DataFrame,
+    keep_unmatched: bool = True,
+    sentinel: int = 0,
+    total: Callable[[F.Column], F.Column] = money_sum,
 ) -> DataFrame:
     """:func:`orders_per_customer` with the name from the newest customer record."""
     names = latest.select("customer_id", "name")
-    return orders_per_customer(clean, keep_unmatched, sentinel).join(names, "customer_id", "left" if keep_unmatched else "inner")
+    return orders_per_customer(clean, keep_unmatched, sentinel, total).join(names, "customer_id", "left" if keep_unmatched else "inner")
 
 
 def customer_order_summary(
@@ -158,7 +175,7 @@ def customer_order_summary(
     joined = named_orders_per_customer(clean, latest, keep_unmatched, sentinel)
     return run_sql(
         clean.sparkSession,
-        "SELECT customer_id, name, order_count, CAST(round(revenue, 2) AS DOUBLE) AS total_revenue "
+        "SELECT customer_id, name, order_count, revenue AS total_revenue "
         "FROM {joined} WHERE order_count >= :min_orders",
         args={"min_orders": int(min_orders)},
         joined=joined,
@@ -178,7 +195,7 @@ def tag_revenue(summary: DataFrame, latest: DataFrame) -> DataFrame:
     pairs = joined.select(F.explode("tags").alias("tag"), "total_revenue").where(
         F.col("tag").isNotNull() & (F.col("tag") != "")
     )
-    return pairs.groupBy("tag").agg(money_round(F.sum("total_revenue")).alias("revenue"))
+    return pairs.groupBy("tag").agg(F.sum("total_revenue").alias("revenue"))
 
 
 # --- jobs over the stored raw tables -------------------------------------------------------
@@ -270,7 +287,7 @@ def summary_cte(min_orders: int = 1, keep_unmatched: bool = True, name: str = "c
         join = "JOIN"
     return f"""
 {name} AS (
-  SELECT o.customer_id, c.name, o.order_count, round(o.revenue, 2) AS total_revenue
+  SELECT o.customer_id, c.name, o.order_count, o.revenue AS total_revenue
   FROM (SELECT customer_id, count(order_id) AS order_count, sum(line_total) AS revenue
         FROM ({orders}) GROUP BY customer_id) o
   {join} latest_customers c ON c.customer_id = o.customer_id
@@ -279,7 +296,7 @@ def summary_cte(min_orders: int = 1, keep_unmatched: bool = True, name: str = "c
 
 TAG_REVENUE_CTE = """
 tag_revenue AS (
-  SELECT tag, round(sum(total_revenue), 2) AS revenue FROM (
+  SELECT tag, sum(total_revenue) AS revenue FROM (
     SELECT unnest(c.tags) AS tag, s.total_revenue
     FROM latest_customers c JOIN customer_order_summary s ON s.customer_id = c.customer_id
     WHERE c.customer_id IS NOT NULL)

@@ -12,8 +12,9 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tidyfeed import schemas
 
-# CSV dialect of the orders feed: comma separated, fields holding a comma or a quote enclosed in
-# double quotes with inner quotes doubled, an empty field for NULL, microsecond timestamps.
+# CSV dialect of the orders feed: comma separated, fields holding a comma, a quote or a line break
+# enclosed in double quotes with inner quotes doubled, an empty field for NULL, microsecond
+# timestamps. As a text may span lines, one task reads a whole file: land many files, not one.
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -23,11 +24,13 @@ CSV_OPTIONS = {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 JSON_OPTIONS = {"dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+STRICT_JSON = {**JSON_OPTIONS, "mode": "FAILFAST", "allowSingleQuotes": "false"}
 
 CORRUPT = "_corrupt_record"
 
@@ -111,13 +114,19 @@ def read_customers_json_array(
 
 
 def _parsed(texts: DataFrame, start: str, complaint: str, schema: StructType | ArrayType) -> DataFrame:
-    """Each text's single JSON value as ``record``; a text with none, several or another kind is an error."""
+    """Each text's single JSON value as ``record``; a text with none, several or another kind is an error.
+
+    The parser stops behind the first complete value and passes over what follows. So the text is put
+    into an array with its own hash behind it: only if the text is one value is the hash the second.
+    """
     text = F.col("value")
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    end = F.xxhash64(text).cast("string")
+    pair = F.concat(F.lit("["), text, F.lit(","), end, F.lit("]"))
+    alone = (F.json_array_length(pair) == 2) & (F.get_json_object(pair, "$[1]") == end)
     checked = F.when(alone & text.rlike(start), text).otherwise(
         F.raise_error(F.concat(F.lit(complaint), F.col("_metadata.file_path")))
     )
-    return texts.select(F.from_json(checked, schema, {**JSON_OPTIONS, "mode": "FAILFAST"}).alias("record"))
+    return texts.select(F.from_json(checked, schema, STRICT_JSON).alias("record"))
 
 
 def infer_schema(spark: SparkSession, uris: str | list[str], file_format: str, sampling_ratio: float = 1.0) -> StructType:

@@ -2,9 +2,12 @@
 
 A landing is a folder of Parquet files, however many its writer made. Once it is complete, one
 small file in the inbox announces it with its place in the landing order. The stream reads the
-announcements, one per micro-batch, and applies the landing's whole folder; the checkpoint records
-which landings are done. Updates are idempotent, so a landing applied again after a stop changes
-nothing. Only Spark reads and writes files, so any storage that Spark reaches will do.
+announcements, one per micro-batch, and takes in the landing's whole folder; the checkpoint records
+which landings are done. Taking a landing in again after a stop changes nothing. Only Spark reads
+and writes files, so any storage that Spark reaches will do.
+
+Current orders, clean orders, revenue and version history are views of the landings taken in so far,
+so they hold after every landing and no late or corrected row can leave them out of step.
 """
 
 from __future__ import annotations
@@ -13,26 +16,25 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tidyfeed import schemas
 from tidyfeed.functions.cleaning import parse_money, parse_order_date
 from tidyfeed.functions.timestamps import hour_start
 from tidyfeed.plans import stages
-from tidyfeed.plans.incremental import LandingRefresh, newest_customers, newest_orders
-from tidyfeed.plans.landings import customer_versions, with_validity
-from tidyfeed.sources.keyed_store import KeyedStore, PublishLog
+from tidyfeed.plans.incremental import newest_customers, newest_orders
+from tidyfeed.plans.landings import customer_version_history
+from tidyfeed.sources import landed_feeds
+from tidyfeed.sources.tables import read_or_empty
 
 ANNOUNCEMENT = "place bigint, batch_id bigint, feed string, landed_at timestamp_ntz, folder string"
-FEEDS = {"orders": schemas.RAW_ORDERS, "customers": schemas.RAW_CUSTOMERS}
 
 
 @dataclass(frozen=True)
 class Landing:
     place: int
+    feed: str
     batch_id: int
     landed_at: dt.datetime | None
     rows: DataFrame
@@ -61,14 +63,27 @@ def apply_landings(spark: SparkSession, inbox: str, state_root: str, **handlers:
             if place != epoch:
                 raise ValueError(f"landing {batch_id} has place {place}, but place {epoch} is next")
             if feed in handlers:
-                rows = spark.read.schema(FEEDS[feed]).parquet(folder)
-                handlers[feed](Landing(place, batch_id, landed_at, rows))
+                rows = spark.read.schema(landed_feeds.FEEDS[feed]).parquet(folder)
+                handlers[feed](Landing(place, feed, batch_id, landed_at, rows))
 
     announced = spark.readStream.schema(ANNOUNCEMENT).option("maxFilesPerTrigger", 1).option("maxFileAge", "3650d").parquet(inbox)
     stream = announced.writeStream.foreachBatch(apply).option("checkpointLocation", f"{state_root}/_checkpoint")
     stream.trigger(availableNow=True).start().awaitTermination()
 
 
+def take_in(landed: landed_feeds.LandedFeeds, landing: Landing) -> None:
+    """Store a landing and let it count; doing so again after a stop changes nothing."""
+    landed.store(landing.feed, landing.rows, F.lit(landing.batch_id))
+    landed.record(landing.place, [landed_feeds.Landing(landing.feed, landing.batch_id, landing.landed_at)])
+
+
+def follow(spark: SparkSession, inbox: str, state_root: str, *feeds: str) -> landed_feeds.LandedFeeds:
+    """Take in all announced landings of ``feeds``; return everything taken in so far."""
+    landed = landed_feeds.LandedFeeds(spark, state_root)
+    apply_landings(spark, inbox, state_root, **{feed: lambda landing: take_in(landed, landing) for feed in feeds})
+    return landed
+
+
 def _write_part(rows: DataFrame, sink: str, landing: Landing) -> None:
     """Store what one landing adds to a sink, in place of what a stopped attempt may have left."""
     rows.write.mode("overwrite").parquet(f"{sink}/place={landing.place}")
@@ -76,210 +91,43 @@ def _write_part(rows: DataFrame, sink: str, landing: Landing) -> None:
 
 def _read_parts(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     """The parts of all landings, with each one's ``place``."""
-    schema = f"{schema}, place bigint"
-    try:
-        return spark.read.schema(schema).parquet(sink)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+    return read_or_empty(spark, sink, f"{schema}, place bigint")
 
 
 def stream_orders_latest(spark: SparkSession, inbox: str, state_root: str) -> DataFrame:
-    """Newest copy of every order, kept current; returns the sink table."""
-    store = KeyedStore(spark, f"{state_root}/orders_latest", "order_id", schemas.RAW_ORDERS)
-
-    def orders(landing: Landing) -> None:
-        store.update(landing.rows.select("order_id"), lambda current: newest_orders(current.unionByName(landing.rows)))
-
-    apply_landings(spark, inbox, state_root, orders=orders)
-    return store.read().select(*schemas.ORDERS_FEED.fieldNames())
+    """Newest copy of every order seen so far."""
+    return newest_orders(follow(spark, inbox, state_root, "orders").rows("orders")).select(*schemas.ORDERS_FEED.names)
 
 
 def stream_customers_latest(spark: SparkSession, inbox: str, state_root: str) -> DataFrame:
-    """Highest version of every customer, kept current."""
-    store = KeyedStore(spark, f"{state_root}/customers_latest", "customer_id", schemas.RAW_CUSTOMERS)
-
-    def customers(landing: Landing) -> None:
-        store.update(landing.rows.select("customer_id"), lambda current: newest_customers(current.unionByName(landing.rows)))
-
-    apply_landings(spark, inbox, state_root, customers=customers)
-    return store.read().select(*schemas.CUSTOMERS_FEED.fieldNames())
-
-
-VALIDITY = [
-    StructField("valid_from", TimestampNTZType()),
-    StructField("valid_to", TimestampNTZType()),
-    StructField("is_current", BooleanType()),
-]
-VERSION_HISTORY = StructType(schemas.RAW_CUSTOMERS.fields + VALIDITY)
+    """Highest version of every customer seen so far."""
+    return newest_customers(follow(spark, inbox, state_root, "customers").rows("customers")).select(*schemas.CUSTOMERS_FEED.names)
 
 
 def stream_customer_version_history(spark: SparkSession, inbox: str, state_root: str) -> DataFrame:
-    """Every customer version with the time it was valid, kept current as versions land in any order."""
-    store = KeyedStore(spark, f"{state_root}/version_history", "customer_id", VERSION_HISTORY)
-
-    def customers(landing: Landing) -> None:
-        rows = landing.rows.where("customer_id IS NOT NULL AND record_version IS NOT NULL").withColumn("landed_at", landing.time())
-
-        def with_landing(current: DataFrame) -> DataFrame:
-            known = current.withColumnRenamed("valid_from", "landed_at").drop("valid_to", "is_current")
-            return with_validity(customer_versions(known.unionByName(rows)))
-
-        store.update(rows.select("customer_id"), with_landing)
-
-    apply_landings(spark, inbox, state_root, customers=customers)
-    return store.read().select(
-        "customer_id", "record_version", "name", "email", "signup_date", "address", "tags", "valid_from", "valid_to", "is_current"
-    )
+    """Every customer version with the time it was valid, whatever order versions land in."""
+    landed = follow(spark, inbox, state_root, "customers")
+    return customer_version_history(landed.rows("customers"), landed.counted("customers"))
 
 
 def stream_clean_orders(spark: SparkSession, inbox: str, state_root: str) -> DataFrame:
-    """Clean orders, kept current: an order enters, changes or leaves the sink as its newest copy
-    becomes usable, changes or becomes unusable."""
-    log = PublishLog(spark, f"{state_root}/published")
-    latest = KeyedStore(spark, f"{state_root}/orders_latest", "order_id", schemas.RAW_ORDERS, log=log)
-    clean = KeyedStore(spark, f"{state_root}/clean_orders", "order_id", schemas.CLEAN_ORDERS, log=log)
-
-    def orders(landing: Landing) -> None:
-        keys = landing.rows.select("order_id")
-        ids = keys.select(F.col("order_id").alias("changed_id")).distinct()
-        is_changed = F.col("order_id").eqNullSafe(F.col("changed_id"))
-        newest = newest_orders(latest.read_for(keys).join(ids, is_changed, "left_semi").unionByName(landing.rows))
-        cleaned = stages.clean_orders(newest.select(*stages.DEDUPED_COLUMNS))
-        with log.together([landing.batch_id]):
-            clean.update(keys, lambda current: current.join(ids, is_changed, "left_anti").unionByName(cleaned))
-            latest.update(keys, lambda current: current.join(ids, is_changed, "left_anti").unionByName(newest))
-
-    apply_landings(spark, inbox, state_root, orders=orders)
-    return clean.read()
-
-
-def _refresh(spark: SparkSession, state_root: str) -> LandingRefresh:
-    """Current tables that take their rows from landings instead of stored raw tables."""
-    orders, customers, manifest = (spark.createDataFrame([], s) for s in (schemas.RAW_ORDERS, schemas.RAW_CUSTOMERS, schemas.FEED_BATCHES))
-    return LandingRefresh(spark, orders, customers, manifest, state_root)
+    """Clean orders: an order enters, changes or leaves as its newest copy becomes usable, changes or
+    becomes unusable."""
+    return stages.clean_orders(stages.dedupe_orders(follow(spark, inbox, state_root, "orders").rows("orders")))
 
 
 def stream_customer_revenue(spark: SparkSession, inbox: str, state_root: str) -> DataFrame:
-    """Per-customer summary, kept current while both feeds land."""
-    refresh = _refresh(spark, state_root)
-
-    def orders(landing: Landing) -> None:
-        with refresh.log.together([landing.batch_id]):
-            refresh.apply_orders(landing.place, landing.batch_id, landing.rows)
-
-    def customers(landing: Landing) -> None:
-        with refresh.log.together([landing.batch_id]):
-            refresh.upsert_customers(landing.rows)
-
-    apply_landings(spark, inbox, state_root, orders=orders, customers=customers)
-    return refresh.current_summary()
-
-
-TAG_STATE = StructType(
-    [
-        StructField("tag", StringType()),
-        StructField("revenue", DecimalType(38, 2)),
-        StructField("pairs", LongType()),
-        StructField("applied_seq", LongType()),
-    ]
-)
-
-
-def _tag_contributions(summary_rows: DataFrame, customer_rows: DataFrame, sign: int) -> DataFrame:
-    """(tag, revenue in cents, pairs) that the given customers add to the tag table: every
-    usable tag of the newest record, paired with a summary row of at least one order."""
-    revenue = summary_rows.where((F.col("clean_rows") > 0) & (F.col("order_count") >= 1)).select(
-        "customer_id", F.round(F.col("revenue"), 2).cast("decimal(38,2)").alias("total")
-    )
-    tagged = stages.latest_customers(customer_rows).where(F.col("customer_id").isNotNull()).select("customer_id", "tags")
-    pairs = tagged.join(revenue, "customer_id", "inner").select(F.explode("tags").alias("tag"), "total")
-    return pairs.where(F.col("tag").isNotNull() & (F.col("tag") != "")).select(
-        "tag", (F.col("total") * F.lit(sign)).cast("decimal(38,2)").alias("revenue"), F.lit(sign).cast("bigint").alias("pairs")
-    )
-
-
-def _tag_delta(refresh: LandingRefresh, epoch: int, summary_delta: DataFrame | None, customers: DataFrame) -> DataFrame:
-    """Change of every tag's revenue caused by one landing, stored before any state changes."""
-    path = f"{refresh.root}/tag_deltas/seq={epoch}"
-    stored = refresh._read_if_present(path)
-    if stored is not None:
-        return stored
-    keys = customers.where(F.col("customer_id").isNotNull()).select("customer_id")
-    if summary_delta is not None:
-        keys = keys.unionByName(summary_delta.select("customer_id"))
-    keys = keys.distinct()
-    summary_before = refresh.summary.read_for(keys).join(keys, "customer_id", "left_semi")
-    customers_before = refresh.customers.read_for(keys).join(keys, "customer_id", "left_semi")
-    if summary_delta is None:
-        summary_after = summary_before
-    else:
-        d = summary_delta.select(*[F.col(c).alias(f"d_{c}") for c in ("customer_id", "clean_rows", "order_count", "revenue")])
-        joined = summary_before.join(d, summary_before["customer_id"] == d["d_customer_id"], "full_outer")
-        fresh = F.col("d_customer_id").isNotNull() & (F.col("applied_seq").isNull() | (F.col("applied_seq") < F.lit(epoch)))
-
-        def plus(c: str) -> F.Column:
-            return F.coalesce(F.col(c), F.lit(0)) + F.when(fresh, F.coalesce(F.col(f"d_{c}"), F.lit(0))).otherwise(F.lit(0))
-
-        summary_after = joined.select(
-            F.coalesce("customer_id", "d_customer_id").alias("customer_id"),
-            plus("clean_rows").alias("clean_rows"),
-            plus("order_count").alias("order_count"),
-            plus("revenue").cast("decimal(38,6)").alias("revenue"),
-        )
-    customers_after = customers_before.unionByName(customers)
-    changes = _tag_contributions(summary_after, customers_after, 1).unionByName(
-        _tag_contributions(summary_before, customers_before, -1)
-    )
-    delta = changes.groupBy("tag").agg(
-        F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.sum("pairs").cast("bigint").alias("pairs")
-    )
-    delta.write.mode("overwrite").parquet(path)
-    return refresh.spark.read.parquet(path)
+    """Per-customer summary of both feeds."""
+    landed = follow(spark, inbox, state_root, "orders", "customers")
+    clean = stages.clean_orders(stages.dedupe_orders(landed.rows("orders")))
+    return stages.customer_order_summary(clean, stages.latest_customers(landed.rows("customers")))
 
 
 def stream_tag_revenue(spark: SparkSession, inbox: str, state_root: str) -> DataFrame:
-    """Revenue per tag, kept current while both feeds land.
-
-    Each landing's change per tag is computed from the customers it touches only (their summary
-    rows and newest records before and after the landing), stored, and added to a keyed tag
-    table once; a tag whose pairs drop to zero leaves the result.
-    """
-    refresh = _refresh(spark, state_root)
-    tags = KeyedStore(spark, f"{state_root}/tag_revenue", "tag", TAG_STATE, buckets=1, log=refresh.log)
-
-    def orders(landing: Landing) -> None:
-        with refresh.log.together([landing.batch_id]):
-            summary_delta = refresh.orders_delta(landing.place, landing.batch_id, landing.rows)
-            _add_to_tags(tags, landing.place, _tag_delta(refresh, landing.place, summary_delta, refresh.raw_customers))
-            refresh.upsert_orders(landing.rows)
-            refresh.apply_summary_delta(landing.place, summary_delta)
-
-    def customers(landing: Landing) -> None:
-        with refresh.log.together([landing.batch_id]):
-            _add_to_tags(tags, landing.place, _tag_delta(refresh, landing.place, None, landing.rows))
-            refresh.upsert_customers(landing.rows)
-
-    apply_landings(spark, inbox, state_root, orders=orders, customers=customers)
-    return tags.read().where(F.col("pairs") > 0).select("tag", F.col("revenue").cast("double").alias("revenue"))
-
-
-def _add_to_tags(tags: KeyedStore, place: int, delta: DataFrame) -> None:
-    """Add a landing's change to the tag rows it has not been added to yet."""
-    d = delta.select(F.col("tag").alias("d_tag"), F.col("revenue").alias("d_revenue"), F.col("pairs").alias("d_pairs"))
-
-    def compute(existing: DataFrame) -> DataFrame:
-        joined = existing.join(d, existing["tag"].eqNullSafe(d["d_tag"]), "full_outer")
-        fresh = F.col("d_tag").isNotNull() & (F.col("applied_seq").isNull() | (F.col("applied_seq") < F.lit(place)))
-        return joined.select(
-            F.coalesce("tag", "d_tag").alias("tag"),
-            (F.coalesce("revenue", F.lit(0)) + F.when(fresh, F.col("d_revenue")).otherwise(F.lit(0))).cast("decimal(38,2)").alias("revenue"),
-            (F.coalesce("pairs", F.lit(0)) + F.when(fresh, F.col("d_pairs")).otherwise(F.lit(0))).cast("bigint").alias("pairs"),
-            F.when(fresh, F.lit(place)).otherwise(F.col("applied_seq")).cast("bigint").alias("applied_seq"),
-        )
-
-    tags.update(delta.select("tag"), compute)
+    """Revenue per tag of each customer's newest record."""
+    landed = follow(spark, inbox, state_root, "orders", "customers")
+    clean = stages.clean_orders(stages.dedupe_orders(landed.rows("orders")))
+    return stages.tag_revenue(stages.customer_totals(clean), stages.latest_customers(landed.rows("customers")))
 
 
 def landing_checks(rows: DataFrame) -> DataFrame:
@@ -351,18 +199,13 @@ def stream_hourly_copies(spark: SparkSession, inbox: str, state_root: str, delay
 def stream_unknown_customer_alerts(spark: SparkSession, inbox: str, state_root: str) -> DataFrame:
     """Customer ids used by an orders landing that no earlier customers landing delivered; alerts
     are written once per landing."""
-    seen = KeyedStore(spark, f"{state_root}/seen_customers", "customer_id", StructType([StructField("customer_id", LongType())]))
-    sink = f"{state_root}/alerts"
+    landed, sink = landed_feeds.LandedFeeds(spark, state_root), f"{state_root}/alerts"
 
     def orders(landing: Landing) -> None:
         used = landing.rows.where("customer_id IS NOT NULL").select("customer_id").distinct()
-        unknown = used.join(seen.read_for(used), "customer_id", "left_anti")
+        unknown = used.join(landed.rows("customers").select("customer_id"), "customer_id", "left_anti")
         alerts = unknown.select(F.lit(landing.batch_id).cast("bigint").alias("batch_id"), "customer_id", landing.time().alias("landed_at"))
         _write_part(alerts, sink, landing)
 
-    def customers(landing: Landing) -> None:
-        delivered = landing.rows.where("customer_id IS NOT NULL").select("customer_id")
-        seen.update(delivered, lambda current: current.unionByName(delivered).distinct())
-
-    apply_landings(spark, inbox, state_root, orders=orders, customers=customers)
+    apply_landings(spark, inbox, state_root, orders=orders, customers=lambda landing: take_in(landed, landing))
     return _read_parts(spark, sink, "batch_id bigint, customer_id bigint, landed_at timestamp_ntz").drop("place")
