@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-VIEW_TABLES = ("raw_orders", "raw_customers", "feed_batches", "orders", "customer")
+VIEW_TABLES = ("raw_orders", "raw_customers", "feed_batches", "orders", "customer", "events")
 
 
 def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:

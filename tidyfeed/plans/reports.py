@@ -192,6 +192,41 @@ def unparsed_order_dates(deduped: DataFrame) -> DataFrame:
     )
 
 
+def price_outliers(clean: DataFrame, limit: float = 5.0) -> DataFrame:
+    """Orders priced further from their product's median price than ``limit`` median deviations.
+
+    A product is its code without outer spaces and in lower case. Prices are first counted per
+    product, so both medians are exact and a product with very many orders is a few rows.
+    """
+    product = F.lower(F.trim("sku")).alias("product")
+    orders = clean.where(F.col("sku").isNotNull()).select("order_id", "sku", "price", product)
+    prices = orders.groupBy("product", "price").agg(F.count("*").alias("orders"))
+    usual = prices.groupBy("product").agg(F.percentile("price", 0.5, F.col("orders")).alias("usual_price"))
+    distance = F.abs(F.col("price") - F.col("usual_price"))
+    deviations = prices.join(usual, "product").groupBy("product", "usual_price").agg(
+        F.percentile(distance, 0.5, F.col("orders")).alias("usual_deviation")
+    )
+    far = distance > limit * F.col("usual_deviation")
+    return orders.join(deviations, "product").where(far).select("order_id", "sku", "price", "usual_price", "usual_deviation")
+
+
+def revenue_subtotals(clean: DataFrame, latest: DataFrame) -> DataFrame:
+    """Orders and revenue by month, status and buyer's state, with every subtotal and the grand total.
+
+    ``by_month``, ``by_status`` and ``by_state`` tell a missing value (true) from a total over all (false).
+    """
+    per_customer = clean.groupBy("customer_id", F.trunc("order_date", "month").alias("order_month"), "status").agg(
+        F.count("order_id").alias("orders"), F.sum("line_total").alias("amount")
+    )
+    states = latest.where(F.col("customer_id").isNotNull()).select("customer_id", F.col("address.state").alias("state"))
+    values = ("order_month", "status", "state")
+    by = [(F.grouping(value) == 0).alias(f"by_{value.removeprefix('order_')}") for value in values]
+    totals = per_customer.join(states, "customer_id", "left").cube(*values).agg(
+        *by, F.sum("orders").alias("order_count"), F.sum("amount").alias("revenue")
+    )
+    return totals.select(*values, "by_month", "by_status", "by_state", "order_count", "revenue")
+
+
 # --- approximate reports ------------------------------------------------------------------
 
 
@@ -255,6 +290,14 @@ def customer_order_span_job(spark: SparkSession, root: str) -> DataFrame:
     return customer_order_span(_clean(spark, root))
 
 
+def price_outliers_job(spark: SparkSession, root: str) -> DataFrame:
+    return price_outliers(_clean(spark, root))
+
+
+def revenue_subtotals_job(spark: SparkSession, root: str) -> DataFrame:
+    return revenue_subtotals(_clean(spark, root), _latest(spark, root))
+
+
 def customer_tags_job(spark: SparkSession, root: str) -> DataFrame:
     return customer_tags(_latest(spark, root))
 
@@ -386,3 +429,20 @@ UNPARSED_ORDER_DATES_SQL = with_stages(
 FROM clean_orders c JOIN orders_deduped d ON d.order_id IS NOT DISTINCT FROM c.order_id
 WHERE c.order_date IS NULL"""
 )
+
+PRICE_OUTLIERS_SQL = with_stages(
+    """SELECT order_id, sku, price, usual_price, usual_deviation FROM deviations
+JOIN priced USING (product) WHERE abs(price - usual_price) > 5 * usual_deviation""",
+    """
+priced AS (SELECT *, lower(trim(sku)) AS product FROM clean_orders WHERE sku IS NOT NULL),
+usual AS (SELECT product, median(price) AS usual_price FROM priced GROUP BY 1),
+deviations AS (SELECT product, usual_price, median(abs(price - usual_price)) AS usual_deviation FROM priced JOIN usual USING (product) GROUP BY 1, 2)""",
+)
+
+REVENUE_SUBTOTALS_SQL = with_stages(
+    """SELECT order_month, status, state, grouping(order_month) = 0 AS by_month, grouping(status) = 0 AS by_status,
+  grouping(state) = 0 AS by_state, count(order_id) AS order_count, sum(line_total) AS revenue
+FROM (SELECT date_trunc('month', o.order_date)::DATE AS order_month, o.status, c.address.state AS state, o.order_id, o.line_total
+      FROM clean_orders o LEFT JOIN latest_customers c ON c.customer_id = o.customer_id)
+GROUP BY CUBE (order_month, status, state)"""
+)
