@@ -1,8 +1,10 @@
 """Approximate reports checked against exact brute-force answers and their error bounds."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
-from tidyfeed.plans import reports, stages
+from tidyfeed.plans import buyers, reports, stages
 
 
 def test_distinct_buyers_within_bounds(spark, sf001):
@@ -40,3 +42,33 @@ def test_top_skus_within_bounds(spark, sf001):
     for r in top:
         assert abs(r.orders_estimate - exact[r.sku]) <= 0.005 * n
         assert exact[r.sku] >= twentieth - 0.01 * n
+
+
+def within_bounds(estimate, exact):
+    return abs(estimate - exact) <= (2 if exact < 25 else 0.08 * exact)
+
+
+def test_buyers_of_month_spans_within_bounds(spark, sf001, odd):
+    for root in (sf001, odd):
+        dated = stages.clean_orders_job(spark, root).where("order_date IS NOT NULL").select("order_date", "customer_id").distinct().collect()
+        by_month = {}
+        for day, buyer in dated:
+            by_month.setdefault(day.replace(day=1), set()).add(buyer)
+        got = {(r.first_month, r.last_month): r.buyers_estimate for r in buyers.buyers_in_any_range_job(spark, root).collect()}
+        assert set(got) == {(a, b) for a in by_month for b in by_month if a <= b}
+        for (first, last), estimate in got.items():
+            exact = set().union(*(found for month, found in by_month.items() if first <= month <= last)) - {None}
+            assert within_bounds(estimate, len(exact)), (first, last, len(exact), estimate)
+
+
+def test_buyers_of_any_days(spark):
+    start = dt.date(2024, 2, 27)
+    rows = [(start + dt.timedelta(days=i % 5), i if i % 5 else None) for i in range(4000)] + [(None, 7)]
+    sketches = buyers.buyer_sketches(spark.createDataFrame(rows, "order_date date, customer_id bigint"))
+    days = [start + dt.timedelta(days=i) for i in range(-2, 8)]
+    spans = [(a, b) for a in days for b in days]
+    got = buyers.buyers_in_spans(sketches, spark.createDataFrame(spans + spans[:3], "first_day date, last_day date")).collect()
+    assert len(got) == len(spans)
+    for first, last, estimate in got:
+        exact = {i for day, i in rows if day and i is not None and first <= day <= last}
+        assert within_bounds(estimate, len(exact)), (first, last, len(exact), estimate)

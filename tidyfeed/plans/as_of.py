@@ -1,9 +1,12 @@
 """Reports that respect what was known at a given time: monthly figures as first reported, orders
-with the customer record of their day, and customer records that came after their orders.
+with the customer record of their day, customer records that came after their orders, and customers
+whose record changed between two times.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -96,6 +99,37 @@ def late_customer_versions(raw_orders: DataFrame, raw_customers: DataFrame, mani
     )
 
 
+COMPARED_COLUMNS = ["address", "email", "name", "signup_date", "tags"]
+
+
+def customer_changes_between(raw_customers: DataFrame, manifest: DataFrame, since: dt.datetime, until: dt.datetime) -> DataFrame:
+    """Customers with a record at ``until`` and none at ``since`` ('added') or another one ('changed').
+
+    A customer's record at a time is the highest version landed before it (NULL loses), of equal
+    versions the last landed. Deliveries of the same content are one record, landed with the first of
+    them, so sending a record again changes nothing. ``changed_columns`` names the columns whose values
+    differ, NULL being a value; a new version with the same values is no change.
+    """
+    landed = raw_customers.where("customer_id IS NOT NULL").join(manifest.select("batch_id", "landed_at"), "batch_id")
+    records = landed.groupBy(*stages.CUSTOMER_COLUMNS).agg(F.min("landed_at").alias("landed_at"))
+    ties = stages.customer_tie_breakers(records.columns)
+
+    def at(time: dt.datetime) -> DataFrame:
+        known = records.where(F.col("landed_at") < F.lit(time).cast("timestamp_ntz"))
+        return latest_by_key(known, ["customer_id"], ["record_version", "landed_at"], ties)
+
+    before = at(since).select("customer_id", F.struct(*COMPARED_COLUMNS).alias("before"))
+    both = at(until).join(before, "customer_id", "left")
+    differing = [F.when(~F.col(c).eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in COMPARED_COLUMNS]
+    added = F.col("before").isNull()
+    compared = both.select(
+        "customer_id",
+        F.when(added, "added").otherwise("changed").alias("change"),
+        F.when(~added, F.array_compact(F.array(*differing))).alias("changed_columns"),
+    )
+    return compared.where("changed_columns IS NULL OR size(changed_columns) > 0")
+
+
 # --- jobs over the stored raw tables -------------------------------------------------------
 
 
@@ -114,6 +148,13 @@ def late_customer_versions_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def customer_changes_between_job(
+    spark: SparkSession, root: str, since: dt.datetime = dt.datetime(2024, 1, 1), until: dt.datetime = dt.datetime(2025, 1, 1)
+) -> DataFrame:
+    """Customers added or changed in a year, by default 2024."""
+    return customer_changes_between(tables.raw_customers(spark, root), tables.feed_batches(spark, root), since, until)
+
+
 # --- the same results in DuckDB SQL ---------------------------------------------------------
 
 # Cleans the orders anew for every month from the rows landed by its end.
@@ -158,3 +199,23 @@ SELECT v.customer_id, v.record_version, v.landed_at, min(n.seen) AS first_order_
   count(DISTINCT n.order_id) FILTER (WHERE n.seen < v.landed_at) AS orders_before
 FROM versions v JOIN named n ON n.customer_id = v.customer_id
 GROUP BY ALL HAVING v.landed_at > min(n.seen)"""
+
+# Finds the record of each time by its rank among all records landed before it.
+CUSTOMER_CHANGES_BETWEEN_SQL = """WITH records AS (
+  SELECT customer_id, name, email, signup_date, record_version, address, tags, min(landed_at) AS landed_at
+  FROM raw_customers JOIN feed_batches USING (batch_id) WHERE customer_id IS NOT NULL GROUP BY ALL),
+known AS (
+  SELECT t.moment, r.*, row_number() OVER (PARTITION BY t.moment, customer_id ORDER BY record_version DESC NULLS LAST, landed_at DESC,
+    name DESC NULLS LAST, email DESC NULLS LAST, signup_date DESC NULLS LAST, address.city DESC NULLS LAST,
+    address.state DESC NULLS LAST, address.zip DESC NULLS LAST, (address IS NOT NULL) DESC, to_json(tags) DESC NULLS LAST) AS place
+  FROM (VALUES (TIMESTAMP '2024-01-01'), (TIMESTAMP '2025-01-01')) t(moment) JOIN records r ON r.landed_at < t.moment),
+compared AS (
+  SELECT n.customer_id, o.customer_id IS NULL AS is_new, list_filter([
+    CASE WHEN n.address IS DISTINCT FROM o.address THEN 'address' END, CASE WHEN n.email IS DISTINCT FROM o.email THEN 'email' END,
+    CASE WHEN n.name IS DISTINCT FROM o.name THEN 'name' END,
+    CASE WHEN n.signup_date IS DISTINCT FROM o.signup_date THEN 'signup_date' END,
+    CASE WHEN n.tags IS DISTINCT FROM o.tags THEN 'tags' END], lambda c: c IS NOT NULL) AS differing
+  FROM (SELECT * FROM known WHERE place = 1 AND moment = TIMESTAMP '2025-01-01') n
+  LEFT JOIN (SELECT * FROM known WHERE place = 1 AND moment = TIMESTAMP '2024-01-01') o ON o.customer_id = n.customer_id)
+SELECT customer_id, CASE WHEN is_new THEN 'added' ELSE 'changed' END AS change, CASE WHEN NOT is_new THEN differing END AS changed_columns
+FROM compared WHERE is_new OR len(differing) > 0"""

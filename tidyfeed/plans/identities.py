@@ -1,11 +1,12 @@
-"""Find the customer ids that belong to one person."""
+"""Find customer ids that belong to one person, or may do."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyfeed.operators.components import connected_components
+from tidyfeed.sources import tables
 
 
 def customer_identities(customers: DataFrame) -> DataFrame:
@@ -31,3 +32,108 @@ def customer_identities(customers: DataFrame) -> DataFrame:
 
 def _compared(text: Column) -> Column:
     return F.nullif(F.lower(F.trim(text)), F.lit(""))
+
+
+def similar_customer_names(customers: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Pairs of customer ids with a record each in one state whose names are at most ``max_edits`` edits apart.
+
+    An edit inserts, deletes or replaces one character. ``customer_a`` is the smaller id and ``edits`` the
+    fewest between any two such records, 0 for equal names. Names and states compare without outer
+    spaces and in lower case; rows without id, name or state are left out; repeated rows change nothing.
+    Different names are compared once, however many customers have them.
+    """
+    state, name = _compared(F.col("address.state")).alias("state"), _compared(F.col("name")).alias("name")
+    held = customers.select("customer_id", state, name).dropna().distinct()
+    names = held.groupBy("state", "name").agg(F.count("*").alias("ids"))
+    equal = names.where("ids > 1").select("state", "name", F.col("name").alias("other_name"), F.lit(0).alias("edits"))
+    pairs = near_names(names, max_edits).unionByName(equal)
+    other = held.select(F.col("customer_id").alias("other_id"), "state", F.col("name").alias("other_name"))
+    found = pairs.join(held, ["state", "name"]).join(other, ["state", "other_name"])
+    # Both ids of an equal name come in either order; one is enough.
+    found = found.where("customer_id < other_id OR (customer_id > other_id AND edits > 0)")
+    ids = F.least("customer_id", "other_id").alias("customer_a"), F.greatest("customer_id", "other_id").alias("customer_b")
+    return found.groupBy(*ids).agg(F.min("edits").alias("edits"))
+
+
+# Names up to this length are found by what is left of them after deletions; longer ones, which would
+# leave too many rests, by the parts they share.
+SHORT_NAME = 24
+
+
+def near_names(names: DataFrame, max_edits: int) -> DataFrame:
+    """Pairs ``name``, ``other_name`` of different names of one ``state`` within ``max_edits``, and their ``edits``.
+
+    Candidates share a key, and every pair in reach does: two short names become equal by deleting up to
+    ``max_edits`` characters from each. Of two long ones, the shorter is cut into one part more than
+    there are edits, so that one part stands unchanged in the longer, moved by at most ``max_edits``.
+    Names of a length near the border take part in both searches. A short name has about a hundred keys,
+    so names are spread over all shuffle partitions first, however few bytes they are.
+    """
+    partitions = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = names.select("state", "name").repartition(partitions, "name")
+
+    def keyed(some: DataFrame, keys: Column) -> DataFrame:
+        return some.select("state", "name", F.explode(F.array_distinct(keys)).alias("key")).withColumn("key", F.xxhash64("state", "key"))
+
+    short = keyed(names.where(F.length("name") <= SHORT_NAME), _rests(F.col("name"), max_edits))
+    long = names.where(F.length("name") > SHORT_NAME - max_edits)
+    candidates = _sharing_key(short, short).union(_sharing_key(keyed(long, _parts(max_edits)), keyed(long, _part_places(max_edits))))
+    edits = F.levenshtein("name", "other_name", max_edits)
+    return candidates.select("state", "name", "other_name", edits.alias("edits")).where("edits >= 0").distinct()
+
+
+def _sharing_key(some: DataFrame, others: DataFrame) -> DataFrame:
+    """Different names of one state that share a key, the shorter (of equally long ones the smaller) first.
+
+    Always a sort-merge join: judged by their names, which are a hundredth of their keys, large sides
+    would look small enough to broadcast.
+    """
+    a, b = some.alias("a"), others.alias("b").hint("merge")
+    in_order = "length(a.name) < length(b.name) OR (length(a.name) = length(b.name) AND a.name < b.name)"
+    pairs = a.join(b, F.expr("a.key = b.key AND a.state = b.state")).where(in_order)
+    return pairs.select("a.state", "a.name", F.col("b.name").alias("other_name"))
+
+
+def _rests(name: Column, deletions: int) -> Column:
+    """The name and all that is left of it after up to ``deletions`` single characters are deleted."""
+    rests = latest = F.array(name)
+    for _ in range(deletions):
+        latest = F.array_distinct(F.flatten(F.transform(latest, _one_deleted)))
+        rests = F.concat(rests, latest)
+    return rests
+
+
+def _one_deleted(text: Column) -> Column:
+    cut = F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))
+    return F.when(F.length(text) > 0, cut).otherwise(F.array().cast("array<string>"))
+
+
+def _part(length: Column, part: int, parts: int) -> tuple[Column, Column]:
+    """First character (from 1) and length of one of ``parts`` nearly equal parts of a text."""
+    start, end = (F.floor(length * i / parts).cast("int") for i in (part, part + 1))
+    return start + 1, end - start
+
+
+def _key(length: Column, part: int, text: Column) -> Column:
+    return F.concat_ws(":", length.cast("string"), F.lit(part), text)
+
+
+def _parts(max_edits: int) -> Column:
+    """The keys of a name's own parts."""
+    length = F.length("name")
+    return F.array(*[_key(length, i, F.substring(F.col("name"), *_part(length, i, max_edits + 1))) for i in range(max_edits + 1)])
+
+
+def _part_places(max_edits: int) -> Column:
+    """The keys that parts of an equally long or shorter name would have, wherever this name may hold them."""
+    keys = []
+    for shorter in range(max_edits + 1):
+        length = F.length("name") - shorter
+        for i in range(max_edits + 1):
+            start, size = _part(length, i, max_edits + 1)
+            keys += [_key(length, i, F.substring(F.col("name"), F.greatest(start + moved, F.lit(1)), size)) for moved in range(-max_edits, max_edits + 1)]
+    return F.array(*keys)
+
+
+def similar_customer_names_job(spark: SparkSession, root: str) -> DataFrame:
+    return similar_customer_names(tables.raw_customers(spark, root))
