@@ -187,3 +187,56 @@ def test_csv_columns_are_bound_by_name_and_every_line_is_checked(spark):
     for read in (lambda df: df.count(), lambda df: df.select("sku").collect()):
         with pytest.raises(Exception, match="(?i)malformed"):
             read(files.read_orders_csv(spark, folder))
+
+
+def landed_texts(spark, *texts):
+    """A new folder with one made-up CSV file per text; names hold characters that URIs encode."""
+    folder = local(work_dir(spark, "csv-layouts"))
+    for i, text in enumerate(texts):
+        with open(f"{folder}/part {i}+%.csv", "w", newline="") as out:
+            out.write(text)
+    return folder
+
+
+def test_orders_csv_of_changing_columns(spark):
+    folder = landed_texts(
+        spark,
+        "order_id,sku,quantity\n1,A-1,2\n2,\" x,\ny\",\n",
+        "quantity,channel,order_id\n5,web,3\n5,web,3\n",
+        "order_id,sku,quantity\n4,,7\n",
+        "order_id,channel,note\n",
+        "",
+        ",".join(schemas.ORDERS_FEED.names) + "\r\n7,1,B,1, 2.00,x,2024-01-01,2024-01-01 00:00:00\r\n",
+    )
+    rows, report = files.read_orders_csv_of_changing_columns(spark, folder)
+    assert rows.columns == [*schemas.ORDERS_FEED.names, "channel", "note"]
+    assert rows.schema["quantity"].dataType == schemas.ORDERS_FEED["quantity"].dataType
+    found = rows.select("order_id", "sku", "quantity", "price", "updated_at", "channel", "note")
+    assert sorted_rows(found) == sorted(
+        [
+            (1, "A-1", 2, None, None, None, None), (2, " x,\ny", None, None, None, None, None), (3, None, 5, None, None, "web", None),
+            (3, None, 5, None, None, "web", None), (4, None, 7, None, None, None, None), (7, "B", 1, " 2.00", T(2024, 1, 1), None, None),
+        ],
+        key=repr,
+    )
+    changes = {(r.column_name, r.change): r.files for r in report.collect()}
+    assert changes == {
+        ("channel", "added"): 2, ("note", "added"): 1, ("sku", "missing"): 2, ("quantity", "missing"): 1,
+        **{(name, "missing"): 4 for name in ("customer_id", "price", "status", "order_date", "updated_at")},
+    }
+
+
+def test_orders_csv_of_changing_columns_fails_on_misfits(spark):
+    good = "order_id,quantity\n1,2\n"
+    for bad in ("order_id,channel\n1\n", "order_id,channel\n1,web,x\n", "order_id,channel\nfirst,web\n"):
+        rows, _ = files.read_orders_csv_of_changing_columns(spark, landed_texts(spark, good, bad))
+        with pytest.raises(Exception, match="(?i)malformed"):
+            rows.collect()
+    with pytest.raises(files.FeedLayoutError, match="named twice"):
+        files.read_orders_csv_of_changing_columns(spark, landed_texts(spark, good, "order_id,channel,channel\n1,a,b\n"))
+
+
+def test_orders_csv_of_changing_columns_without_lines(spark):
+    rows, report = files.read_orders_csv_of_changing_columns(spark, landed_texts(spark, ""))
+    assert rows.columns == schemas.ORDERS_FEED.names
+    assert rows.count() == report.count() == 0

@@ -6,6 +6,10 @@ schema. Writers keep the dirt the cleaning stages exist for: padding spaces, cas
 
 from __future__ import annotations
 
+import csv
+from collections import Counter
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -88,6 +92,43 @@ def read_orders_csv_with_rejects(
     return accepted, rejects
 
 
+def read_orders_csv_of_changing_columns(
+    spark: SparkSession, uris: str | list[str], schema: StructType = schemas.ORDERS_FEED
+) -> tuple[DataFrame, DataFrame]:
+    """Read headed CSV order files whose columns differ from file to file into one table.
+
+    Returns the rows and a report. Each value stands under the name that its own file's header gives it.
+    The table has the columns of ``schema``, NULL where a file lacks them, and then, as text, every further
+    column that a file has. The report has one row per column that not every file agrees on with ``schema``:
+    ``column_name``, ``change`` ('added' or 'missing') and the number of ``files`` concerned. A header that
+    names a column twice, a line that does not fit its file's header or a value that does not fit its type
+    is an error. Files without any line are skipped.
+
+    Headers take one more scan of the plain text. Files with the same header are then read together, so
+    there are as many reads as there are layouts, not files.
+    """
+    place = F.monotonically_increasing_id()  # rises along the lines of a file's first block
+    lines = spark.read.text(uris).select("value", "_metadata.file_path", "_metadata.file_block_start", place.alias("place"))
+    headers = lines.where("file_block_start = 0 AND value != ''").groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
+    path = F.url_decode(F.replace(F.col("file_path"), F.lit("+"), F.lit("%2B")))
+    layouts = headers.groupBy("header").agg(F.collect_list(path).alias("files")).collect()  # the files that scans are planned from
+
+    declared = {field.name: field for field in schema}
+    tables, changes = [spark.createDataFrame([], schema)], Counter()
+    for layout in layouts:
+        names = next(csv.reader([layout.header]))
+        if len(set(names)) < len(names):
+            raise FeedLayoutError(f"a column is named twice in {layout.header!r}, the header of {layout.files[0]}")
+        as_landed = StructType([declared.get(name, StructField(name, StringType())) for name in names])
+        tables.append(read_orders_csv(spark, layout.files, as_landed))
+        for name in declared.keys() ^ set(names):
+            changes[name, "missing" if name in declared else "added"] += len(layout.files)
+    rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), tables)
+    added = sorted(set(rows.columns) - declared.keys())
+    report = [(name, change, files) for (name, change), files in sorted(changes.items())]
+    return rows.select(*schema.names, *added), spark.createDataFrame(report, "column_name string, change string, files bigint")
+
+
 def write_customers_json_lines(df: DataFrame, uri: str, mode: str = "overwrite") -> None:
     """Write customers as JSON Lines, with NULLs (nested ones too) written explicitly."""
     df.write.mode(mode).options(**JSON_OPTIONS).option("ignoreNullFields", "false").json(uri)
