@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tidyfeed import schemas
 from tidyfeed.plans import checks, stages
+from tidyfeed.plans.erasure import erased_customers, without_personal_data
 from tidyfeed.session import work_dir
 from tidyfeed.sources import files, tables
 from tidyfeed.sources.manifest import resolve_feed_objects
@@ -41,13 +42,15 @@ def run_transforms(raw_orders: DataFrame, raw_customers: DataFrame, output_root:
     that order, under ``output_root``; return their row counts.
 
     The newest customer records are stored once (as latest_customers) and shared by the summary
-    and the tag stage, so both use the same record of every customer.
+    and the tag stage, so both use the same record of every customer. Customers once erased from
+    the tables under ``output_root`` stay without personal data.
     """
     root = output_root.rstrip("/")
     counts: dict[str, int] = {}
     deduped, counts["orders_deduped"] = store(stages.dedupe_orders(raw_orders), f"{root}/orders_deduped")
     clean, counts["clean_orders"] = store(stages.clean_orders(deduped), f"{root}/clean_orders")
-    latest, _ = store(stages.latest_customers(raw_customers), f"{root}/latest_customers")
+    newest = without_personal_data(stages.latest_customers(raw_customers), erased_customers(raw_customers.sparkSession, root))
+    latest, _ = store(newest, f"{root}/latest_customers")
     summary, counts["customer_order_summary"] = store(
         stages.customer_order_summary(clean, latest), f"{root}/customer_order_summary"
     )
@@ -58,7 +61,10 @@ def run_transforms(raw_orders: DataFrame, raw_customers: DataFrame, output_root:
 def load_raw_feeds(
     spark: SparkSession, orders_uri: str, customers_uri: str, output_root: str, customers_layout: str = "json_array"
 ) -> dict[str, int]:
-    """Load the landed orders CSV and customers JSON unchanged as raw_orders and raw_customers."""
+    """Load the landed orders CSV and customers JSON unchanged as raw_orders and raw_customers.
+
+    Only customers once erased from the tables under ``output_root`` are loaded without personal data.
+    """
     orders = files.read_orders_csv(spark, orders_uri)
     if customers_layout == "json_array":
         customers = files.read_customers_json_array(spark, customers_uri)
@@ -69,7 +75,7 @@ def load_raw_feeds(
     root = output_root.rstrip("/")
     counts: dict[str, int] = {}
     _, counts["raw_orders"] = store(orders, f"{root}/raw_orders")
-    _, counts["raw_customers"] = store(customers, f"{root}/raw_customers")
+    _, counts["raw_customers"] = store(without_personal_data(customers, erased_customers(spark, root)), f"{root}/raw_customers")
     return counts
 
 
@@ -99,6 +105,8 @@ def load_manifest_objects(manifest: DataFrame, base_uri: str, output_root: str)
         loads.append((feed, table, located.join(keys, "at", "left").select(*schema.names, key)))
     counts = []
     for feed, table, rows in loads:
+        if feed == "customers":
+            rows = without_personal_data(rows, erased_customers(spark, root))
         stored, _ = store(rows, f"{root}/{table}")
         counts.append(stored.groupBy("object_key").agg(F.count("*").alias("rows")).withColumn("feed", F.lit(feed)))
     loaded = counts[0].unionByName(counts[1])
