@@ -1,6 +1,7 @@
 """Landed-file readers and writers on small hand-built rows, including odd text."""
 
 import datetime as dt
+import json
 import os
 
 import pytest
@@ -145,6 +146,34 @@ def test_customers_json_array_reads_every_record_and_rejects_other_layouts(spark
         files.read_customers_json_array(spark, f"{folder}/broken").collect()
 
 
+@pytest.mark.parametrize("between", ["},\n{", "}, {", "}\n, {", "},{\n"])
+def test_json_array_is_read_a_few_records_at_a_time(spark, between):
+    folder = local(work_dir(spark, "array-parts"))
+    # Made-up names that hold what separates records, and an address over several lines.
+    names = [f'{i} }}, {{ ], "quoted\\" [ é' for i in range(400)]
+    records = [json.dumps({"customer_id": i, "name": name, "address": {"city": "X, ]", "zip": None}, "tags": ["a", "},"]}, indent=1)[1:-1] for i, name in enumerate(names)]
+    with open(f"{folder}/customers.json", "w") as out:
+        out.write("[ {" + between.join(records) + "} ]")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        rows = files.read_customers_json_array(spark, folder).select("customer_id", "name", "address.city", "tags").collect()
+        assert files._array_parts(spark, folder).count() == 400
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(map(tuple, rows)) == [(i, name, "X, ]", ["a", "},"]) for i, name in enumerate(names)]
+
+
+# The texts below are made up to be deliberately malformed.
+@pytest.mark.parametrize("text", ['[{"customer_id": 1},', '[{"customer_id": 1},\n]', '[{"customer_id": 1},\n,\n{"customer_id": 2}]', '[,\n{"customer_id": 1}]',
+                                  '{"customer_id": 1},\n{"customer_id": 2}]', '[{"customer_id": 1},\n{"customer_id": 2}] [{"customer_id": 3},\n{"customer_id": 4}]'])
+def test_json_array_with_a_break_between_records_is_refused(spark, text):
+    folder = local(work_dir(spark, "array-broken"))
+    with open(f"{folder}/part.json", "w") as out:
+        out.write(text)
+    with pytest.raises(Exception, match="not one JSON array"):
+        files.read_customers_json_array(spark, folder).collect()
+
+
 def test_infer_schema_of_landed_files(spark):
     uri = f"{work_dir(spark, 'infer')}/orders"
     files.write_orders_csv(odd_orders(spark), uri)

@@ -10,9 +10,10 @@ import csv
 from collections import Counter
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.window import Window
 
 from tidyfeed import schemas
 
@@ -138,8 +139,8 @@ def read_customers_json_lines(
     spark: SparkSession, uris: str | list[str], schema: StructType = schemas.CUSTOMERS_FEED
 ) -> DataFrame:
     """Read JSON Lines customer files; a line that is not one valid JSON object fails the read."""
-    lines = spark.read.text(uris).where(F.trim("value") != "")
-    return _parsed(lines, r"^\s*\{", "malformed line, not one JSON object: ", schema).select("record.*")
+    lines = spark.read.text(uris).where(F.trim("value") != "").select("value", F.col("_metadata.file_path").alias("file"))
+    return _parsed(lines, F.col("value").rlike(r"^\s*\{"), "malformed line, not one JSON object: ", schema).select("record.*")
 
 
 def read_customers_json_array(
@@ -147,15 +148,63 @@ def read_customers_json_array(
 ) -> DataFrame:
     """Read files that each hold one JSON array of records, spread over many lines.
 
-    Each file is parsed whole, by one task. A file that is not one valid JSON array fails the read; a
-    file of zero bytes is skipped, as Spark never hands it out.
+    A file is read in blocks by many tasks and parsed a few records at a time, so only a line and a record
+    have to fit in memory. A file that is not one valid JSON array fails the read; a file of zero bytes
+    is skipped, as Spark never hands it out.
     """
-    texts = spark.read.text(uris, wholetext=True)
-    return _parsed(texts, r"^\s*\[", "not one JSON array: ", ArrayType(schema)).select(F.explode("record").alias("r")).select("r.*")
+    parts = _array_parts(spark, uris)
+    # A part is made an array of its own. Only a whole file may be an empty one: elsewhere, a comma stands alone.
+    first, last = F.col("part") == 0, ~F.col("cut")
+    value = F.concat(F.when(first, "").otherwise("["), F.when(last, F.col("text")).otherwise(F.concat(F.regexp_replace("text", r",\s*+$", ""), F.lit("]"))))
+    filled = value.rlike(r"^\s*\[\s*[^\s\]]") | (first & last & value.rlike(r"^\s*\["))
+    texts = parts.select(value.alias("value"), "file", (filled & (F.col("all_opened") == 0)).alias("fits"))
+    return _parsed(texts, F.col("fits"), "not one JSON array: ", ArrayType(schema)).select(F.explode("record").alias("r")).select("r.*")
 
 
-def _parsed(texts: DataFrame, start: str, complaint: str, schema: StructType | ArrayType) -> DataFrame:
-    """Each text's single JSON value as ``record``; a text with none, several or another kind is an error.
+QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+# A comma at the start, or the text up to a comma behind a closing brace or to the end; quoted ones do not count.
+PIECE = rf'\s*+,\s*+|(?:[^"}}]++|{QUOTED}|\}}(?!\s*+,)|")*+(?:\}}\s*+,\s*+)?+'
+
+
+def _array_parts(spark: SparkSession, uris: str | list[str]) -> DataFrame:
+    """The text of JSON array files, cut behind commas that separate the array's records.
+
+    One row per part: ``file``, ``part`` (its number from 0), ``text``, ``cut`` (whether it ends in such a
+    comma) and ``all_opened``, the file's brackets opened less those closed. JSON has no line breaks inside
+    quotes, so brackets can be counted line by line.
+    """
+    lines = spark.read.text(uris).select(
+        F.concat("value", F.lit("\n")).alias("line"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"),
+    )
+    pieces = lines.select("file", "block", "place", F.posexplode(F.regexp_extract_all("line", F.lit(PIECE), F.lit(0))).alias("nth", "text"))
+    unquoted = F.regexp_replace("text", QUOTED, "")
+    opened = F.regexp_count(unquoted, F.lit(r"[\[{]")) - F.regexp_count(unquoted, F.lit(r"[\]}]"))
+    pieces = pieces.where("text != ''").withColumn("opened", opened).withColumn("comma", F.col("text").rlike(r",\s*+$"))
+    pieces = _running_sum(pieces, "opened").withColumn("cut", (F.col("comma") & (F.col("sum_opened") == 1)).cast("int"))
+    pieces = _running_sum(pieces, "cut").withColumn("part", F.col("sum_cut") - F.col("cut"))
+    in_order = F.sort_array(F.collect_list(F.struct("block", "place", "nth", "text")))
+    return pieces.groupBy("file", "part").agg(
+        F.array_join(in_order["text"], "").alias("text"), (F.max("cut") == 1).alias("cut"), F.first("all_opened").alias("all_opened")
+    )
+
+
+def _running_sum(pieces: DataFrame, name: str) -> DataFrame:
+    """Add ``sum_<name>``, the sum of a column up to each piece of a file, and ``all_<name>``, that of the file.
+
+    Blocks are summed up first, so that no task handles more of a file than a block.
+    """
+    file = Window.partitionBy("file")
+    blocks = pieces.groupBy("file", "block").agg(F.sum(name).alias("here"))
+    sums = blocks.select(
+        "file", "block", (F.sum("here").over(file.orderBy("block")) - F.col("here")).alias("before"), F.sum("here").over(file).alias(f"all_{name}")
+    )
+    here = F.sum(name).over(Window.partitionBy("file", "block").orderBy("place", "nth"))
+    return pieces.join(F.broadcast(sums), ["file", "block"]).withColumn(f"sum_{name}", F.col("before") + here).drop("before")
+
+
+def _parsed(texts: DataFrame, fits: Column, complaint: str, schema: StructType | ArrayType) -> DataFrame:
+    """Each text's single JSON value as ``record``; a text with none or several, or that does not fit, is an error.
 
     The parser stops behind the first complete value and passes over what follows. So the text is put
     into an array with its own hash behind it: only if the text is one value is the hash the second.
@@ -164,9 +213,7 @@ def _parsed(texts: DataFrame, start: str, complaint: str, schema: StructType | A
     end = F.xxhash64(text).cast("string")
     pair = F.concat(F.lit("["), text, F.lit(","), end, F.lit("]"))
     alone = (F.json_array_length(pair) == 2) & (F.get_json_object(pair, "$[1]") == end)
-    checked = F.when(alone & text.rlike(start), text).otherwise(
-        F.raise_error(F.concat(F.lit(complaint), F.col("_metadata.file_path")))
-    )
+    checked = F.when(alone & fits, text).otherwise(F.raise_error(F.concat(F.lit(complaint), "file")))
     return texts.select(F.from_json(checked, schema, STRICT_JSON).alias("record"))
 
 
