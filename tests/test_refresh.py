@@ -157,6 +157,18 @@ def test_landings_applied_in_groups_give_the_same_tables(spark, per_commit):
         assert rows_of(read(grouped)) == rows_of(read(single))
 
 
+def test_a_backlog_is_written_by_one_job_and_every_landing_has_its_commit(spark):
+    orders, customers, landed = sample_orders(spark), sample_customers(spark), sample_manifest(spark)
+    job = incremental.LandingRefresh(spark, orders, customers, landed, work_dir(spark, "backlog"))
+    stored, store = [], job.landed.store
+    job.landed.store = lambda feed, *rest: (stored.append(feed), store(feed, *rest))
+    assert job.run() == 4 and sorted(stored) == ["customers", "orders"]
+    # Landings come in the order 3, 1, 2, 4.
+    for commit, order_landings, customer_landings in ((1, [], [3]), (2, [1], [3]), (3, [1, 2], [3]), (4, [1, 2], [3, 4])):
+        assert rows_of(job.orders(upto=commit)) == rows_of(incremental.newest_orders(orders.where(F.col("batch_id").isin(order_landings))))
+        assert rows_of(job.customers(upto=commit)) == rows_of(incremental.newest_customers(customers.where(F.col("batch_id").isin(customer_landings))))
+
+
 @pytest.mark.parametrize("withdrawn", [1, 2])
 def test_withdrawn_landing_leaves_no_trace(spark, withdrawn):
     orders, customers, landed = sample_orders(spark), sample_customers(spark), sample_manifest(spark)
