@@ -17,7 +17,7 @@ from tidyfeed.plans import checks, stages
 from tidyfeed.plans.erasure import erased_customers, without_personal_data
 from tidyfeed.session import work_dir
 from tidyfeed.sources import files, tables
-from tidyfeed.sources.manifest import resolve_feed_objects
+from tidyfeed.sources.manifest import location, resolve_feed_objects
 
 STAGE_TABLES = ("orders_deduped", "clean_orders", "customer_order_summary", "tag_revenue")
 
@@ -98,8 +98,8 @@ def load_manifest_objects(manifest: DataFrame, base_uri: str, output_root: str)
         named = objects.where(F.col("feed") == feed)
         uris = [r.uri for r in named.select("uri").collect()]  # the list of files that a scan is planned from
         rows = read(spark, uris) if uris else spark.createDataFrame([], schema).withColumn("_metadata", F.struct(F.lit("").alias("file_path")))
-        located = rows.select("*", _location(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))).alias("at"))
-        keys = named.select("object_key", _location(F.col("uri")).alias("at"))
+        located = rows.select("*", location(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))).alias("at"))
+        keys = named.select("object_key", location(F.col("uri")).alias("at"))
         unknown = F.raise_error(F.concat(F.lit("not an object file of the manifest: "), F.col("at")))
         key = F.coalesce("object_key", unknown).alias("object_key")
         loads.append((feed, table, located.join(keys, "at", "left").select(*schema.names, key)))
@@ -115,11 +115,6 @@ def load_manifest_objects(manifest: DataFrame, base_uri: str, output_root: str)
     )
 
 
-def _location(uri: F.Column) -> F.Column:
-    """A URI without its scheme and with one leading slash, since Spark may spell both otherwise."""
-    return F.regexp_replace(uri, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?/+", "/")
-
-
 def feed_refresh_run(
     spark: SparkSession, orders_uri: str, customers_uri: str, output_root: str, customers_layout: str = "json_array"
 ) -> dict[str, int]:

@@ -7,7 +7,7 @@ by the smaller batch_id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyfeed.functions.timestamps import micros_between
@@ -43,6 +43,11 @@ def resolve_feed_objects(manifest: DataFrame, base_uri: str) -> DataFrame:
     )
 
 
+def location(uri: Column) -> Column:
+    """A URI without its scheme and with one leading slash, since Spark may spell both otherwise."""
+    return F.regexp_replace(uri, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?/+", "/")
+
+
 def redelivered_batches(manifest: DataFrame) -> DataFrame:
     """batch_ids of landings that repeat an object already landed."""
     first = first_landings(manifest).select("feed", "object_key", F.col("batch_id").alias("first_batch"))
