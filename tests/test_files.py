@@ -48,6 +48,14 @@ def test_orders_csv_round_trip_keeps_padding_quotes_and_nulls(spark):
     assert sorted_rows(back) == sorted_rows(source)
 
 
+def test_orders_csv_files_have_a_bounded_length(spark, monkeypatch):
+    monkeypatch.setattr(files, "RECORDS_PER_FILE", 2)
+    uri, source = f"{work_dir(spark, 'csv-bounded')}/orders", odd_orders(spark).coalesce(1)
+    files.write_orders_csv(source, uri)
+    assert len([f for f in os.listdir(local(uri)) if f.endswith(".csv")]) == 4
+    assert sorted_rows(files.read_orders_csv(spark, uri)) == sorted_rows(source)
+
+
 def test_orders_csv_with_windows_line_ends(spark):
     folder = local(work_dir(spark, "csv-crlf"))
     with open(f"{folder}/part.csv", "w", newline="") as out:

@@ -34,6 +34,9 @@ CSV_OPTIONS = {
 }
 CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
+# Keeps a written file near 100 MB, as one task reads it whole.
+RECORDS_PER_FILE = 1_000_000
+
 JSON_OPTIONS = {"dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 STRICT_JSON = {**JSON_OPTIONS, "mode": "FAILFAST", "allowSingleQuotes": "false"}
 
@@ -45,8 +48,8 @@ class FeedLayoutError(ValueError):
 
 
 def write_orders_csv(df: DataFrame, uri: str, mode: str = "overwrite") -> None:
-    """Write orders as a folder of headed CSV files; text is written as is."""
-    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(uri)
+    """Write orders as a folder of headed CSV files of bounded length; text is written as is."""
+    df.write.mode(mode).options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=RECORDS_PER_FILE).csv(uri)
 
 
 def read_orders_csv(spark: SparkSession, uris: str | list[str], schema: StructType = schemas.ORDERS_FEED) -> DataFrame:
