@@ -4,7 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
-from tidyfeed.plans.identities import SHORT_NAME, customer_identities, similar_customer_names
+from tidyfeed.plans.identities import SHORT_NAME, _sharing_key, customer_identities, similar_customer_names
 from tidyfeed.sources.tables import raw_customers
 
 SCHEMA = "customer_id bigint, name string, email string, address struct<city:string,state:string,zip:string>"
@@ -115,3 +115,8 @@ def test_similar_names_of_every_length(spark):
 def test_similar_names_of_stored_customers(spark, sf0001, odd):
     for root in (sf0001, odd):
         assert_similar_names(raw_customers(spark, root))
+
+
+def test_names_are_matched_by_number(spark):
+    keys = spark.createDataFrame([(1, 7), (2, 7), (3, 8), (2, 9), (1, 9)], "id bigint, key bigint")
+    assert set(map(tuple, _sharing_key(keys, keys).collect())) == {(1, 2)}

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyfeed.operators.components import connected_components
+from tidyfeed.operators.reuse import computed_once
 from tidyfeed.sources import tables
 
 
@@ -67,45 +68,56 @@ def near_names(names: DataFrame, max_edits: int) -> DataFrame:
     ``max_edits`` characters from each. Of two long ones, the shorter is cut into one part more than
     there are edits, so that one part stands unchanged in the longer, moved by at most ``max_edits``.
     Names of a length near the border take part in both searches. A short name has about a hundred keys,
-    so names are spread over all shuffle partitions first, however few bytes they are.
+    so names are spread over all shuffle partitions first, however few bytes they are, and only a number
+    stands for the name beside each key. Texts are compared once per pair found.
     """
     partitions = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    names = names.select("state", "name").repartition(partitions, "name")
+    spread = names.select("state", "name").repartition(partitions, "name")
+    names = computed_once(spread.withColumn("id", F.monotonically_increasing_id()))
 
     def keyed(some: DataFrame, keys: Column) -> DataFrame:
-        return some.select("state", "name", F.explode(F.array_distinct(keys)).alias("key")).withColumn("key", F.xxhash64("state", "key"))
+        return some.select("state", "id", F.explode(keys).alias("key")).select("id", F.xxhash64("state", "key").alias("key"))
 
     short = keyed(names.where(F.length("name") <= SHORT_NAME), _rests(F.col("name"), max_edits))
     long = names.where(F.length("name") > SHORT_NAME - max_edits)
-    candidates = _sharing_key(short, short).union(_sharing_key(keyed(long, _parts(max_edits)), keyed(long, _part_places(max_edits))))
-    edits = F.levenshtein("name", "other_name", max_edits)
-    return candidates.select("state", "name", "other_name", edits.alias("edits")).where("edits >= 0").distinct()
+    candidates = _sharing_key(short, short).union(_sharing_key(keyed(long, _parts(max_edits)), keyed(long, _part_places(max_edits)))).distinct()
+    others = names.select(F.col("id").alias("other_id"), F.col("state").alias("other_state"), F.col("name").alias("other_name"))
+    pairs = candidates.join(names, "id").join(others, "other_id").where("state = other_state")
+    return pairs.select("state", "name", "other_name", F.levenshtein("name", "other_name", max_edits).alias("edits")).where("edits >= 0")
 
 
 def _sharing_key(some: DataFrame, others: DataFrame) -> DataFrame:
-    """Different names of one state that share a key, the shorter (of equally long ones the smaller) first.
+    """Numbers of different names that share a key, the smaller as ``id``; a pair may come several times.
 
     Always a sort-merge join: judged by their names, which are a hundredth of their keys, large sides
     would look small enough to broadcast.
     """
     a, b = some.alias("a"), others.alias("b").hint("merge")
-    in_order = "length(a.name) < length(b.name) OR (length(a.name) = length(b.name) AND a.name < b.name)"
-    pairs = a.join(b, F.expr("a.key = b.key AND a.state = b.state")).where(in_order)
-    return pairs.select("a.state", "a.name", F.col("b.name").alias("other_name"))
+    pairs = a.join(b, F.expr("a.key = b.key AND a.id < b.id" if some is others else "a.key = b.key AND a.id != b.id"))
+    return pairs.select(F.least("a.id", "b.id").alias("id"), F.greatest("a.id", "b.id").alias("other_id"))
 
 
 def _rests(name: Column, deletions: int) -> Column:
-    """The name and all that is left of it after up to ``deletions`` single characters are deleted."""
-    rests = latest = F.array(name)
-    for _ in range(deletions):
-        latest = F.array_distinct(F.flatten(F.transform(latest, _one_deleted)))
-        rests = F.concat(rests, latest)
-    return rests
-
+    """The name and all that is left of it after up to ``deletions`` single characters are deleted.
 
-def _one_deleted(text: Column) -> Column:
-    cut = F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))
-    return F.when(F.length(text) > 0, cut).otherwise(F.array().cast("array<string>"))
+    Characters are deleted from left to right, so that every choice of them is made once.
+    """
+    latest = F.array(F.struct(name.alias("text"), F.lit(1).alias("next")))
+    rests = latest["text"]
+    for _ in range(deletions):
+        latest = F.flatten(F.transform(latest, _one_deleted))
+        rests = F.concat(rests, latest["text"])
+    return F.array_distinct(rests)
+
+
+def _one_deleted(rest: Column) -> Column:
+    """What is left after one more character is deleted, at or behind the place ``next``."""
+    text, after = rest["text"], rest["next"]
+    cut = F.transform(
+        F.sequence(after, F.greatest(F.length(text), after)),
+        lambda i: F.struct(F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))).alias("text"), i.alias("next")),
+    )
+    return F.filter(cut, lambda one: F.length(one["text"]) < F.length(text))
 
 
 def _part(length: Column, part: int, parts: int) -> tuple[Column, Column]:
