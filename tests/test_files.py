@@ -5,6 +5,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tidyfeed import schemas
@@ -277,3 +278,12 @@ def test_orders_csv_of_changing_columns_without_lines(spark):
     rows, report = files.read_orders_csv_of_changing_columns(spark, landed_texts(spark, ""))
     assert rows.columns == schemas.ORDERS_FEED.names
     assert rows.count() == report.count() == 0
+
+
+def test_files_of_one_layout_are_listed_once(spark, tmp_path, monkeypatch):
+    for name, columns in (("a", schemas.ORDERS_FEED.names), ("b", schemas.ORDERS_FEED.names[::-1])):
+        (tmp_path / f"{name}.csv").write_text(",".join(columns) + "\n")
+    reads, read = [], DataFrameReader.csv
+    monkeypatch.setattr(DataFrameReader, "csv", lambda self, *args: reads.append(args) or read(self, *args))
+    files.read_orders_csv_of_changing_columns(spark, str(tmp_path))
+    assert len(reads) == 2

@@ -61,15 +61,13 @@ def read_orders_csv(spark: SparkSession, uris: str | list[str], schema: StructTy
     """
     header = spark.read.options(**CSV_OPTIONS).csv(uris).columns
     as_landed = StructType([schema[c] for c in header]) if sorted(header) == sorted(schema.names) else schema
-    return (
-        spark.read.options(**CSV_OPTIONS)
-        .option("enforceSchema", "false")
-        .option("columnPruning", "false")
-        .option("mode", "FAILFAST")
-        .schema(as_landed)
-        .csv(uris)
-        .select(*schema.names)
-    )
+    return _read_as_landed(spark, uris, as_landed).select(*schema.names)
+
+
+def _read_as_landed(spark: SparkSession, uris: str | list[str], schema: StructType) -> DataFrame:
+    """Read headed CSV files whose columns stand in the order of ``schema``; any misfit fails the read."""
+    reader = spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false").option("columnPruning", "false")
+    return reader.option("mode", "FAILFAST").schema(schema).csv(uris)
 
 
 def read_orders_csv_with_rejects(
@@ -124,7 +122,7 @@ def read_orders_csv_of_changing_columns(
         if len(set(names)) < len(names):
             raise FeedLayoutError(f"a column is named twice in {layout.header!r}, the header of {layout.files[0]}")
         as_landed = StructType([declared.get(name, StructField(name, StringType())) for name in names])
-        tables.append(read_orders_csv(spark, layout.files, as_landed))
+        tables.append(_read_as_landed(spark, layout.files, as_landed))
         for name in declared.keys() ^ set(names):
             changes[name, "missing" if name in declared else "added"] += len(layout.files)
     rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), tables)
