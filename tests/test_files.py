@@ -57,6 +57,14 @@ def test_orders_csv_files_have_a_bounded_length(spark, monkeypatch):
     assert sorted_rows(files.read_orders_csv(spark, uri)) == sorted_rows(source)
 
 
+def test_one_task_writes_orders_to_files_of_some_25_megabytes(spark, tmp_path):
+    row = ["id", "1 AS customer_id", "'MUG-4821' AS sku", "2 AS quantity", "'$1,234.50' AS price", "'completed' AS status", "'05-Jan-2024' AS order_date"]
+    time = "TIMESTAMP_NTZ '2024-01-05 10:00:00.123456' AS updated_at"
+    files.write_orders_csv(spark.range(0, 600_000, 1, 1).selectExpr(*row, time), f"{tmp_path}/orders")
+    sizes = [file.stat().st_size for file in (tmp_path / "orders").glob("part-*")]
+    assert len(sizes) == 3 and max(sizes) < 32_000_000
+
+
 def test_orders_csv_with_windows_line_ends(spark):
     folder = local(work_dir(spark, "csv-crlf"))
     with open(f"{folder}/part.csv", "w", newline="") as out:

@@ -34,8 +34,8 @@ CSV_OPTIONS = {
 }
 CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
-# Keeps a written file near 100 MB, as one task reads it whole.
-RECORDS_PER_FILE = 1_000_000
+# Keeps a written file near 25 MB: one task reads it whole, and type inference may add it to a full task's share.
+RECORDS_PER_FILE = 250_000
 
 JSON_OPTIONS = {"dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 STRICT_JSON = {**JSON_OPTIONS, "mode": "FAILFAST", "allowSingleQuotes": "false"}
